@@ -52,48 +52,43 @@ def policy_asof(policies: DataFrame, as_of: AsOf) -> DataFrame:
 
 
 def demand_until_receipt(lines: DataFrame, demand: DataFrame, as_of: AsOf) -> DataFrame:
-    """Demand each line's product and site must cover from the as-of date to its horizon, inclusive.
-
-    ``lines`` carries po_line_id, product_id, site_id and horizon_date.  Demand is first
-    summed per product, site and day; a running total per product-site is then read
-    at each line's horizon by merging line markers into the ordered day rows, so no
-    line is paired with every demand day of its product.
+    """Adds to each line the demand its product and site must cover from the as-of date to its horizon.
+
+    ``lines`` carries po_line_id, product_id, site_id and horizon_date; every column
+    of it is kept, and ``demand_quantity`` (inclusive of both end days, 0 when none
+    falls in range) and ``demand_unavailable`` (the product-site has no demand rows at
+    all) are added.  ``demand`` holds one row per requirement.
+
+    Demand is summed per product, site and day, and a running total is read at
+    each distinct horizon day of the product-site.  The ordered window therefore
+    holds demand days and horizon days only, never one row per line, so a
+    product-site with very many lines costs no more than any other; the lines
+    then meet their total in an equi-join on (product_id, site_id, horizon_date).
     """
     start = F.lit(as_of.date)
     daily = (
         demand.filter(F.col("required_date") >= start)
         .groupBy("product_id", "site_id", "required_date")
-        .agg(F.sum("required_quantity").alias("qty"))
-        .select(
-            "product_id",
-            "site_id",
-            F.col("required_date").alias("at"),
-            F.lit(0).alias("kind"),
-            F.lit(None).cast("bigint").alias("po_line_id"),
-            F.col("qty").cast("decimal(28,4)").alias("qty"),
-        )
-    )
-    markers = lines.select(
-        "product_id",
-        "site_id",
-        F.col("horizon_date").alias("at"),
-        F.lit(1).alias("kind"),
-        "po_line_id",
-        F.lit(0).cast("decimal(28,4)").alias("qty"),
+        .agg(F.sum("required_quantity").cast("decimal(28,4)").alias("qty"))
+        .select("product_id", "site_id", F.col("required_date").alias("at"), F.lit(0).alias("kind"), "qty")
     )
+    horizons = lines.select("product_id", "site_id", F.col("horizon_date").alias("at")).distinct().select(
+        "product_id", "site_id", "at", F.lit(1).alias("kind"), F.lit(0).cast("decimal(28,4)").alias("qty"))
     w = Window.partitionBy("product_id", "site_id").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    merged = daily.unionByName(markers).withColumn("running", F.sum("qty").over(w))
-    reached = merged.filter(F.col("kind") == 1).select(
-        "po_line_id", F.coalesce("running", F.lit(0)).cast("decimal(28,4)").alias("demand_quantity")
+    reached = (
+        daily.unionByName(horizons)
+        .withColumn("running", F.sum("qty").over(w))
+        .filter(F.col("kind") == 1)
+        .select("product_id", "site_id", F.col("at").alias("horizon_date"),
+                F.col("running").cast("decimal(28,4)").alias("demand_quantity"))
     )
     has_demand = demand.select("product_id", "site_id").distinct().withColumn("_has", F.lit(True))
+    keep = [c for c in lines.columns if c not in ("demand_quantity", "demand_unavailable")]
     return (
-        lines.select("po_line_id", "product_id", "site_id", "horizon_date")
-        .join(reached, "po_line_id", "left")
+        lines.join(reached, ["product_id", "site_id", "horizon_date"], "left")
         .join(has_demand, ["product_id", "site_id"], "left")
         .select(
-            "po_line_id",
-            "horizon_date",
+            *keep,
             F.coalesce("demand_quantity", F.lit(0).cast("decimal(28,4)")).alias("demand_quantity"),
             F.col("_has").isNull().alias("demand_unavailable"),
         )

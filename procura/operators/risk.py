@@ -17,8 +17,8 @@ from procura.config import AsOf, ScoringConfig
 from procura.functions.columns import normalise_code
 from procura.operators.inventory import demand_until_receipt, inventory_asof, policy_asof
 from procura.operators.supplier import supplier_otif, supplier_trend
-from procura.operators.supply import delivery_dates, residual_exposure
-from procura.operators.versions import current_line_versions, open_lines
+from procura.operators.supply import allocated_per_line, residual_value, schedule_dates, with_residual
+from procura.operators.versions import open_lines
 from procura.sources.extracts import Extracts
 
 RULE_VERSION = "risk-rules-v1"
@@ -57,30 +57,6 @@ RULES = (
 )
 
 
-def pts(value: int | Column) -> Column:
-    return (value if isinstance(value, Column) else F.lit(value)).cast("decimal(8,2)")
-
-
-def _rule(rule: Rule, status: Column, points: Column, explanation: Column | str) -> Column:
-    expl = F.lit(explanation) if isinstance(explanation, str) else explanation
-    return F.struct(
-        F.lit(rule.code).alias("component_code"),
-        F.lit(rule.family).alias("component_family"),
-        status.alias("availability_status"),
-        pts(points).alias("gross_points"),
-        expl.alias("explanation_code"),
-    )
-
-
-def _status_points(triggered: Column, points: int, unavailable: Column | None = None, invalid: Column | None = None):
-    status = F.when(triggered, F.lit(TRIGGERED)).otherwise(F.lit(NOT_TRIGGERED))
-    if invalid is not None:
-        status = F.when(invalid, F.lit(INVALID)).otherwise(status)
-    if unavailable is not None:
-        status = F.when(unavailable, F.lit(UNAVAILABLE)).otherwise(status)
-    return status, F.when(status == TRIGGERED, F.lit(points)).otherwise(F.lit(0))
-
-
 # --------------------------------------------------------------------------- features
 
 
@@ -91,33 +67,27 @@ def risk_features(tables: Extracts, as_of: AsOf, config: ScoringConfig = Scoring
     supplier-site) before it is joined, so every join is one-to-one.
     """
     lines = tables.po_line_versions
-    current = current_line_versions(lines)
-    candidates = open_lines(lines, tables.po_versions)
-    exposure = residual_exposure(lines, tables.receipts, current).select(
-        "po_line_id", "quantity_basis", "allocated_quantity", "residual_quantity", "residual_value_aud"
+    candidates = open_lines(lines, tables.po_versions).select(
+        "po_line_id", "po_id", "supplier_id", "product_id", "site_id", "need_date", "order_date",
+        "line_status", "order_status", "base_quantity", "ordered_quantity", "line_value_aud", "unit_price_aud",
     )
-    dates = delivery_dates(lines, tables.delivery_schedules).select("po_line_id", "expected_receipt_date", "confirmed_date")
+    dates = schedule_dates(tables.delivery_schedules).select("po_line_id", "expected_receipt_date", "confirmed_date")
+    outstanding = residual_value(with_residual(candidates, allocated_per_line(tables.receipts)))
     base = (
-        candidates.select(
-            "po_line_id", "po_id", "supplier_id", "product_id", "site_id", "need_date", "order_date",
-            "line_status", "order_status",
-        )
-        .join(exposure, "po_line_id")
-        .filter(F.col("residual_quantity") > 0)
+        outstanding.filter(F.col("residual_quantity") > 0)
         .join(dates, "po_line_id", "left")
         .withColumn("horizon_date", F.coalesce("expected_receipt_date", "need_date"))
     )
     inv = inventory_asof(tables.inventory_snapshots, tables.inventory_policies, as_of, config.stale_after_hours)
     pol = policy_asof(tables.inventory_policies, as_of)
-    demand = demand_until_receipt(base, tables.demand, as_of)
     otif = supplier_otif(tables.supplier_performance, as_of, config.sites)
     trend = supplier_trend(tables.supplier_performance, as_of, config.sites)
     feats = (
-        base.join(inv.select("product_id", "site_id", "snapshot_at", "available_quantity", "stale"),
+        demand_until_receipt(base, tables.demand, as_of)
+        .join(inv.select("product_id", "site_id", "snapshot_at", "available_quantity", "stale"),
                   ["product_id", "site_id"], "left")
         .join(pol.select("product_id", "site_id", "safety_stock_quantity", "criticality"),
               ["product_id", "site_id"], "left")
-        .join(demand.select("po_line_id", "demand_quantity", "demand_unavailable"), "po_line_id", "left")
         .join(otif.select("supplier_id", "site_id", F.col("otif_rate").alias("supplier_otif_rate"),
                           F.col("observation_count").alias("supplier_observation_count")),
               ["supplier_id", "site_id"], "left")
@@ -148,112 +118,134 @@ def risk_features(tables: Extracts, as_of: AsOf, config: ScoringConfig = Scoring
 
 
 # --------------------------------------------------------------------------- rules
+#
+# Scoring is a chain of narrow projections: statuses, then points, then capped
+# points, then the score.  Each step reads the previous step's plain columns, so
+# the optimizer evaluates every rule expression once per row instead of copying
+# it into each expression that reads it (which nested structs would invite).
 
 
-def rule_columns(config: ScoringConfig = ScoringConfig()) -> dict[str, Column]:
-    """The twelve rule structs over a :func:`risk_features` row, keyed by rule column name."""
-    c = F.col
-    days_to_need = F.datediff(c("need_date"), c("as_of_date"))
-    within_week = days_to_need.between(0, 7)
-    r = {rule.column: rule for rule in RULES}
-    out: dict[str, Column] = {}
-
-    # DLY-01: past the confirmed date with quantity still outstanding.
-    st, p = _status_points(
-        (c("residual_quantity") > 0) & (c("as_of_date") > c("confirmed_date")), 30,
-        unavailable=c("confirmed_date").isNull(),
-    )
-    out["rule_dly_01"] = _rule(r["rule_dly_01"], st, p, "DLY_OVERDUE")
-
-    # DLY-02: expected receipt after the need date.
-    late = F.datediff(c("expected_receipt_date"), c("need_date"))
-    st = (
-        F.when(c("expected_receipt_date").isNull(), F.lit(UNAVAILABLE))
-        .when(late >= 1, F.lit(TRIGGERED))
-        .otherwise(F.lit(NOT_TRIGGERED))
-    )
-    p = F.when(st == UNAVAILABLE, 0).when(late >= 4, 20).when(late >= 1, 10).otherwise(0)
-    expl = F.when(c("expected_receipt_date").isNull() | (late >= 4), F.lit("DLY_ETA_AFTER_NEED_4PLUS")).otherwise(
-        F.lit("DLY_ETA_AFTER_NEED_1_3")
-    )
-    out["rule_dly_02"] = _rule(r["rule_dly_02"], st, p, expl)
+def status_column(rule: Rule) -> str:
+    return f"{rule.column}__status"
+
+
+def points_column(rule: Rule) -> str:
+    return f"{rule.column}__points"
+
+
+def applied_column(rule: Rule) -> str:
+    return f"{rule.column}__applied"
 
-    # DLY-03: realised lead time above 1.2 x a supplied baseline.
+
+def explanation_column(rule: Rule) -> str:
+    return f"{rule.column}__explanation"
+
+
+def _status(triggered: Column, unavailable: Column | None = None, invalid: Column | None = None) -> Column:
+    status = F.when(triggered, F.lit(TRIGGERED)).otherwise(F.lit(NOT_TRIGGERED))
+    if invalid is not None:
+        status = F.when(invalid, F.lit(INVALID)).otherwise(status)
+    if unavailable is not None:
+        status = F.when(unavailable, F.lit(UNAVAILABLE)).otherwise(status)
+    return status
+
+
+def rule_statuses(config: ScoringConfig = ScoringConfig()) -> dict[str, Column]:
+    """Availability status of each rule over a :func:`risk_features` row, keyed by rule column."""
+    c = F.col
+    within_week = F.datediff(c("need_date"), c("as_of_date")).between(0, 7)
     lead_date = F.coalesce(c("expected_receipt_date"), c("confirmed_date"))
     lead = F.datediff(lead_date, c("order_date")).cast("decimal(18,4)")
     baseline = c("lead_time_baseline_days")
-    no_signal = baseline.isNull() | lead_date.isNull()
-    over = (baseline > 0) & (lead > baseline * F.lit(config.lead_time_ratio).cast("decimal(8,4)"))
-    st, p = _status_points(over, 10, unavailable=no_signal)
-    expl = F.when(no_signal, F.lit("SIG_LT_BASELINE_UNAVAILABLE")).otherwise(F.lit("DLY_LT_VARIANCE_HIGH"))
-    out["rule_dly_03"] = _rule(r["rule_dly_03"], st, p, expl)
-
-    # INV-01 / INV-02: projected available balance at receipt.
     inv_missing = (
         c("inventory_available_quantity").isNull()
         | c("safety_stock_quantity").isNull()
         | c("inventory_stale")
         | c("demand_unavailable")
     )
-    st, p = _status_points(pab_column() < 0, 25, unavailable=inv_missing)
-    out["rule_inv_01"] = _rule(r["rule_inv_01"], st, p, "INV_STOCKOUT_BEFORE_RECEIPT")
-    st, p = _status_points(
-        (pab_column() < 0) & (shortfall_ratio_column() >= F.lit(config.shortfall_ratio).cast("decimal(8,4)")), 5,
-        unavailable=inv_missing,
-    )
-    out["rule_inv_02"] = _rule(r["rule_inv_02"], st, p, "INV_SHORTFALL_MATERIAL")
-
-    # VIS-01: need within a week and no date from the supplier.
-    st, p = _status_points(
-        (c("residual_quantity") > 0) & within_week & c("confirmed_date").isNull() & c("expected_receipt_date").isNull(),
-        15,
-    )
-    out["rule_vis_01"] = _rule(r["rule_vis_01"], st, p, "VIS_CONFIRMATION_MISSING_NEAR_NEED")
-
-    # DAT-01: stock or demand coverage missing; a triggered rule, never a missing signal.
-    gap = c("inventory_stale") | c("inventory_available_quantity").isNull() | c("demand_unavailable")
-    st = F.when(gap, F.lit(TRIGGERED)).otherwise(F.lit(NOT_TRIGGERED))
-    p = F.when(gap & within_week, 15).when(gap, 5).otherwise(0)
-    out["rule_dat_01"] = _rule(r["rule_dat_01"], st, p, "DAT_CORE_COVERAGE_UNAVAILABLE")
-
-    # SUP-01: OTIF below threshold with enough observations.
-    st, p = _status_points(
-        c("supplier_otif_rate") < F.lit(config.otif_threshold).cast("decimal(8,4)"), 15,
-        unavailable=c("supplier_observation_count").isNull()
-        | (c("supplier_observation_count") < config.otif_min_observations),
-    )
-    out["rule_sup_01"] = _rule(r["rule_sup_01"], st, p, "SUP_OTIF_BELOW_85")
-
-    # SUP-02: recent OTIF fell well below the prior rate.
-    enough = (c("recent_count") >= config.decline_min_recent) & (c("prior_count") >= config.decline_min_prior)
-    drop = c("prior_otif_rate") - c("recent_otif_rate")
-    st, p = _status_points(
-        (drop >= F.lit(config.decline_drop).cast("decimal(8,4)"))
-        & (c("recent_otif_rate") < F.lit(config.decline_recent_ceiling).cast("decimal(8,4)")),
-        5,
-        unavailable=~F.coalesce(enough, F.lit(False)),
-    )
-    out["rule_sup_02"] = _rule(r["rule_sup_02"], st, p, "SUP_OTIF_DETERIORATING")
-
-    # CON-01: critical item.
-    st, p = _status_points(critical_item_column(), 5, invalid=c("criticality").isNull())
-    out["rule_con_01"] = _rule(r["rule_con_01"], st, p, "CON_ITEM_CRITICAL")
-
-    # CON-02: high outstanding value.
+    enough_trend = (c("recent_count") >= config.decline_min_recent) & (c("prior_count") >= config.decline_min_prior)
+    decline = c("prior_otif_rate") - c("recent_otif_rate")
+    return {
+        # DLY-01: past the confirmed date with quantity still outstanding.
+        "rule_dly_01": _status((c("residual_quantity") > 0) & (c("as_of_date") > c("confirmed_date")),
+                               unavailable=c("confirmed_date").isNull()),
+        # DLY-02: expected receipt after the need date.
+        "rule_dly_02": _status(c("days_after_need") >= 1, unavailable=c("expected_receipt_date").isNull()),
+        # DLY-03: realised lead time above 1.2 x a supplied baseline.
+        "rule_dly_03": _status(
+            (baseline > 0) & (lead > baseline * F.lit(config.lead_time_ratio).cast("decimal(8,4)")),
+            unavailable=baseline.isNull() | lead_date.isNull()),
+        # INV-01 / INV-02: projected available balance at receipt.
+        "rule_inv_01": _status(c("minimum_pab") < 0, unavailable=inv_missing),
+        "rule_inv_02": _status(
+            (c("minimum_pab") < 0) & (c("shortfall_ratio") >= F.lit(config.shortfall_ratio).cast("decimal(8,4)")),
+            unavailable=inv_missing),
+        # VIS-01: need within a week and no date from the supplier.
+        "rule_vis_01": _status((c("residual_quantity") > 0) & within_week & c("confirmed_date").isNull()
+                               & c("expected_receipt_date").isNull()),
+        # DAT-01: stock or demand coverage missing; a triggered rule, never a missing signal.
+        "rule_dat_01": _status(c("inventory_stale") | c("inventory_available_quantity").isNull()
+                               | c("demand_unavailable")),
+        # SUP-01: OTIF below threshold with enough observations.
+        "rule_sup_01": _status(
+            c("supplier_otif_rate") < F.lit(config.otif_threshold).cast("decimal(8,4)"),
+            unavailable=c("supplier_observation_count").isNull()
+            | (c("supplier_observation_count") < config.otif_min_observations)),
+        # SUP-02: recent OTIF fell well below the prior rate.
+        "rule_sup_02": _status(
+            (decline >= F.lit(config.decline_drop).cast("decimal(8,4)"))
+            & (c("recent_otif_rate") < F.lit(config.decline_recent_ceiling).cast("decimal(8,4)")),
+            unavailable=~F.coalesce(enough_trend, F.lit(False))),
+        # CON-01: critical item.
+        "rule_con_01": _status(critical_item_column(), invalid=c("criticality").isNull()),
+        # CON-02: high outstanding value.
+        "rule_con_02": _status(c("residual_value_aud") >= config.high_value,
+                               invalid=c("residual_value_aud").isNull()),
+        # MIT-01: fully approved mitigation, uncapped negative points.
+        "rule_mit_01": _status(c("mitigation_fully_approved")),
+    }
+
+
+def rule_points(config: ScoringConfig = ScoringConfig()) -> dict[str, tuple[Column, Column]]:
+    """Gross points and explanation code of each rule, read from its status column."""
+    c = F.col
+    fired = {rule.column: c(status_column(rule)) == TRIGGERED for rule in RULES}
+    within_week = F.datediff(c("need_date"), c("as_of_date")).between(0, 7)
+    late = c("days_after_need")
     value = c("residual_value_aud")
-    st = (
-        F.when(value.isNull(), F.lit(INVALID))
-        .when(value >= config.high_value, F.lit(TRIGGERED))
-        .otherwise(F.lit(NOT_TRIGGERED))
-    )
-    p = F.when(value >= config.very_high_value, 10).when(value >= config.high_value, 5).otherwise(0)
-    expl = F.when(value >= config.very_high_value, F.lit("CON_VALUE_VERY_HIGH")).otherwise(F.lit("CON_VALUE_HIGH"))
-    out["rule_con_02"] = _rule(r["rule_con_02"], st, F.when(value.isNull(), 0).otherwise(p), expl)
 
-    # MIT-01: fully approved mitigation, uncapped negative points.
-    st, p = _status_points(c("mitigation_fully_approved"), -15)
-    out["rule_mit_01"] = _rule(r["rule_mit_01"], st, p, "MIT_FULL_COVERAGE_APPROVED")
-    return out
+    def flat(column: str, points: int, explanation: str) -> tuple[Column, Column]:
+        return F.when(fired[column], F.lit(points)).otherwise(F.lit(0)), F.lit(explanation)
+
+    return {
+        "rule_dly_01": flat("rule_dly_01", 30, "DLY_OVERDUE"),
+        "rule_dly_02": (
+            F.when(fired["rule_dly_02"] & (late >= 4), 20).when(fired["rule_dly_02"], 10).otherwise(0),
+            F.when(c("expected_receipt_date").isNull() | (late >= 4), F.lit("DLY_ETA_AFTER_NEED_4PLUS"))
+            .otherwise(F.lit("DLY_ETA_AFTER_NEED_1_3")),
+        ),
+        "rule_dly_03": (
+            F.when(fired["rule_dly_03"], 10).otherwise(0),
+            F.when(c(status_column(RULES[2])) == UNAVAILABLE, F.lit("SIG_LT_BASELINE_UNAVAILABLE"))
+            .otherwise(F.lit("DLY_LT_VARIANCE_HIGH")),
+        ),
+        "rule_inv_01": flat("rule_inv_01", 25, "INV_STOCKOUT_BEFORE_RECEIPT"),
+        "rule_inv_02": flat("rule_inv_02", 5, "INV_SHORTFALL_MATERIAL"),
+        "rule_vis_01": flat("rule_vis_01", 15, "VIS_CONFIRMATION_MISSING_NEAR_NEED"),
+        "rule_dat_01": (
+            F.when(fired["rule_dat_01"] & within_week, 15).when(fired["rule_dat_01"], 5).otherwise(0),
+            F.lit("DAT_CORE_COVERAGE_UNAVAILABLE"),
+        ),
+        "rule_sup_01": flat("rule_sup_01", 15, "SUP_OTIF_BELOW_85"),
+        "rule_sup_02": flat("rule_sup_02", 5, "SUP_OTIF_DETERIORATING"),
+        "rule_con_01": flat("rule_con_01", 5, "CON_ITEM_CRITICAL"),
+        "rule_con_02": (
+            F.when(value.isNull(), 0).when(value >= config.very_high_value, 10)
+            .when(value >= config.high_value, 5).otherwise(0),
+            F.when(value >= config.very_high_value, F.lit("CON_VALUE_VERY_HIGH")).otherwise(F.lit("CON_VALUE_HIGH")),
+        ),
+        "rule_mit_01": flat("rule_mit_01", -15, "MIT_FULL_COVERAGE_APPROVED"),
+    }
 
 
 def pab_column() -> Column:
@@ -274,70 +266,106 @@ def critical_item_column() -> Column:
     return normalise_code("criticality").isin(*CRITICAL_CODES)
 
 
+def rule_struct(rule: Rule) -> Column:
+    """One rule's result as a struct: code, family, status, gross points and explanation."""
+    return F.struct(
+        F.lit(rule.code).alias("component_code"),
+        F.lit(rule.family).alias("component_family"),
+        F.col(status_column(rule)).alias("availability_status"),
+        F.col(points_column(rule)).alias("gross_points"),
+        F.col(explanation_column(rule)).alias("explanation_code"),
+    )
+
+
 def apply_rules(features: DataFrame, config: ScoringConfig = ScoringConfig()) -> DataFrame:
-    """Adds one struct column per rule plus the INV observations (minimum_pab, shortfall_ratio)."""
-    rules = rule_columns(config)
-    inv_missing = F.col("rule_inv_01.availability_status") == UNAVAILABLE
-    scored = features.select("*", *[rules[rule.column].alias(rule.column) for rule in RULES])
-    return scored.withColumn("minimum_pab", F.when(~inv_missing, pab_column())).withColumn(
-        "shortfall_ratio", F.when(~inv_missing, shortfall_ratio_column())
-    ).withColumn("days_after_need", F.datediff("expected_receipt_date", "need_date"))
+    """Adds each rule's status, gross points and explanation, plus the INV observations.
+
+    ``minimum_pab`` and ``shortfall_ratio`` are NULL where the inventory rules are
+    unavailable; ``days_after_need`` is expected receipt minus need date.
+    """
+    inv_known = ~(
+        F.col("inventory_available_quantity").isNull()
+        | F.col("safety_stock_quantity").isNull()
+        | F.col("inventory_stale")
+        | F.col("demand_unavailable")
+    )
+    observed = features.select(
+        "*",
+        F.when(inv_known, pab_column()).alias("minimum_pab"),
+        F.when(inv_known, shortfall_ratio_column()).alias("shortfall_ratio"),
+        F.datediff("expected_receipt_date", "need_date").alias("days_after_need"),
+    )
+    statuses = rule_statuses(config)
+    with_status = observed.select("*", *[statuses[r.column].alias(status_column(r)) for r in RULES])
+    points = rule_points(config)
+    return with_status.select(
+        "*",
+        *[points[r.column][0].cast("decimal(8,2)").alias(points_column(r)) for r in RULES],
+        *[points[r.column][1].alias(explanation_column(r)) for r in RULES],
+    )
 
 
 # --------------------------------------------------------------------------- caps and score
 
 
 def apply_caps(scored: DataFrame, config: ScoringConfig = ScoringConfig()) -> DataFrame:
-    """Adds ``components``: the twelve rules with family caps applied, in rule order.
+    """Adds each rule's applied points and ``components``: the twelve rules with caps, in rule order.
 
     Within a capped family, a rule keeps least(gross, greatest(cap - gross of earlier
     rules of the family, 0)); the cut therefore falls on the last rules first.
     """
     caps = dict(config.family_caps)
-    parts = []
+    applied = []
     for i, rule in enumerate(RULES):
-        gross = F.col(f"{rule.column}.gross_points")
+        gross = F.col(points_column(rule))
         if rule.family in caps:
-            cap = caps[rule.family]
-            earlier = [F.col(f"{o.column}.gross_points") for o in RULES[:i] if o.family == rule.family]
+            earlier = [F.col(points_column(o)) for o in RULES[:i] if o.family == rule.family]
             used = sum(earlier[1:], earlier[0]) if earlier else F.lit(0)
-            applied = F.least(gross, F.greatest(F.lit(cap) - used, F.lit(0))).cast("decimal(8,2)")
-            code = F.lit(f"CAP_{rule.family.upper()}_{cap}")
+            value = F.least(gross, F.greatest(F.lit(caps[rule.family]) - used, F.lit(0)))
         else:
-            applied = gross
-            code = F.lit(None).cast("string")
-        adjustment = (applied - gross).cast("decimal(8,2)")
+            value = gross
+        applied.append(value.cast("decimal(8,2)").alias(applied_column(rule)))
+    capped = scored.select("*", *applied)
+    parts = []
+    for i, rule in enumerate(RULES):
+        gross = F.col(points_column(rule))
+        value = F.col(applied_column(rule))
+        adjustment = (value - gross).cast("decimal(8,2)")
+        cap_code = F.lit(f"CAP_{rule.family.upper()}_{caps[rule.family]}") if rule.family in caps else None
+        explanation = F.col(explanation_column(rule))
+        if cap_code is not None:
+            explanation = F.when(value != gross, cap_code).otherwise(explanation)
         parts.append(
             F.struct(
                 F.lit(i + 1).alias("rule_order"),
-                F.col(f"{rule.column}.component_code").alias("component_code"),
-                F.col(f"{rule.column}.component_family").alias("component_family"),
-                F.col(f"{rule.column}.availability_status").alias("availability_status"),
+                F.lit(rule.code).alias("component_code"),
+                F.lit(rule.family).alias("component_family"),
+                F.col(status_column(rule)).alias("availability_status"),
                 gross.alias("gross_points"),
                 adjustment.alias("cap_adjustment"),
-                applied.alias("applied_points"),
-                F.when(adjustment != 0, code).otherwise(F.col(f"{rule.column}.explanation_code")).alias(
-                    "explanation_code"
-                ),
+                value.alias("applied_points"),
+                explanation.alias("explanation_code"),
             )
         )
-    return scored.withColumn("components", F.array(*parts))
+    return capped.select("*", F.array(*parts).alias("components"))
 
 
 def apply_score(capped: DataFrame) -> DataFrame:
-    """Adds score (0-100), band, missing_signal_count and confidence."""
-    applied = [F.col("components")[i]["applied_points"] for i in range(len(RULES))]
-    total = sum(applied[1:], applied[0])
-    score = F.least(F.greatest(total, F.lit(0)), F.lit(100)).cast("decimal(5,2)")
+    """Adds score (0-100), band, missing_signal_count and confidence, and each rule as a struct."""
+    total = sum((F.col(applied_column(r)) for r in RULES[1:]), F.col(applied_column(RULES[0])))
     missing = sum(
-        (F.col("components")[i]["availability_status"].isin(*MISSING_STATUSES).cast("int") for i in range(len(RULES))),
-        F.lit(0),
+        (F.col(status_column(r)).isin(*MISSING_STATUSES).cast("int") for r in RULES), F.lit(0)
     )
-    return (
-        capped.withColumn("score", score)
-        .withColumn("band", severity_band(F.col("score")))
-        .withColumn("missing_signal_count", missing.cast("int"))
-        .withColumn("confidence", F.when(F.col("missing_signal_count") > 0, "qualified").otherwise("complete"))
+    totals = capped.select(
+        "*",
+        F.least(F.greatest(total, F.lit(0)), F.lit(100)).cast("decimal(5,2)").alias("score"),
+        missing.cast("int").alias("missing_signal_count"),
+    )
+    return totals.select(
+        "*",
+        severity_band(F.col("score")).alias("band"),
+        F.when(F.col("missing_signal_count") > 0, "qualified").otherwise("complete").alias("confidence"),
+        *[rule_struct(r).alias(r.column) for r in RULES],
     )
 
 
@@ -357,7 +385,7 @@ def apply_opening(scored: DataFrame, active_links: DataFrame | None, config: Sco
     ``active_links`` has one row per (po_line_id, site_id) with an unclosed episode.
     """
     days = F.datediff(F.col("need_date"), F.col("as_of_date"))
-    controlled = (F.col("rule_con_01.availability_status") == TRIGGERED) | (
+    controlled = (F.col(status_column(RULES[9])) == TRIGGERED) | (
         F.col("residual_value_aud") >= config.controlled_value
     )
     controlled = F.coalesce(controlled, F.lit(False))

@@ -43,6 +43,25 @@ def allocated_per_line(receipts: DataFrame) -> DataFrame:
     return per_receipt.groupBy("po_line_id").agg(F.sum("receipt_allocated").cast("decimal(28,4)").alias("allocated_quantity"))
 
 
+def with_residual(lines: DataFrame, allocated: DataFrame) -> DataFrame:
+    """Adds quantity_basis, allocated_quantity and residual_quantity to current line rows.
+
+    ``allocated`` is :func:`allocated_per_line`.  The quantity basis is the base
+    quantity when positive, else the ordered quantity; the residual is
+    greatest(0, basis - everything allocated).
+    """
+    basis = F.when(F.col("base_quantity") > 0, F.col("base_quantity")).otherwise(F.col("ordered_quantity"))
+    alloc = F.coalesce(F.col("_allocated"), F.lit(0).cast("decimal(28,4)")).cast("decimal(28,4)")
+    keep = [c for c in lines.columns if c not in ("quantity_basis", "allocated_quantity", "residual_quantity")]
+    joined = lines.join(allocated.withColumnRenamed("allocated_quantity", "_allocated"), "po_line_id", "left").select(
+        *keep, basis.cast("decimal(18,4)").alias("quantity_basis"), alloc.alias("allocated_quantity"))
+    return joined.withColumn(
+        "residual_quantity",
+        F.greatest(F.lit(0).cast("decimal(28,4)"), F.col("quantity_basis") - F.col("allocated_quantity"))
+        .cast("decimal(28,4)"),
+    )
+
+
 def residual_quantity(lines: DataFrame, receipts: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Outstanding base quantity per line: greatest(0, quantity basis - everything allocated).
 
@@ -50,22 +69,11 @@ def residual_quantity(lines: DataFrame, receipts: DataFrame, current: DataFrame
     ``current`` may pass already-chosen current line versions.
     """
     cur = current if current is not None else current_line_versions(lines)
-    basis = F.when(F.col("base_quantity") > 0, F.col("base_quantity")).otherwise(F.col("ordered_quantity"))
-    allocated = allocated_per_line(receipts)
-    joined = cur.select(
-        "po_line_id", basis.cast("decimal(18,4)").alias("quantity_basis"), "line_value_aud", "unit_price_aud"
-    ).join(allocated, "po_line_id", "left")
-    alloc = F.coalesce(F.col("allocated_quantity"), F.lit(0).cast("decimal(28,4)"))
-    return joined.select(
-        "po_line_id",
-        "quantity_basis",
-        alloc.cast("decimal(28,4)").alias("allocated_quantity"),
-        F.greatest(F.lit(0).cast("decimal(28,4)"), F.col("quantity_basis") - alloc).cast("decimal(28,4)").alias(
-            "residual_quantity"
-        ),
-        "line_value_aud",
-        "unit_price_aud",
-    )
+    return with_residual(
+        cur.select("po_line_id", "base_quantity", "ordered_quantity", "line_value_aud", "unit_price_aud"),
+        allocated_per_line(receipts),
+    ).select("po_line_id", "quantity_basis", "allocated_quantity", "residual_quantity", "line_value_aud",
+             "unit_price_aud")
 
 
 def residual_value(residual: DataFrame) -> DataFrame:
@@ -89,8 +97,8 @@ def residual_exposure(lines: DataFrame, receipts: DataFrame, current: DataFrame
     return residual_value(residual_quantity(lines, receipts, current))
 
 
-def delivery_dates(lines: DataFrame, schedules: DataFrame) -> DataFrame:
-    """Expected (earliest scheduled) and confirmed (latest confirmed, else latest committed) date per line.
+def schedule_dates(schedules: DataFrame) -> DataFrame:
+    """Expected (earliest scheduled) and confirmed (latest confirmed, else latest committed) date per scheduled line.
 
     Every schedule row counts, whatever its version or status.
     """
@@ -100,10 +108,15 @@ def delivery_dates(lines: DataFrame, schedules: DataFrame) -> DataFrame:
         F.max(F.array_max(F.transform("commitments", lambda c: c["committed_date"]))).alias("latest_committed"),
         F.min(F.array_min(F.transform("commitments", lambda c: c["committed_date"]))).alias("earliest_committed"),
     )
-    line_ids = lines.select("po_line_id").distinct()
-    return line_ids.join(per_line, "po_line_id", "left").select(
+    return per_line.select(
         "po_line_id",
         "expected_receipt_date",
         F.coalesce("latest_confirmed", "latest_committed").alias("confirmed_date"),
         "earliest_committed",
     )
+
+
+def delivery_dates(lines: DataFrame, schedules: DataFrame) -> DataFrame:
+    """:func:`schedule_dates` for every order line; lines without schedules get NULL dates."""
+    line_ids = lines.select("po_line_id").distinct()
+    return line_ids.join(schedule_dates(schedules), "po_line_id", "left")

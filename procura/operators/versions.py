@@ -56,9 +56,12 @@ def current_record(products: DataFrame) -> DataFrame:
     )
 
 
-def current_lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Current line versions joined to their current header (inner: the header must exist)."""
-    cur_lines = current_line_versions(lines)
+def current_lines_with_headers(lines: DataFrame, headers: DataFrame, current: DataFrame | None = None) -> DataFrame:
+    """Current line versions joined to their current header (inner: the header must exist).
+
+    ``current`` may pass already-chosen current line versions.
+    """
+    cur_lines = current if current is not None else current_line_versions(lines)
     cur_headers = current_headers(headers).select(
         "po_id",
         "supplier_id",
@@ -70,7 +73,7 @@ def current_lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFram
     return cur_lines.join(cur_headers, "po_id")
 
 
-def open_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def open_lines(lines: DataFrame, headers: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Lines whose current line and current header versions are both open or on hold."""
-    both = current_lines_with_headers(lines, headers)
+    both = current_lines_with_headers(lines, headers, current)
     return both.filter(F.col("line_status").isin(*ACTIVE_STATUSES) & F.col("order_status").isin(*ACTIVE_STATUSES))

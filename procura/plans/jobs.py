@@ -306,7 +306,8 @@ def demand_until_receipt(spark: SparkSession, folder: str) -> DataFrame:
         "po_line_id", "expected_receipt_date")
     lines = lines.join(dates, "po_line_id", "left").withColumn(
         "horizon_date", F.coalesce("expected_receipt_date", "need_date"))
-    return inventory.demand_until_receipt(lines, t.demand, d.as_of)
+    return inventory.demand_until_receipt(lines, t.demand, d.as_of).select(
+        "po_line_id", "horizon_date", "demand_quantity", "demand_unavailable")
 
 
 def supplier_otif(spark: SparkSession, folder: str) -> DataFrame:
@@ -696,6 +697,14 @@ def outcome_consistency(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- streams
 
 
+def delivery_files(folder: str, name: str) -> str:
+    """Glob of every delivery file of one extract in ``folder``: ``<name>.parquet`` and later ones
+    such as ``<name>-0002.parquet``.  A file stream source needs a folder or a glob, not a file."""
+    import os
+
+    return os.path.join(folder, f"{name}*.parquet")
+
+
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt extracts of the folder ingested as a file stream; accepted receipts, each once."""
     import os
@@ -704,7 +713,7 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
     d = Delivery(spark, folder)
     return ingest_receipt_stream(
-        spark, os.path.join(folder, "receipt_transactions.parquet"), d.tables.po_line_versions,
+        spark, delivery_files(folder, "receipt_transactions"), d.tables.po_line_versions,
         d.tables.delivery_schedules, d.warehouse(), d.as_of,
     )
 
@@ -716,5 +725,5 @@ def stream_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     from procura.streaming.commands import run_command_stream
 
     d = Delivery(spark, folder)
-    out = run_command_stream(spark, os.path.join(folder, "case_commands.parquet"), d.tables.users, d.warehouse())
+    out = run_command_stream(spark, delivery_files(folder, "case_commands"), d.tables.users, d.warehouse())
     return out.select("episode_id", "command_id", "outcome", "state_after")
