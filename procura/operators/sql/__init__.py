@@ -2,19 +2,33 @@
 
 Each file is DuckDB SQL over the extracts registered as views under their own
 names.  They state independently what a query returns, and the tests compare the
-Spark jobs with them.
+Spark jobs with them.  A file whose first line is ``-- with: _<fragment>`` starts
+with the common table expressions of ``_<fragment>.sql`` (for example the
+recursive replay of case commands that the lifecycle queries share).
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+INCLUDE = "-- with: "
+
 
 def reference_sql() -> dict[str, str]:
-    """Query name to its reference SQL."""
+    """Query name to its complete reference SQL."""
     folder = resources.files(__name__)
-    return {
+    texts = {
         entry.name[: -len(".sql")]: entry.read_text()
         for entry in sorted(folder.iterdir(), key=lambda e: e.name)
         if entry.name.endswith(".sql")
     }
+    out = {}
+    for name, text in texts.items():
+        if name.startswith("_"):
+            continue
+        first, _, rest = text.partition("\n")
+        if first.startswith(INCLUDE):
+            fragment = texts[first[len(INCLUDE):].strip()].rstrip()
+            text = f"{fragment}\n{rest}"
+        out[name] = text
+    return out
