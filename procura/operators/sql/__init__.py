@@ -22,13 +22,12 @@ def reference_sql() -> dict[str, str]:
         for entry in sorted(folder.iterdir(), key=lambda e: e.name)
         if entry.name.endswith(".sql")
     }
-    out = {}
-    for name, text in texts.items():
-        if name.startswith("_"):
-            continue
-        first, _, rest = text.partition("\n")
-        if first.startswith(INCLUDE):
-            fragment = texts[first[len(INCLUDE):].strip()].rstrip()
-            text = f"{fragment}\n{rest}"
-        out[name] = text
-    return out
+    return {name: _expand(name, texts) for name in texts if not name.startswith("_")}
+
+
+def _expand(name: str, texts: dict[str, str]) -> str:
+    """The text of ``name`` with its named fragment (and that fragment's own) in front."""
+    first, _, rest = texts[name].partition("\n")
+    if not first.startswith(INCLUDE):
+        return texts[name]
+    return f"{_expand(first[len(INCLUDE):].strip(), texts).rstrip()}\n{rest}"
