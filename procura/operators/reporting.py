@@ -183,7 +183,7 @@ def rpt_risk_assessments(scored: DataFrame, commands: DataFrame) -> DataFrame:
 
 def rpt_risk_components(scored: DataFrame) -> DataFrame:
     """One row per scored line and rule, with gross and applied points."""
-    long = scored.select("po_line_id", F.inline("components"))
+    long = scored.select("po_line_id", F.inline_outer("components"))
     return long.select(
         "po_line_id", "component_code", "component_family", "availability_status", "gross_points",
         "cap_adjustment", "applied_points", "explanation_code",

@@ -410,7 +410,7 @@ def rule_mitigation(spark: SparkSession, folder: str) -> DataFrame:
 
 def family_caps(spark: SparkSession, folder: str) -> DataFrame:
     """Rule points per candidate with family caps applied (twelve rows per line)."""
-    return Delivery(spark, folder).scored.select("po_line_id", F.inline("components")).select(
+    return Delivery(spark, folder).scored.select("po_line_id", F.inline_outer("components")).select(
         "po_line_id", "component_code", "component_family", "gross_points", "cap_adjustment", "applied_points",
         "explanation_code")
 

@@ -50,7 +50,7 @@ def persist_scoring_run(decided: DataFrame, warehouse: str, run_reference: str)
     new = rows.join(stored, ["po_line_id", "site_id"], "left_anti").withColumn("attempt_id", F.lit(attempt_id))
     append(new.drop("components").withColumn("run_reference", F.lit(run_reference)),
            os.path.join(warehouse, "scores", "evaluations"), ["attempt_id"])
-    append(new.select("attempt_id", "po_line_id", "site_id", F.inline("components")),
+    append(new.select("attempt_id", "po_line_id", "site_id", F.inline_outer("components")),
            os.path.join(warehouse, "scores", "contributions"), ["attempt_id"])
 
     written = spark.read.parquet(os.path.join(warehouse, "scores", "evaluations")).filter(
