@@ -22,12 +22,34 @@ def reference_sql() -> dict[str, str]:
         for entry in sorted(folder.iterdir(), key=lambda e: e.name)
         if entry.name.endswith(".sql")
     }
-    return {name: _expand(name, texts) for name in texts if not name.startswith("_")}
+    return {name: _expand(texts[name], texts) for name in texts if not name.startswith("_")}
 
 
-def _expand(name: str, texts: dict[str, str]) -> str:
-    """The text of ``name`` with its named fragment (and that fragment's own) in front."""
-    first, _, rest = texts[name].partition("\n")
+def _includes(text: str) -> tuple[list[str], str]:
+    """Fragments named on the first line (comma-separated) and the rest of the text."""
+    first, _, rest = text.partition("\n")
     if not first.startswith(INCLUDE):
-        return texts[name]
-    return f"{_expand(first[len(INCLUDE):].strip(), texts).rstrip()}\n{rest}"
+        return [], text
+    return [n.strip() for n in first[len(INCLUDE):].split(",")], rest
+
+
+def _ctes(name: str, texts: dict[str, str]) -> str:
+    """A fragment as a bare list of common table expressions, its own fragments first."""
+    names, body = _includes(texts[name])
+    lines = body.strip().splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    body = "\n".join(lines).lstrip()
+    for lead in ("WITH RECURSIVE ", "WITH ", ","):
+        if body.startswith(lead):
+            body = body[len(lead):].lstrip()
+            break
+    return ",\n".join([_ctes(n, texts) for n in names] + [body.rstrip()])
+
+
+def _expand(text: str, texts: dict[str, str]) -> str:
+    """A query with the common table expressions of its fragments in front."""
+    names, rest = _includes(text)
+    if not names:
+        return text
+    return "WITH RECURSIVE " + ",\n".join(_ctes(n, texts) for n in names) + "\n" + rest
