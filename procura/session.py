@@ -15,6 +15,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Skip capturing a Python call site for every DataFrame call; plans with many expressions build faster.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
