@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from procura.operators import (
     allocation,
+    constraints,
     ingest,
     inventory,
     lifecycle,
@@ -114,6 +115,16 @@ def line_value_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.line_value_check(Delivery(spark, folder).tables.po_line_versions)
 
 
+def row_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract rows breaking a named row constraint, each named by its natural key."""
+    return constraints.row_constraint_check(Delivery(spark, folder).tables)
+
+
+def natural_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The natural key naming every extract row in findings and rejections."""
+    return constraints.natural_keys(Delivery(spark, folder).tables)
+
+
 def row_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """Durable content fingerprint of every receipt row."""
     return quality.row_fingerprint(Delivery(spark, folder).tables.receipt_transactions)

@@ -39,7 +39,8 @@ def test_job_matches_reference_sql(spark, small, name):
 
 
 @pytest.mark.parametrize("name", ["lifecycle_replay", "severity_band", "residual_exposure", "duplicate_keys",
-                                  "required_field_check", "interval_overlap_check", "open_lines"])
+                                  "required_field_check", "interval_overlap_check", "open_lines",
+                                  "row_constraint_check", "natural_keys"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     _, want = duckdb_rows(odd, SQL[name])
