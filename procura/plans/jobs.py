@@ -26,6 +26,7 @@ from procura.operators import (
     versions,
 )
 from procura.plans.context import Delivery
+from procura.sources import delivery
 
 # --------------------------------------------------------------------------- data-quality checks
 
@@ -133,6 +134,21 @@ def row_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- ingestion
 
 
+def delivery_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every data file of the delivery with its size, content SHA-256, row count and scope."""
+    return delivery.delivery_manifest(spark, folder)
+
+
+def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing operational extracts, skipped and undeclared files, and column-contract breaches."""
+    return delivery.delivery_audit(spark, folder)
+
+
+def bundle_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """One fingerprint of the delivery's declared files, their count and the operational row total."""
+    return delivery.bundle_fingerprint(delivery.delivery_manifest(spark, folder))
+
+
 def ingest_extract_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Gated load of the delivery: check, quarantine, load by id, reconcile, publish a clean run."""
     d = Delivery(spark, folder)
