@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from procura.functions.columns import latest_by
 from procura.functions.fold import fold_sorted_groups
+from procura.functions.scan import SPREAD_ABOVE_ROWS, largest_key_rows, running_sums
 from procura.operators.supply import delivery_dates
 from procura.operators.versions import current_headers, current_line_versions
 
@@ -28,60 +29,97 @@ def current_schedules(schedules: DataFrame) -> DataFrame:
     )
 
 
-def fifo_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
+def fifo_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool | None = None) -> DataFrame:
     """Greedy FIFO fill of each line's current schedules by its receipts; the excess goes to line_residual.
 
     Receipts (in posting order) and schedules (expected date, NULL last, then key)
-    each become cumulative ranges on the line's quantity axis.  Every breakpoint of
-    either range set closes a segment owned by exactly one receipt and at most one
-    schedule, found with running minima over the sorted breakpoints, so the fill is
-    a merge of two sorted lists rather than a pairing of receipts with schedules.
+    each become ranges on the line's cumulative quantity axis, from running sums
+    that stay spread over many tasks however many receipts one line has.
+
+    - A receipt starting at or beyond the line's scheduled total goes wholly to
+      line_residual (a blanket line's receipts take this path).
+    - For the others, every distinct breakpoint (the end of a receipt or schedule
+      range) closes a segment owned by the receipt and schedule whose ranges
+      contain it.  Counting the receipt and schedule ends before each breakpoint
+      names both owners, so the fill is a merge of two sorted lists, never a
+      pairing of all receipts with all schedules of a line.
+    - When a line holds more than ``SPREAD_ABOVE_ROWS`` receipts and schedules
+      (or ``spread`` is set), the running sums are spread over range partitions
+      (see :mod:`procura.functions.scan`); every running sum here is over at
+      most that many rows per line.
+    - A piece is the overlap of its receipt's and schedule's ranges; its sequence
+      within the receipt counts the non-empty schedules before it.
     """
     recv = receipts.filter((F.col("transaction_type") == "receipt") & F.col("base_quantity").isNotNull()).select(
         "po_line_id", "receipt_id", "posted_at", F.col("base_quantity").cast("decimal(28,4)").alias("q")
     )
-    wr = Window.partitionBy("po_line_id").orderBy("posted_at", "receipt_id")
-    recv = recv.withColumn("r_idx", F.row_number().over(wr)).withColumn(
-        "pos", F.sum("q").over(wr.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    sched = current_schedules(schedules).select(
+    current = current_schedules(schedules)
+    if spread is None:
+        lines = recv.select("po_line_id").unionByName(current.select("po_line_id"))
+        spread = largest_key_rows(lines, ["po_line_id"]) > SPREAD_ABOVE_ROWS
+    recv = running_sums(recv, ["po_line_id"], [F.col("posted_at"), F.col("receipt_id")],
+                        {"r_end": F.col("q"), "r_idx": F.lit(1)}, spread)
+    sched = current.select(
         "po_line_id", "schedule_id", "source_schedule_key", "expected_date",
         F.greatest(F.col("scheduled_quantity"), F.lit(0)).cast("decimal(28,4)").alias("q"),
     )
-    ws = Window.partitionBy("po_line_id").orderBy(F.col("expected_date").asc_nulls_last(), "source_schedule_key",
-                                                  "schedule_id")
-    sched = sched.withColumn("s_idx", F.row_number().over(ws)).withColumn(
-        "pos", F.sum("q").over(ws.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    points = recv.select(
-        "po_line_id", "pos", F.struct("r_idx", "receipt_id").alias("r"), F.lit(None).cast("struct<s_idx:int,schedule_id:bigint>").alias("s")
-    ).unionByName(
-        sched.select("po_line_id", "pos", F.lit(None).cast("struct<r_idx:int,receipt_id:bigint>").alias("r"),
-                     F.struct("s_idx", "schedule_id").alias("s"))
-    )
-    down = Window.partitionBy("po_line_id").orderBy(F.col("pos").desc()).rangeBetween(Window.unboundedPreceding, 0)
-    up = Window.partitionBy("po_line_id").orderBy("pos")
-    owned = points.select(
-        "po_line_id", "pos",
-        F.min("r").over(down).alias("owner_r"),
-        F.min("s").over(down).alias("owner_s"),
-    ).withColumn("prev", F.coalesce(F.lag("pos").over(up), F.lit(0).cast("decimal(28,4)")))
-    segments = owned.filter((F.col("pos") > F.col("prev")) & F.col("owner_r").isNotNull()).select(
-        F.col("owner_r.receipt_id").alias("receipt_id"),
-        F.col("owner_s.schedule_id").alias("delivery_schedule_id"),
-        (F.col("pos") - F.col("prev")).alias("len"),
-        F.col("prev").alias("start"),
-    )
-    pieces = segments.groupBy("receipt_id", "delivery_schedule_id").agg(
-        F.sum("len").alias("qty"), F.min("start").alias("start")
-    )
-    w = Window.partitionBy("receipt_id").orderBy("start")
-    return pieces.select(
+    sched = running_sums(
+        sched, ["po_line_id"],
+        [F.col("expected_date").asc_nulls_last(), F.col("source_schedule_key"), F.col("schedule_id")],
+        {"s_end": F.col("q"), "s_idx": F.lit(1), "s_nonempty": (F.col("q") > 0).cast("int")}, spread,
+    )
+    capacity = sched.groupBy("po_line_id").agg(F.sum("q").alias("capacity"))
+    recv = recv.join(capacity, "po_line_id", "left").select(
+        "po_line_id", "receipt_id", "r_idx", (F.col("r_end") - F.col("q")).alias("r_start"), "r_end",
+        F.coalesce("capacity", F.lit(0)).alias("capacity"),
+    )
+    beyond = recv.filter(F.col("r_start") >= F.col("capacity"))
+    within = recv.filter(F.col("r_start") < F.col("capacity"))
+
+    ends = within.select("po_line_id", F.col("r_end").alias("pos"), F.lit(1).alias("n_r"), F.lit(0).alias("n_s"))
+    ends = ends.unionByName(
+        sched.select("po_line_id", F.col("s_end").alias("pos"), F.lit(0).alias("n_r"), F.lit(1).alias("n_s")))
+    breakpoints = ends.groupBy("po_line_id", "pos").agg(F.sum("n_r").alias("n_r"), F.sum("n_s").alias("n_s"))
+    breakpoints = running_sums(breakpoints, ["po_line_id"], [F.col("pos")],
+                               {"cum_r": F.col("n_r"), "cum_s": F.col("n_s")}, spread)
+    owners = breakpoints.select(
+        "po_line_id",
+        (F.col("cum_r") - F.col("n_r") + 1).alias("r_idx"),
+        (F.col("cum_s") - F.col("n_s") + 1).alias("s_idx"),
+    )
+    pieces = (
+        owners.join(within, ["po_line_id", "r_idx"])
+        .join(sched.select("po_line_id", "s_idx", "schedule_id", (F.col("s_end") - F.col("q")).alias("s_start"),
+                           "s_end", "s_nonempty"), ["po_line_id", "s_idx"])
+        .select("receipt_id", "schedule_id", "s_nonempty",
+                (F.least("r_end", "s_end") - F.greatest("r_start", "s_start")).alias("qty"))
+        .filter(F.col("qty") > 0)
+    )
+    per_receipt = pieces.groupBy("receipt_id").agg(
+        F.min("s_nonempty").alias("first_nonempty"), F.count(F.lit(1)).alias("pieces"))
+    scheduled = pieces.join(per_receipt, "receipt_id").select(
+        "receipt_id",
+        (F.col("s_nonempty") - F.col("first_nonempty") + 1).cast("int").alias("allocation_sequence"),
+        F.lit("schedule").alias("allocation_bucket"),
+        F.col("schedule_id").alias("delivery_schedule_id"),
+        "qty",
+    )
+    excess = within.filter(F.col("r_end") > F.col("capacity")).join(per_receipt, "receipt_id", "left").select(
         "receipt_id",
-        F.row_number().over(w).cast("int").alias("allocation_sequence"),
-        F.when(F.col("delivery_schedule_id").isNull(), F.lit("line_residual")).otherwise(F.lit("schedule")).alias(
-            "allocation_bucket"),
-        "delivery_schedule_id",
+        (F.coalesce("pieces", F.lit(0)) + 1).cast("int").alias("allocation_sequence"),
+        F.lit("line_residual").alias("allocation_bucket"),
+        F.lit(None).cast("bigint").alias("delivery_schedule_id"),
+        (F.col("r_end") - F.greatest("r_start", "capacity")).alias("qty"),
+    )
+    beyond_rows = beyond.filter(F.col("r_end") > F.col("r_start")).select(
+        "receipt_id",
+        F.lit(1).alias("allocation_sequence"),
+        F.lit("line_residual").alias("allocation_bucket"),
+        F.lit(None).cast("bigint").alias("delivery_schedule_id"),
+        (F.col("r_end") - F.col("r_start")).alias("qty"),
+    )
+    return scheduled.unionByName(excess).unionByName(beyond_rows).select(
+        "receipt_id", "allocation_sequence", "allocation_bucket", "delivery_schedule_id",
         F.col("qty").cast("decimal(18,4)").alias("allocated_base_quantity"),
     )
 
