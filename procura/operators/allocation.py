@@ -191,8 +191,16 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
     Receipts and corrections consume capacity; a reversal mirrors the allocations of
     the receipt it corrects (positive quantities) and frees that capacity for later
     receipts.  Needs a per-line fold because returned capacity changes later fills.
+    Lines without schedule capacity (blanket lines) need no fold: each of their
+    rows goes wholly to line_residual, so only lines with capacity are folded.
     """
     sched = current_schedules(schedules)
+    capacity = (
+        sched.groupBy("po_line_id")
+        .agg(F.sum(F.greatest(F.col("scheduled_quantity"), F.lit(0))).alias("capacity"))
+        .filter(F.col("capacity") > 0)
+        .select("po_line_id")
+    )
     ws = Window.partitionBy("po_line_id").orderBy(F.col("expected_date").asc_nulls_last(), "source_schedule_key",
                                                   "schedule_id")
     srows = sched.select(
@@ -207,9 +215,18 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("schedule_id"), "transaction_type", "corrects_receipt_id",
         F.abs("base_quantity").cast("decimal(18,4)").alias("quantity"),
     )
-    return fold_sorted_groups(
-        srows.unionByName(rrows), ["po_line_id"], ["kind", "posted_at", "seq"], LineAllocator, ALLOCATION_SCHEMA
+    folded = fold_sorted_groups(
+        srows.join(capacity, "po_line_id", "left_semi").unionByName(rrows.join(capacity, "po_line_id", "left_semi")),
+        ["po_line_id"], ["kind", "posted_at", "seq"], LineAllocator, ALLOCATION_SCHEMA,
+    )
+    unscheduled = rrows.join(capacity, "po_line_id", "left_anti").filter(F.col("quantity") > 0).select(
+        "receipt_id",
+        F.lit(1).alias("allocation_sequence"),
+        F.lit("line_residual").alias("allocation_bucket"),
+        F.lit(None).cast("bigint").alias("delivery_schedule_id"),
+        F.col("quantity").alias("allocated_base_quantity"),
     )
+    return folded.unionByName(unscheduled)
 
 
 def schedule_split(lines: DataFrame, schedules: DataFrame) -> DataFrame:
