@@ -148,16 +148,17 @@ def _distinct(tables: Extracts, name: str) -> DataFrame:
 
 
 def duplicate_key_rows(tables: Extracts) -> DataFrame:
-    """Row ids of the rows behind :func:`duplicate_keys` findings, for quarantine."""
+    """Row ids of the rows behind :func:`duplicate_keys` findings, for quarantine.
+
+    Keys held twice are found by a partially aggregated count, then their rows by a
+    semi join, so a key held by very many rows is never gathered into one task.
+    """
     parts = []
     for t, keys in NATURAL_KEYS.items():
-        df = _distinct(tables, t)
-        w = Window.partitionBy(*keys)
-        flagged = df.filter(all_present(keys)).withColumn(
-            "_n", F.count(F.lit(1)).over(w)
-        )
+        df = _distinct(tables, t).filter(all_present(keys))
+        repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*keys)
         parts.append(
-            flagged.filter(F.col("_n") > 1).select(
+            df.join(repeated, keys, "left_semi").select(
                 F.lit(t).alias("table_name"), F.col(ROW_ID[t]).alias("row_id"), F.lit("|".join(keys)).alias("field_name")
             )
         )
