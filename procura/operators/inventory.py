@@ -51,7 +51,8 @@ def policy_asof(policies: DataFrame, as_of: AsOf) -> DataFrame:
     ).drop("effective_from")
 
 
-def demand_until_receipt(lines: DataFrame, demand: DataFrame, as_of: AsOf) -> DataFrame:
+def demand_until_receipt(lines: DataFrame, demand: DataFrame, as_of: AsOf,
+                         horizons: DataFrame | None = None) -> DataFrame:
     """Adds to each line the demand its product and site must cover from the as-of date to its horizon.
 
     ``lines`` carries po_line_id, product_id, site_id and horizon_date; every column
@@ -64,6 +65,10 @@ def demand_until_receipt(lines: DataFrame, demand: DataFrame, as_of: AsOf) -> Da
     holds demand days and horizon days only, never one row per line, so a
     product-site with very many lines costs no more than any other; the lines
     then meet their total in an equi-join on (product_id, site_id, horizon_date).
+
+    ``horizons`` may give (product_id, site_id, horizon_date) rows covering every
+    horizon of ``lines``; extra days change no total.  Passing a cheaper superset
+    keeps the plan from computing ``lines`` a second time just for its days.
     """
     start = F.lit(as_of.date)
     daily = (
@@ -72,7 +77,8 @@ def demand_until_receipt(lines: DataFrame, demand: DataFrame, as_of: AsOf) -> Da
         .agg(F.sum("required_quantity").cast("decimal(28,4)").alias("qty"))
         .select("product_id", "site_id", F.col("required_date").alias("at"), F.lit(0).alias("kind"), "qty")
     )
-    horizons = lines.select("product_id", "site_id", F.col("horizon_date").alias("at")).distinct().select(
+    days = horizons if horizons is not None else lines
+    horizons = days.select("product_id", "site_id", F.col("horizon_date").alias("at")).distinct().select(
         "product_id", "site_id", "at", F.lit(1).alias("kind"), F.lit(0).cast("decimal(28,4)").alias("qty"))
     w = Window.partitionBy("product_id", "site_id").orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, 0)
     reached = (

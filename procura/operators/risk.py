@@ -18,7 +18,7 @@ from procura.functions.columns import normalise_code
 from procura.operators.inventory import demand_until_receipt, inventory_asof, policy_asof
 from procura.operators.supplier import supplier_otif, supplier_trend
 from procura.operators.supply import allocated_per_line, residual_value, schedule_dates, with_residual
-from procura.operators.versions import open_lines
+from procura.operators.versions import current_line_versions, open_lines
 from procura.sources.extracts import Extracts
 
 RULE_VERSION = "risk-rules-v1"
@@ -66,8 +66,17 @@ def risk_features(tables: Extracts, as_of: AsOf, config: ScoringConfig = Scoring
     Each fact table is aggregated to one row per line (or product-site, or
     supplier-site) before it is joined, so every join is one-to-one.
     """
-    lines = tables.po_line_versions
-    candidates = open_lines(lines, tables.po_versions).select(
+    # Only the fields scoring reads, before the current version of each line and order is picked.
+    lines = tables.po_line_versions.select(
+        "line_version_id", "po_line_id", "po_id", "product_id", "site_id", "amendment_version", "effective_at",
+        "ordered_quantity", "base_quantity", "unit_price_aud", "line_value_aud", "need_date", "line_status",
+    )
+    headers = tables.po_versions.select(
+        "po_version_id", "po_id", "supplier_id", "supplier_name", "amendment_version", "effective_at", "order_date",
+        "order_status",
+    )
+    current = current_line_versions(lines)
+    candidates = open_lines(lines, headers, current).select(
         "po_line_id", "po_id", "supplier_id", "product_id", "site_id", "need_date", "order_date",
         "line_status", "order_status", "base_quantity", "ordered_quantity", "line_value_aud", "unit_price_aud",
     )
@@ -82,8 +91,12 @@ def risk_features(tables: Extracts, as_of: AsOf, config: ScoringConfig = Scoring
     pol = policy_asof(tables.inventory_policies, as_of)
     otif = supplier_otif(tables.supplier_performance, as_of, config.sites)
     trend = supplier_trend(tables.supplier_performance, as_of, config.sites)
+    # Horizon days of every current line: a superset of the candidates' days that needs no receipts.
+    horizon_days = current.select("po_line_id", "product_id", "site_id", "need_date").join(
+        dates.select("po_line_id", "expected_receipt_date"), "po_line_id", "left"
+    ).select("product_id", "site_id", F.coalesce("expected_receipt_date", "need_date").alias("horizon_date"))
     feats = (
-        demand_until_receipt(base, tables.demand, as_of)
+        demand_until_receipt(base, tables.demand, as_of, horizon_days)
         .join(inv.select("product_id", "site_id", "snapshot_at", "available_quantity", "stale"),
                   ["product_id", "site_id"], "left")
         .join(pol.select("product_id", "site_id", "safety_stock_quantity", "criticality"),
