@@ -68,7 +68,10 @@ def residual_quantity(lines: DataFrame, receipts: DataFrame, current: DataFrame
     The quantity basis is the base quantity when positive, else the ordered quantity.
     ``current`` may pass already-chosen current line versions.
     """
-    cur = current if current is not None else current_line_versions(lines)
+    cur = current if current is not None else current_line_versions(lines.select(
+        "line_version_id", "po_line_id", "amendment_version", "effective_at",
+        "base_quantity", "ordered_quantity", "line_value_aud", "unit_price_aud",
+    ))
     return with_residual(
         cur.select("po_line_id", "base_quantity", "ordered_quantity", "line_value_aud", "unit_price_aud"),
         allocated_per_line(receipts),

@@ -29,7 +29,11 @@ class Delivery:
 
     @cached_property
     def current_lines(self) -> DataFrame:
-        return current_line_versions(self.tables.po_line_versions)
+        """Current line versions with the fields residual quantities and values read."""
+        return current_line_versions(self.tables.po_line_versions.select(
+            "line_version_id", "po_line_id", "amendment_version", "effective_at",
+            "base_quantity", "ordered_quantity", "line_value_aud", "unit_price_aud",
+        ))
 
     @cached_property
     def exposure(self) -> DataFrame:
