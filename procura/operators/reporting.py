@@ -288,9 +288,9 @@ def line_suppliers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return cur.join(hdr, "po_id", "left").drop("po_id")
 
 
-def exception_queue(projection: DataFrame, line_info: DataFrame, exposure: DataFrame, as_of: AsOf,
-                    filters: QueueFilters = QueueFilters()) -> DataFrame:
-    """Episodes with supplier, residual, exposure and age, filtered and ranked highest score first."""
+def exception_queue_rows(projection: DataFrame, line_info: DataFrame, exposure: DataFrame,
+                         filters: QueueFilters = QueueFilters()) -> DataFrame:
+    """The exception queue's episodes with supplier, residual and exposure, filtered but not ranked."""
     j = projection.join(line_info, "po_line_id", "left").join(
         exposure.select("po_line_id", "residual_quantity", "residual_value_aud"), "po_line_id", "left"
     )
@@ -313,7 +313,13 @@ def exception_queue(projection: DataFrame, line_info: DataFrame, exposure: DataF
             F.lower(F.col("canonical_line_key")).contains(needle) | F.lower(F.col("supplier_name")).contains(needle),
             F.lit(False),
         )
-    rows = j.filter(cond).withColumn(
+    return j.filter(cond)
+
+
+def exception_queue(projection: DataFrame, line_info: DataFrame, exposure: DataFrame, as_of: AsOf,
+                    filters: QueueFilters = QueueFilters()) -> DataFrame:
+    """Episodes with supplier, residual, exposure and age, filtered and ranked highest score first."""
+    rows = exception_queue_rows(projection, line_info, exposure, filters).withColumn(
         "age_days", F.floor(days_between(F.lit(as_of.naive_utc), "opened_at")).cast("int")
     )
     ranked = global_rank(
@@ -327,8 +333,8 @@ def exception_queue(projection: DataFrame, line_info: DataFrame, exposure: DataF
     )
 
 
-def candidate_queue(scored: DataFrame, site_ids: Sequence[int] = (), supplier_ids: Sequence[int] = ()) -> DataFrame:
-    """Eligible scored lines with no linked episode, best first."""
+def candidate_queue_rows(scored: DataFrame, site_ids: Sequence[int] = (), supplier_ids: Sequence[int] = ()) -> DataFrame:
+    """Eligible scored lines with no linked episode, filtered but not ranked."""
     rows = scored.filter(
         (F.col("disposition") == "opening-eligible-no-workflow") & F.col("linked_episode_id").isNull()
     )
@@ -336,6 +342,12 @@ def candidate_queue(scored: DataFrame, site_ids: Sequence[int] = (), supplier_id
         rows = rows.filter(F.col("site_id").isin(*site_ids))
     if supplier_ids:
         rows = rows.filter(F.col("supplier_id").isin(*supplier_ids))
+    return rows
+
+
+def candidate_queue(scored: DataFrame, site_ids: Sequence[int] = (), supplier_ids: Sequence[int] = ()) -> DataFrame:
+    """Eligible scored lines with no linked episode, best first."""
+    rows = candidate_queue_rows(scored, site_ids, supplier_ids)
     ranked = global_rank(
         rows.select("po_line_id", "site_id", "supplier_id", "score", "band", "opening_basis", "residual_value_aud"),
         [F.col("score").desc(), F.col("residual_value_aud").desc_nulls_last(), F.col("po_line_id").asc()],
@@ -389,7 +401,11 @@ def control_tower_summary(projection: DataFrame) -> DataFrame:
 
 
 def filter_options(queue: DataFrame, candidates: DataFrame, projection: DataFrame) -> DataFrame:
-    """Distinct values offered as queue filters."""
+    """Distinct values offered as queue filters.
+
+    ``queue`` and ``candidates`` need only site_id and supplier_id, so the unranked
+    queue rows serve (ranking them first would sort both queues for nothing).
+    """
     both = queue.select("site_id", "supplier_id").unionByName(candidates.select("site_id", "supplier_id"))
     parts = [
         both.select(F.lit("site").alias("option_type"), F.col("site_id").cast("string").alias("option_value")),

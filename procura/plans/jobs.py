@@ -595,8 +595,8 @@ def top_priority(spark: SparkSession, folder: str) -> DataFrame:
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values offered as queue filters."""
     d = Delivery(spark, folder)
-    queue = reporting.exception_queue(d.projection, d.line_info, d.exposure, d.as_of)
-    return reporting.filter_options(queue, reporting.candidate_queue(d.decided), d.projection)
+    queue = reporting.exception_queue_rows(d.projection, d.line_info, d.exposure)
+    return reporting.filter_options(queue, reporting.candidate_queue_rows(d.decided), d.projection)
 
 
 def episode_detail(spark: SparkSession, folder: str) -> DataFrame:
