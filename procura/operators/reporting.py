@@ -10,7 +10,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.config import AsOf
@@ -278,6 +278,7 @@ class QueueFilters:
     supplier_ids: Sequence[int] = field(default_factory=tuple)
     owner_user_ids: Sequence[int] = field(default_factory=tuple)
     unassigned_only: bool = False
+    sla_statuses: Sequence[str] = field(default_factory=tuple)
     search: str | None = None
 
 
@@ -289,11 +290,21 @@ def line_suppliers(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def exception_queue_rows(projection: DataFrame, line_info: DataFrame, exposure: DataFrame,
-                         filters: QueueFilters = QueueFilters()) -> DataFrame:
-    """The exception queue's episodes with supplier, residual and exposure, filtered but not ranked."""
+                         filters: QueueFilters = QueueFilters(), sla: DataFrame | None = None) -> DataFrame:
+    """The exception queue's episodes with supplier, residual and exposure, filtered but not ranked.
+
+    Every filter given must hold.  ``sla`` (episode_id, sla_status) is needed only to
+    filter by service-level status.  The search text, trimmed and in any case, must
+    occur in the line key, the supplier name or the site.
+    """
     j = projection.join(line_info, "po_line_id", "left").join(
         exposure.select("po_line_id", "residual_quantity", "residual_value_aud"), "po_line_id", "left"
     )
+    if filters.sla_statuses:
+        if sla is None:
+            raise ValueError("filtering by service-level status needs the episodes' sla_status")
+        j = j.join(sla.select("episode_id", "sla_status"), "episode_id", "left").filter(
+            F.col("sla_status").isin(*filters.sla_statuses)).drop("sla_status")
     cond = F.lit(True)
     if filters.states:
         cond = cond & F.col("current_state").isin(*filters.states)
@@ -309,17 +320,23 @@ def exception_queue_rows(projection: DataFrame, line_info: DataFrame, exposure:
         cond = cond & F.col("current_owner_user_id").isNull()
     needle = (filters.search or "").strip().lower()
     if needle:
-        cond = cond & F.coalesce(
-            F.lower(F.col("canonical_line_key")).contains(needle) | F.lower(F.col("supplier_name")).contains(needle),
-            F.lit(False),
-        )
+        cond = cond & search_condition(needle, [F.col("canonical_line_key"), F.col("supplier_name"),
+                                                F.col("site_id").cast("string")])
     return j.filter(cond)
 
 
+def search_condition(needle: str, fields: Sequence[Column]) -> Column:
+    """True when the lower-cased needle occurs in any field, ignoring case; NULL fields never match."""
+    hit = F.lit(False)
+    for f in fields:
+        hit = hit | F.coalesce(F.lower(f).contains(needle), F.lit(False))
+    return hit
+
+
 def exception_queue(projection: DataFrame, line_info: DataFrame, exposure: DataFrame, as_of: AsOf,
-                    filters: QueueFilters = QueueFilters()) -> DataFrame:
+                    filters: QueueFilters = QueueFilters(), sla: DataFrame | None = None) -> DataFrame:
     """Episodes with supplier, residual, exposure and age, filtered and ranked highest score first."""
-    rows = exception_queue_rows(projection, line_info, exposure, filters).withColumn(
+    rows = exception_queue_rows(projection, line_info, exposure, filters, sla).withColumn(
         "age_days", F.floor(days_between(F.lit(as_of.naive_utc), "opened_at")).cast("int")
     )
     ranked = global_rank(
@@ -333,8 +350,12 @@ def exception_queue(projection: DataFrame, line_info: DataFrame, exposure: DataF
     )
 
 
-def candidate_queue_rows(scored: DataFrame, site_ids: Sequence[int] = (), supplier_ids: Sequence[int] = ()) -> DataFrame:
-    """Eligible scored lines with no linked episode, filtered but not ranked."""
+def candidate_queue_rows(scored: DataFrame, site_ids: Sequence[int] = (), supplier_ids: Sequence[int] = (),
+                         search: str | None = None) -> DataFrame:
+    """Eligible scored lines with no linked episode, filtered but not ranked.
+
+    The search text, trimmed and in any case, must occur in the site, supplier, line or product id.
+    """
     rows = scored.filter(
         (F.col("disposition") == "opening-eligible-no-workflow") & F.col("linked_episode_id").isNull()
     )
@@ -342,6 +363,10 @@ def candidate_queue_rows(scored: DataFrame, site_ids: Sequence[int] = (), suppli
         rows = rows.filter(F.col("site_id").isin(*site_ids))
     if supplier_ids:
         rows = rows.filter(F.col("supplier_id").isin(*supplier_ids))
+    needle = (search or "").strip().lower()
+    if needle:
+        rows = rows.filter(search_condition(
+            needle, [F.col(c).cast("string") for c in ("site_id", "supplier_id", "po_line_id", "product_id")]))
     return rows
 
 
