@@ -232,7 +232,7 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
 def schedule_split(lines: DataFrame, schedules: DataFrame) -> DataFrame:
     """Equal shares of each scheduled line's quantity, truncated to 4 places; the last takes the remainder."""
     n = schedules.groupBy("po_line_id").agg(F.count_distinct("source_schedule_key").alias("n"))
-    cur = current_line_versions(lines).select(
+    cur = current_line_versions(lines, ["base_quantity", "ordered_quantity"]).select(
         "po_line_id", F.coalesce("base_quantity", "ordered_quantity").cast("decimal(18,4)").alias("quantity")
     )
     j = cur.join(n, "po_line_id").filter(F.col("n") > 0)
@@ -287,7 +287,7 @@ def uom_conversion(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def order_status_rollup(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Order status derived from the current lines, compared with the current header status."""
-    cur = current_line_versions(lines)
+    cur = current_line_versions(lines, ["po_id", "line_status"])
     agg = cur.groupBy("po_id").agg(
         F.max((F.col("line_status") == "open").cast("int")).alias("any_open"),
         F.max((F.col("line_status") == "on_hold").cast("int")).alias("any_hold"),
@@ -299,7 +299,7 @@ def order_status_rollup(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .when(F.col("all_cancelled") == 1, F.lit("cancelled"))
         .otherwise(F.lit("closed"))
     )
-    hdr = current_headers(headers).select("po_id", F.col("order_status").alias("stored_status"))
+    hdr = current_headers(headers, ["order_status"]).select("po_id", F.col("order_status").alias("stored_status"))
     return agg.join(hdr, "po_id", "left").select(
         "po_id", derived.alias("derived_status"), "stored_status",
         F.coalesce(derived == F.col("stored_status"), F.lit(False)).alias("agrees"),
@@ -324,7 +324,8 @@ def line_conditions(lines: DataFrame, receipts: DataFrame, schedules: DataFrame)
     """Per current line, flags of the supply conditions its facts show (split, partial, late, corrected...)."""
     from procura.operators.supply import allocated_per_line
 
-    cur = current_line_versions(lines)
+    cur = current_line_versions(
+        lines, ["site_id", "product_id", "line_status", "need_date", "base_quantity", "ordered_quantity"])
     basis = F.when(F.col("base_quantity") > 0, F.col("base_quantity")).otherwise(F.col("ordered_quantity"))
     keys = schedules.groupBy("po_line_id").agg(F.count_distinct("source_schedule_key").alias("schedule_keys"))
     kinds = receipts.groupBy("po_line_id").agg(

@@ -46,7 +46,7 @@ def score_outcome_confusion(decisions: DataFrame, outcomes: DataFrame) -> DataFr
 
 def outcome_consistency(outcomes: DataFrame, lines: DataFrame, receipts: DataFrame, as_of: AsOf) -> DataFrame:
     """Lines whose outcome label is missing or disagrees with the line and its later receipts."""
-    cur = current_line_versions(lines).select(
+    cur = current_line_versions(lines, ["line_status"]).select(
         "po_line_id", F.col("line_status").isin(*ACTIVE_STATUSES).alias("is_open")
     )
     future = (

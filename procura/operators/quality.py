@@ -322,7 +322,7 @@ def net_capacity_check(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
 def schedule_reconciliation(schedules: DataFrame, lines: DataFrame) -> DataFrame:
     """Scheduled lines whose schedules (all versions) do not total the current base quantity."""
     totals = schedules.groupBy("po_line_id").agg(F.sum("scheduled_quantity").cast("decimal(28,4)").alias("scheduled_total"))
-    cur = current_line_versions(lines).filter(F.col("base_quantity").isNotNull()).select("po_line_id", "base_quantity")
+    cur = current_line_versions(lines, ["base_quantity"]).filter(F.col("base_quantity").isNotNull()).select("po_line_id", "base_quantity")
     return (
         totals.join(cur, "po_line_id")
         .filter(F.bround(F.col("scheduled_total"), 4) != F.bround(F.col("base_quantity"), 4))
@@ -341,7 +341,7 @@ def single_supplier_check(headers: DataFrame) -> DataFrame:
 
 def line_supplier_check(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Orders whose current header names a supplier different from an earlier header version's."""
-    cur = current_line_versions(lines).select("po_line_id", "po_id")
+    cur = current_line_versions(lines, ["po_id"]).select("po_line_id", "po_id")
     return cur.join(single_supplier_check(headers), "po_id")
 
 

@@ -97,7 +97,7 @@ def dim_supplier(headers: DataFrame) -> DataFrame:
         ["supplier_id"],
         [F.col("effective_at"), F.col("po_version_id")],
     )
-    orders = current_headers(headers).groupBy("supplier_id").agg(F.count_distinct("po_id").alias("order_count"))
+    orders = current_headers(headers, ["supplier_id"]).groupBy("supplier_id").agg(F.count_distinct("po_id").alias("order_count"))
     return rep.join(orders, "supplier_id", "left").select(
         "supplier_id", "supplier_code", strip("supplier_name").alias("supplier_name"),
         F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
@@ -106,7 +106,8 @@ def dim_supplier(headers: DataFrame) -> DataFrame:
 
 def dim_product(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Products from master data or order lines; attributes of the current record, NULL when unknown."""
-    cur = current_record(products).select("product_id", "sku", "description", "category", "base_uom")
+    cur = current_record(products, ["sku", "description", "category", "base_uom"]).select(
+        "product_id", "sku", "description", "category", "base_uom")
     has_open = products.groupBy("product_id").agg(F.max(F.col("effective_to").isNull().cast("int")).alias("_open"))
     ids = products.select("product_id").unionByName(lines.select("product_id")).filter(
         F.col("product_id").isNotNull()).distinct()
@@ -284,8 +285,8 @@ class QueueFilters:
 
 def line_suppliers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Supplier of each line's current version, from the current header of its order."""
-    cur = current_line_versions(lines).select("po_line_id", "po_id", "canonical_line_key")
-    hdr = current_headers(headers).select("po_id", "supplier_id", "supplier_name")
+    cur = current_line_versions(lines, ["po_id", "canonical_line_key"]).select("po_line_id", "po_id", "canonical_line_key")
+    hdr = current_headers(headers, ["supplier_id", "supplier_name"]).select("po_id", "supplier_id", "supplier_name")
     return cur.join(hdr, "po_id", "left").drop("po_id")
 
 

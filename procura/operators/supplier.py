@@ -85,7 +85,8 @@ def otif_snapshots(
     recv = receipts.filter(
         (F.col("transaction_type") == "receipt") & (F.col("posted_at") <= t) & (F.col("posted_at") >= year_ago)
     ).select("po_line_id", "posted_at")
-    line_info = current_lines_with_headers(lines, headers).select("po_line_id", "site_id", "supplier_id", "need_date")
+    line_info = current_lines_with_headers(lines, headers, columns=["site_id", "need_date"]).select(
+        "po_line_id", "site_id", "supplier_id", "need_date")
     joined = recv.join(line_info, "po_line_id")
     agg = joined.groupBy("supplier_id", "site_id").agg(
         F.count(F.lit(1)).alias("receipt_count"),

@@ -280,14 +280,16 @@ def latest_version(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_record(spark: SparkSession, folder: str) -> DataFrame:
     """Current master record of each product."""
-    return versions.current_record(Delivery(spark, folder).tables.product_versions).select(
+    return versions.current_record(Delivery(spark, folder).tables.product_versions,
+                                   ["sku", "description", "category", "base_uom"]).select(
         "product_id", "product_version_id", "sku", "description", "category", "base_uom")
 
 
 def open_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines whose current line and header versions are open or on hold."""
     t = Delivery(spark, folder).tables
-    return versions.open_lines(t.po_line_versions, t.po_versions).select(
+    return versions.open_lines(t.po_line_versions, t.po_versions,
+                               columns=["product_id", "site_id", "need_date"]).select(
         "po_line_id", "po_id", "line_version_id", "supplier_id", "product_id", "site_id", "line_status",
         "order_status", "need_date", "order_date")
 
@@ -327,7 +329,8 @@ def demand_until_receipt(spark: SparkSession, folder: str) -> DataFrame:
     """Demand each open line's product-site must cover until the line's expected receipt."""
     d = Delivery(spark, folder)
     t = d.tables
-    lines = versions.open_lines(t.po_line_versions, t.po_versions).select(
+    lines = versions.open_lines(t.po_line_versions, t.po_versions,
+                                columns=["product_id", "site_id", "need_date"]).select(
         "po_line_id", "product_id", "site_id", "need_date")
     dates = supply.delivery_dates(t.po_line_versions, t.delivery_schedules).select(
         "po_line_id", "expected_receipt_date")
