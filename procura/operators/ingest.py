@@ -22,6 +22,7 @@ import hashlib
 import os
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -209,17 +210,20 @@ def ingest_bundle(tables: Extracts, warehouse: str, as_of: AsOf, reference: str
         if name in EVALUATION_ONLY:
             continue
         accepted_rows = rows.join(bad, key, "left_anti")
-        outcomes = idempotent_load(accepted_rows, published_table(spark, warehouse, name), key)
+        # Compared once: the inserted rows are appended and the outcome counts read from the same rows.
+        outcomes = idempotent_load(accepted_rows, published_table(spark, warehouse, name), key).persist(
+            StorageLevel.MEMORY_AND_DISK)
         append(outcomes.filter(F.col("outcome") == "inserted").drop("outcome").withColumn("run_id", F.lit(run_id)),
                os.path.join(warehouse, "loads", name), ["run_id"])
-        per_table.append(outcomes.groupBy().agg(
+        counts = outcomes.groupBy().agg(
             F.count_if(F.col("outcome") == "inserted").alias("inserted_rows"),
             F.count_if(F.col("outcome") == "existing").alias("existing_rows"),
             F.count_if(F.col("outcome") == "conflict").alias("conflict_rows"),
-        ).select(F.lit(name).alias("table_name"), "*"))
-    load_counts = per_table[0]
-    for p in per_table[1:]:
-        load_counts = load_counts.unionByName(p)
+        ).first()
+        per_table.append((name, counts["inserted_rows"], counts["existing_rows"], counts["conflict_rows"]))
+        outcomes.unpersist()
+    load_counts = spark.createDataFrame(
+        per_table, "table_name string, inserted_rows bigint, existing_rows bigint, conflict_rows bigint")
     full = recon.join(load_counts, "table_name", "left").select(
         F.lit(run_id).alias("run_id"), "table_name", "source_rows", "rejected_rows", "loaded_rows",
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("inserted_rows", "existing_rows", "conflict_rows")],

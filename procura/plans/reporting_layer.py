@@ -40,7 +40,8 @@ def reporting_views(d: Delivery) -> dict[str, DataFrame]:
             d.projection, d.exposure, approvals, events, supp, lifecycle.sla_status(r, d.projection, d.as_of)),
         "rpt_exception_events": reporting.rpt_exception_events(events),
         "rpt_risk_assessments": reporting.rpt_risk_assessments(d.decided, d.tables.commands),
-        "rpt_risk_components": reporting.rpt_risk_components(d.scored),
+        # The decided candidates carry the same components; reusing them scores the delivery once.
+        "rpt_risk_components": reporting.rpt_risk_components(d.decided),
         "rpt_approvals": reporting.rpt_approvals(r),
         "rpt_suppressions": reporting.rpt_suppressions(supp, d.projection),
     }
