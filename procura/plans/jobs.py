@@ -8,6 +8,8 @@ warehouse under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ from procura.operators import (
     versions,
 )
 from procura.plans.context import Delivery
-from procura.sources import delivery
+from procura.session import shared_folder
+from procura.sources import csv_bundle, delivery
 
 # --------------------------------------------------------------------------- data-quality checks
 
@@ -144,6 +147,18 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_audit(spark, folder)
 
 
+def bundle_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the delivery as a CSV bundle in the shared folder; returns the bundle's manifest."""
+    d = Delivery(spark, folder)
+    return csv_bundle.export_bundle(d.tables, shared_folder(spark, f"csv-bundle-{uuid.uuid4().hex}"))
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the delivery as CSV, parse it back into the declared types and reconcile every extract."""
+    d = Delivery(spark, folder)
+    return csv_bundle.round_trip(d.tables, shared_folder(spark, f"csv-round-trip-{uuid.uuid4().hex}"))
+
+
 def bundle_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """One fingerprint of the delivery's declared files, their count and the operational row total."""
     return delivery.bundle_fingerprint(delivery.delivery_manifest(spark, folder))
