@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from procura.config import AsOf
 from procura.functions.columns import explode_struct_array
 from procura.functions.ids import DEFAULT_NAMESPACE, uuid5
+from procura.functions.scan import running_sums
 from procura.operators.supply import allocations
 from procura.operators.versions import current_line_versions
 from procura.sources.extracts import ROW_ID, Extracts
@@ -348,33 +349,40 @@ def line_supplier_check(lines: DataFrame, headers: DataFrame) -> DataFrame:
 _FAR_FUTURE = dt.datetime(9999, 12, 31)
 
 
-def interval_overlap(df: DataFrame, table: str, keys: list[str], id_col: str) -> DataFrame:
+def interval_overlap(df: DataFrame, table: str, keys: list[str], id_col: str, spread: bool | None = None) -> DataFrame:
     """Pairs of versions of one key whose half-open validity intervals share an instant.
 
-    A running maximum of earlier ends flags the versions that overlap something
-    earlier, and a look at the next start flags those that overlap something later;
-    only flagged versions are paired, so clean histories produce no candidate pairs.
+    Versions are numbered 1..n per key in (start, id) order.  A version u overlaps
+    exactly the later versions v whose start lies before u's end, and since starts are
+    sorted those form one run of numbers: rank(u)+1 .. (starts before end(u)).  Both
+    numbers come from one running count over the start and end instants of the key
+    (ends sort before starts at the same instant, so touching intervals never meet),
+    and each u expands to its run, which is exactly its overlapping partners.  The
+    partners are then found by an equi-join on (key, number), so no candidate pair is
+    ever formed that does not overlap, and a key with many versions is spread over
+    tasks by the running count rather than held in one.  Empty or inverted intervals
+    overlap nothing and are dropped first.
     """
     end = F.coalesce(F.col("effective_to"), F.lit(_FAR_FUTURE))
     base = df.select(*keys, F.col(id_col).alias("vid"), F.col("effective_from").alias("s"), end.alias("e")).filter(
-        all_present(keys)
+        all_present([*keys, "vid", "s"]) & (F.col("s") < F.col("e"))
     )
-    w = Window.partitionBy(*keys).orderBy("s", "vid")
-    flagged = base.withColumn("_prev_end", F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
-        "_next_start", F.lead("s").over(w)
+    events = base.select(*keys, "vid", F.col("s").alias("t"), F.lit(1).alias("is_start")).unionByName(
+        base.select(*keys, "vid", F.col("e").alias("t"), F.lit(0).alias("is_start"))
     )
-    later = flagged.filter(F.col("_prev_end") > F.col("s")).select(*keys, "vid", "s", "e")
-    earlier = flagged.filter(F.col("e") > F.col("_next_start")).select(
-        *keys, F.col("vid").alias("vid2"), F.col("s").alias("s2"), F.col("e").alias("e2")
+    counted = running_sums(
+        events, keys, [F.col("t"), F.col("is_start"), F.col("vid")], {"n": F.col("is_start")}, spread=spread
     )
-    pairs = later.join(earlier, keys).filter(
-        ((F.col("s2") < F.col("s")) | ((F.col("s2") == F.col("s")) & (F.col("vid2") < F.col("vid"))))
-        & (F.greatest("s", "s2") < F.least("e", "e2"))
+    ranks = counted.filter(F.col("is_start") == 1).select(*keys, "vid", F.col("n").alias("rank"))
+    reach = counted.filter(F.col("is_start") == 0).select(*keys, "vid", F.col("n").alias("reach"))
+    runs = ranks.join(reach, [*keys, "vid"]).filter(F.col("reach") > F.col("rank")).select(
+        *keys, F.col("vid").alias("vid_u"), F.explode(F.sequence(F.col("rank") + 1, F.col("reach"))).alias("rank")
     )
+    pairs = runs.join(ranks, [*keys, "rank"]).filter(F.col("vid_u") != F.col("vid"))
     return pairs.select(
         F.lit(table).alias("table_name"),
-        F.least("vid", "vid2").alias("first_id"),
-        F.greatest("vid", "vid2").alias("second_id"),
+        F.least("vid_u", "vid").alias("first_id"),
+        F.greatest("vid_u", "vid").alias("second_id"),
     ).distinct()
 
 
