@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -125,33 +126,48 @@ def fifo_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool | No
 
 
 class LineAllocator:
-    """FIFO fill of one line where reversals mirror their original and return its schedule capacity."""
+    """FIFO fill of one line where reversals mirror their original and return its schedule capacity.
+
+    Slots with capacity left sit in a min-heap by fill order, so a fill starts at the
+    first slot with capacity instead of rescanning spent ones, and capacity returned
+    by a reversal puts its slot back in the heap.  Only receipts flagged
+    ``reversed_later`` (a reversal on the line names them) keep their schedule
+    allocations, until that reversal consumes them, so the state is the open slots
+    plus the allocations still awaiting a reversal.
+    """
 
     def __init__(self):
-        self.capacity: list[list] = []  # [schedule_id, remaining] in fill order
-        self.scheduled: dict[int, list[tuple[int, Decimal]]] = {}  # receipt -> its schedule allocations
-        self.quantity: dict[int, Decimal] = {}
+        self.remaining: list[Decimal] = []  # capacity left per slot, in fill order
+        self.slot_ids: list[int] = []  # schedule id per slot
+        self.slots_of: dict[int, list[int]] = {}  # schedule id -> its slots
+        self.open_slots: list[int] = []  # heap of slots with capacity left
+        self.scheduled: dict[int, list[tuple[int, Decimal]]] = {}  # reversed receipt -> its schedule allocations
 
     def step(self, row: dict) -> list[dict]:
         if row["kind"] == 0:
-            self.capacity.append([row["schedule_id"], Decimal(row["quantity"] or 0)])
+            slot = len(self.remaining)
+            self.remaining.append(Decimal(row["quantity"] or 0))
+            self.slot_ids.append(row["schedule_id"])
+            self.slots_of.setdefault(row["schedule_id"], []).append(slot)
+            if self.remaining[slot] > 0:
+                heapq.heappush(self.open_slots, slot)
             return []
         rid, qty = row["receipt_id"], Decimal(row["quantity"] or 0)
         if row["transaction_type"] == "reversal":
             return self._reverse(rid, row["corrects_receipt_id"], qty)
-        return self._fill(rid, qty)
+        return self._fill(rid, qty, bool(row.get("reversed_later")))
 
-    def _fill(self, rid: int, qty: Decimal) -> list[dict]:
+    def _fill(self, rid: int, qty: Decimal, keep: bool) -> list[dict]:
         out, left = [], qty
-        for slot in self.capacity:
-            if left <= 0:
-                break
-            take = min(left, slot[1])
-            if take > 0:
-                slot[1] -= take
-                left -= take
-                out.append((slot[0], take))
-        if out:
+        while left > 0 and self.open_slots:
+            slot = self.open_slots[0]
+            take = min(left, self.remaining[slot])
+            self.remaining[slot] -= take
+            left -= take
+            out.append((self.slot_ids[slot], take))
+            if self.remaining[slot] <= 0:
+                heapq.heappop(self.open_slots)
+        if out and keep:
             self.scheduled[rid] = out
         rows = [self._row(rid, i + 1, sid, q) for i, (sid, q) in enumerate(out)]
         if left > 0:
@@ -165,9 +181,11 @@ class LineAllocator:
             back = min(q, left)
             if back <= 0:
                 break
-            for slot in self.capacity:
-                if slot[0] == sid:
-                    slot[1] += back
+            for slot in self.slots_of.get(sid, []):
+                was = self.remaining[slot]
+                self.remaining[slot] += back
+                if was <= 0 < self.remaining[slot]:
+                    heapq.heappush(self.open_slots, slot)
             left -= back
             rows.append(self._row(rid, len(rows) + 1, sid, back))
         if left > 0:
@@ -209,12 +227,18 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
         "schedule_id", F.lit(None).cast("string").alias("transaction_type"),
         F.lit(None).cast("bigint").alias("corrects_receipt_id"),
         F.greatest(F.col("scheduled_quantity"), F.lit(0)).cast("decimal(18,4)").alias("quantity"),
+        F.lit(False).alias("reversed_later"),
     )
     rrows = receipts.filter(F.col("base_quantity").isNotNull()).select(
         "po_line_id", F.lit(1).alias("kind"), "posted_at", F.col("receipt_id").alias("seq"), "receipt_id",
         F.lit(None).cast("bigint").alias("schedule_id"), "transaction_type", "corrects_receipt_id",
         F.abs("base_quantity").cast("decimal(18,4)").alias("quantity"),
     )
+    reversed_ids = rrows.filter(F.col("transaction_type") == "reversal").select(
+        "po_line_id", F.col("corrects_receipt_id").alias("receipt_id"), F.lit(True).alias("reversed_later")
+    ).filter(F.col("receipt_id").isNotNull()).distinct()
+    rrows = rrows.join(reversed_ids, ["po_line_id", "receipt_id"], "left").select(
+        *rrows.columns, F.coalesce("reversed_later", F.lit(False)).alias("reversed_later"))
     folded = fold_sorted_groups(
         srows.join(capacity, "po_line_id", "left_semi").unionByName(rrows.join(capacity, "po_line_id", "left_semi")),
         ["po_line_id"], ["kind", "posted_at", "seq"], LineAllocator, ALLOCATION_SCHEMA,
