@@ -13,8 +13,8 @@ contracts play the manifest's part:
 - a fingerprint over the per-file hashes and counts identifies the delivery, so a
   repeated delivery can be recognised.
 
-Hashing runs in the executors, one file per row; only the per-file lines of the
-fingerprint meet in one place.
+Hashing runs in the executors, streaming each file in chunks; only the per-file
+lines of the fingerprint meet in one place.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procura.functions.files import file_digests, list_files
 from procura.sources.extracts import EVALUATION_ONLY, SCHEMAS, schema_of
 
 MANIFEST_SCHEMA = (
@@ -65,17 +66,11 @@ def scope_of(dataset: F.Column) -> F.Column:
 
 def file_hashes(spark: SparkSession, folder: str) -> DataFrame:
     """Every Parquet data file under the folder with its size and content SHA-256."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.parquet")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-    )
-    return files.select(
+    return file_digests(spark, folder, "*.parquet").select(
         dataset_of("path").alias("dataset"),
         F.col("path").alias("file_path"),
         F.col("length").alias("byte_size"),
-        F.sha2(F.col("content"), 256).alias("content_sha256"),
+        "content_sha256",
     )
 
 
@@ -131,7 +126,8 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     contract_rows = [(name, "MISSING_OPERATIONAL_DATASET", name, True) for name in OPERATIONAL if name not in present]
     contract_rows += column_findings(spark, folder, present)
     contracts = spark.createDataFrame(contract_rows, FINDINGS_SCHEMA)
-    listed = file_hashes(spark, folder).select("dataset", "file_path")
+    listed = list_files(spark, folder, "*.parquet").select(
+        dataset_of("path").alias("dataset"), F.col("path").alias("file_path"))
     files = listed.filter(F.col("dataset").isin(*EVALUATION_ONLY)).select(
         "dataset", F.lit("NON_OPERATIONAL_FILE_SKIPPED").alias("code"), F.col("file_path").alias("detail"),
         F.lit(False).alias("blocking"),
