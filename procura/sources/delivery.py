@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procura.functions.files import file_digests, list_files
@@ -140,20 +140,54 @@ def delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.unionByName(files)
 
 
+# Files of one dataset are grouped by the first hex digits of their SHA-256 before
+# their lines are hashed, so no group holds more than a 1/4096 share of them.
+BUCKET_HEX_DIGITS = 3
+
+
+def _sha_of_lines(line: Column, order: Column) -> Column:
+    """SHA-256 (hex) of the group's ``line`` values, each newline-terminated, in ``order``."""
+    ordered = F.array_sort(F.collect_list(F.struct(order.alias("o"), line.alias("l"))))
+    return F.sha2(F.array_join(F.transform(ordered, lambda s: F.concat(s["l"], F.lit("\n"))), ""), 256)
+
+
 def bundle_fingerprint(manifest: DataFrame) -> DataFrame:
-    """SHA-256 over ``dataset:sha256:rows`` lines of the declared files in dataset and path order.
+    """One SHA-256 identifying the declared files of a delivery by their content and row counts.
+
+    The fingerprint is the SHA-256 of ``dataset:digest:rows`` lines in dataset order,
+    where a dataset held in one file has that file's SHA-256 as its digest.  A dataset
+    split into part files gets a digest built as a tree, so no group gathers all of
+    its files: part files are bucketed by the leading hex digits of their SHA-256,
+    each bucket is hashed over its ``sha:rows`` lines, and the dataset digest is the
+    hash of its ``bucket:hash`` lines.  Paths never enter the hash, so a delivery
+    copied elsewhere or with renamed part files keeps its fingerprint.
 
     Also returns the number of declared files and the rows of the operational extracts.
     """
-    declared = manifest.filter(F.col("scope") != "undeclared")
-    lines = F.array_sort(F.collect_list(F.struct(
-        "dataset", "file_path",
-        F.concat_ws(":", "dataset", "content_sha256", F.col("row_count").cast("string")).alias("line"),
-    )))
-    return declared.agg(
-        F.sha2(F.array_join(F.transform(lines, lambda s: F.concat(s["line"], F.lit("\n"))), ""), 256)
+    declared = manifest.filter(F.col("scope") != "undeclared").select(
+        "dataset", "scope", "content_sha256", "row_count",
+        F.substring("content_sha256", 1, BUCKET_HEX_DIGITS).alias("bucket"),
+    )
+    buckets = declared.groupBy("dataset", "scope", "bucket").agg(
+        _sha_of_lines(F.concat_ws(":", "content_sha256", F.col("row_count").cast("string")),
+                      F.struct("content_sha256", "row_count")).alias("bucket_sha256"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("row_count").alias("rows"),
+        F.min("content_sha256").alias("only_sha256"),
+    )
+    datasets = buckets.groupBy("dataset", "scope").agg(
+        _sha_of_lines(F.concat_ws(":", "bucket", "bucket_sha256"), F.col("bucket")).alias("tree_sha256"),
+        F.sum("files").alias("files"),
+        F.sum("rows").alias("rows"),
+        F.min("only_sha256").alias("only_sha256"),
+    ).select(
+        "dataset", "scope", "files", "rows",
+        F.when(F.col("files") == 1, F.col("only_sha256")).otherwise(F.col("tree_sha256")).alias("digest"),
+    )
+    return datasets.agg(
+        _sha_of_lines(F.concat_ws(":", "dataset", "digest", F.col("rows").cast("string")), F.col("dataset"))
         .alias("bundle_fingerprint"),
-        F.count(F.lit(1)).alias("file_count"),
-        F.coalesce(F.sum(F.when(F.col("scope") == "operational", F.col("row_count"))), F.lit(0))
+        F.coalesce(F.sum("files"), F.lit(0)).cast("bigint").alias("file_count"),
+        F.coalesce(F.sum(F.when(F.col("scope") == "operational", F.col("rows"))), F.lit(0))
         .cast("bigint").alias("operational_rows"),
     )

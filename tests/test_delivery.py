@@ -77,11 +77,49 @@ def test_audit_reports_scope_and_column_contracts(spark, odd_delivery):
     }
 
 
-def test_fingerprint_is_the_hash_of_ordered_file_lines(spark, odd_delivery):
-    files = sorted((ds, path, digest, rows) for path, (ds, _, digest, rows) in _files(odd_delivery).items()
-                   if ds in SCHEMAS)
-    text = "".join(f"{ds}:{digest}:{rows}\n" for ds, _, digest, rows in files)
+def expected_fingerprint(files):
+    """The fingerprint spelled out: per dataset the single file's hash, or for part files the hash of
+    bucket lines, each bucket hashing its files' sha:rows lines; then dataset:digest:rows lines."""
+    def sha_of(lines):
+        return hashlib.sha256("".join(f"{line}\n" for line in sorted(lines)).encode()).hexdigest()
+
+    by_dataset = {}
+    for ds, digest, rows in files:
+        by_dataset.setdefault(ds, []).append((digest, rows))
+    lines = []
+    for ds, parts in by_dataset.items():
+        if len(parts) == 1:
+            digest = parts[0][0]
+        else:
+            buckets = {}
+            for d, r in sorted(parts):
+                buckets.setdefault(d[:delivery.BUCKET_HEX_DIGITS], []).append(f"{d}:{r}")
+            digest = sha_of(f"{b}:{hashlib.sha256(''.join(x + chr(10) for x in ls).encode()).hexdigest()}"
+                            for b, ls in buckets.items())
+        lines.append(f"{ds}:{digest}:{sum(r for _, r in parts)}")
+    return sha_of(lines)
+
+
+def test_fingerprint_is_the_tree_hash_of_file_digests(spark, odd_delivery):
+    files = [(ds, digest, rows) for ds, _, digest, rows in _files(odd_delivery).values() if ds in SCHEMAS]
     row = delivery.bundle_fingerprint(delivery.delivery_manifest(spark, odd_delivery)).first()
-    assert row["bundle_fingerprint"] == hashlib.sha256(text.encode()).hexdigest()
+    assert row["bundle_fingerprint"] == expected_fingerprint(files)
     assert row["file_count"] == len(files)
-    assert row["operational_rows"] == sum(rows for ds, _, _, rows in files if ds not in EVALUATION_ONLY)
+    assert row["operational_rows"] == sum(rows for ds, _, rows in files if ds not in EVALUATION_ONLY)
+
+
+def test_fingerprint_of_one_file_per_dataset_hashes_its_file_lines(spark, small):
+    files = sorted((ds, digest, rows) for ds, _, digest, rows in _files(small).values() if ds in SCHEMAS)
+    text = "".join(f"{ds}:{digest}:{rows}\n" for ds, digest, rows in files)
+    row = delivery.bundle_fingerprint(delivery.delivery_manifest(spark, small)).first()
+    assert row["bundle_fingerprint"] == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_fingerprint_ignores_where_the_delivery_lies(spark, odd_delivery, tmp_path):
+    copy = tmp_path / "elsewhere"
+    shutil.copytree(odd_delivery, copy)
+    os.rename(copy / "demand_requirements.parquet" / "part-0.parquet",
+              copy / "demand_requirements.parquet" / "part-9.parquet")
+    first = delivery.bundle_fingerprint(delivery.delivery_manifest(spark, odd_delivery)).first()
+    again = delivery.bundle_fingerprint(delivery.delivery_manifest(spark, str(copy))).first()
+    assert first == again
