@@ -18,10 +18,14 @@ from procura.functions.ids import DEFAULT_NAMESPACE, uuid5
 from procura.functions.scan import running_sums
 from procura.operators.supply import allocations
 from procura.operators.versions import current_line_versions
+from procura.session import checkpoint_dir
 from procura.sources.extracts import ROW_ID, Extracts
 
 FINDING_COLUMNS = ["table_name", "row_id", "field_name"]
 
+# Orphan ids up to this many are broadcast to pick out the referring rows without shuffling them.
+MISSING_IDS_BROADCAST_ROWS = 250_000
+
 # Fields that must be present in every row, per extract.
 REQUIRED_FIELDS = {
     "po_versions": ["po_id", "supplier_id", "amendment_version", "order_date", "order_status", "effective_at"],
@@ -211,13 +215,30 @@ def fk_orphans(tables: Extracts) -> DataFrame:
         )
     )
     stacked = _union(refs).filter(F.col("ref_id").isNotNull())
+    # Distinct referenced ids first: a partial aggregate shrinks a hot id to one row per task.
+    missing = stacked.select("target", "ref_id").distinct().join(parents, ["target", "ref_id"], "left_anti")
     return (
-        stacked.join(parents, ["target", "ref_id"], "left_anti")
+        stacked.join(small_side(missing, MISSING_IDS_BROADCAST_ROWS), ["target", "ref_id"], "left_semi")
         .select("table_name", "row_id", "field_name", F.col("ref_id").alias("missing_id"))
         .distinct()
     )
 
 
+def small_side(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    The rows are first checkpointed to the session's shared folder, so the count
+    that proves the bound and the join read the same rows, computed once.  Without
+    a checkpoint folder nothing is marked and the join shuffles as usual.
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    saved = df.checkpoint()
+    if saved.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(saved)
+    return saved
+
+
 def future_leak_check(tables: Extracts, as_of: AsOf) -> DataFrame:
     """Observed instants strictly after as-of; planned dates are never reported."""
     t = F.lit(as_of.naive_utc)

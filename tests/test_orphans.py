@@ -1,0 +1,17 @@
+"""Orphan references: the broadcast pick of orphan rows and the shuffled one beyond its bound agree."""
+
+from __future__ import annotations
+
+from procura.operators import quality
+from procura.sources.extracts import Extracts
+
+
+def test_orphans_agree_on_both_sides_of_the_broadcast_bound(spark, odd, monkeypatch):
+    tables = Extracts(spark, odd)
+    broadcast = quality.fk_orphans(tables)
+    plan = broadcast._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    want = sorted(map(tuple, broadcast.collect()))
+    monkeypatch.setattr(quality, "MISSING_IDS_BROADCAST_ROWS", 0)
+    shuffled = quality.fk_orphans(Extracts(spark, odd))
+    assert want and sorted(map(tuple, shuffled.collect())) == want
