@@ -23,8 +23,9 @@ from procura.sources.extracts import ROW_ID, Extracts
 
 FINDING_COLUMNS = ["table_name", "row_id", "field_name"]
 
-# Orphan ids up to this many are broadcast to pick out the referring rows without shuffling them.
-MISSING_IDS_BROADCAST_ROWS = 250_000
+# Key sets (orphan ids, repeated natural keys) up to this many rows are broadcast to pick out the rows
+# that hold them without shuffling those rows.
+BROADCAST_KEY_ROWS = 250_000
 
 # Fields that must be present in every row, per extract.
 REQUIRED_FIELDS = {
@@ -156,14 +157,15 @@ def duplicate_key_rows(tables: Extracts) -> DataFrame:
     """Row ids of the rows behind :func:`duplicate_keys` findings, for quarantine.
 
     Keys held twice are found by a partially aggregated count, then their rows by a
-    semi join, so a key held by very many rows is never gathered into one task.
+    semi join, so a key held by very many rows is never gathered into one task; a
+    size-checked set of repeated keys is broadcast, so the rows are not shuffled.
     """
     parts = []
     for t, keys in NATURAL_KEYS.items():
         df = _distinct(tables, t).filter(all_present(keys))
         repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*keys)
         parts.append(
-            df.join(repeated, keys, "left_semi").select(
+            df.join(small_side(repeated, BROADCAST_KEY_ROWS), keys, "left_semi").select(
                 F.lit(t).alias("table_name"), F.col(ROW_ID[t]).alias("row_id"), F.lit("|".join(keys)).alias("field_name")
             )
         )
@@ -218,7 +220,7 @@ def fk_orphans(tables: Extracts) -> DataFrame:
     # Distinct referenced ids first: a partial aggregate shrinks a hot id to one row per task.
     missing = stacked.select("target", "ref_id").distinct().join(parents, ["target", "ref_id"], "left_anti")
     return (
-        stacked.join(small_side(missing, MISSING_IDS_BROADCAST_ROWS), ["target", "ref_id"], "left_semi")
+        stacked.join(small_side(missing, BROADCAST_KEY_ROWS), ["target", "ref_id"], "left_semi")
         .select("table_name", "row_id", "field_name", F.col("ref_id").alias("missing_id"))
         .distinct()
     )

@@ -12,6 +12,6 @@ def test_orphans_agree_on_both_sides_of_the_broadcast_bound(spark, odd, monkeypa
     plan = broadcast._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     want = sorted(map(tuple, broadcast.collect()))
-    monkeypatch.setattr(quality, "MISSING_IDS_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(quality, "BROADCAST_KEY_ROWS", 0)
     shuffled = quality.fk_orphans(Extracts(spark, odd))
     assert want and sorted(map(tuple, shuffled.collect())) == want
