@@ -131,7 +131,13 @@ def next_state(state: str | None, row: dict) -> str | None:
 
 
 class EpisodeReplay:
-    """Replay state of one episode: its current state and the idempotency keys it has used."""
+    """Replay state of one episode: its current state and the idempotency keys it has used.
+
+    A key is remembered only when its row may be followed by another use of it: rows
+    carrying ``key_used_again = False`` are the only use of their key in the episode,
+    so nothing will ever look that key up.  Rows without the field (a stream, where a
+    later batch may reuse any key) always remember it.
+    """
 
     def __init__(self, state: str | None = None, used_keys: dict[str, str] | None = None, position: int = 0):
         self.state = state
@@ -149,7 +155,8 @@ class EpisodeReplay:
         if after is None:
             return [self._out(row, REFUSED, before, before, "first")]
         self.state = after
-        if key is not None:
+        again = row.get("key_used_again", True)
+        if key is not None and (again is None or bool(again)):
             self.used_keys[key] = row["command"]
         return [self._out(row, ACCEPTED, before, after, "first")]
 
@@ -192,9 +199,20 @@ def lifecycle_replay(commands: DataFrame, users: DataFrame) -> DataFrame:
     columns plus replay_order, outcome, state_before, state_after and key_use.
     """
     inputs = replay_inputs(commands, users)
+    # Keys used more than once in their episode (a partially aggregated count), so the fold
+    # remembers only those and its state does not grow with the episode's length.
+    reused = (
+        inputs.filter(F.col("idempotency_key").isNotNull())
+        .groupBy("episode_id", "idempotency_key").agg(F.count(F.lit(1)).alias("_uses"))
+        .filter(F.col("_uses") > 1)
+        .select("episode_id", "idempotency_key", F.lit(True).alias("key_used_again"))
+    )
     fold_in = inputs.select(
         "episode_id", "command_sequence", "command_id", "command", "idempotency_key", "to_state",
         "approver_ok", "suppress_ok",
+    ).join(reused, ["episode_id", "idempotency_key"], "left").select(
+        "episode_id", "command_sequence", "command_id", "command", "idempotency_key", "to_state",
+        "approver_ok", "suppress_ok", F.coalesce("key_used_again", F.lit(False)).alias("key_used_again"),
     )
     outcomes = fold_sorted_groups(
         fold_in, ["episode_id"], ["command_sequence", "command_id"], EpisodeReplay, REPLAY_SCHEMA

@@ -115,3 +115,17 @@ def test_suppression_needs_evidence_and_future_expiry(spark):
 def test_nothing_before_open_and_only_one_open(spark):
     out = replay(spark, [{"command": "assign", "owner_user_id": 2}, OPEN, dict(OPEN)])
     assert [o for _, o, _ in out] == ["refused", "accepted", "refused"]
+
+
+def test_replay_remembers_only_keys_used_again():
+    import numpy as np
+
+    replay = lifecycle.EpisodeReplay()
+    base = {"episode_id": 1, "to_state": None, "approver_ok": True, "suppress_ok": False}
+    replay.step({**base, "command_id": 1, "command": "open", "idempotency_key": "k1", "key_used_again": np.False_})
+    replay.step({**base, "command_id": 2, "command": "assign", "idempotency_key": "k2", "key_used_again": np.True_})
+    replay.step({**base, "command_id": 3, "command": "assign", "idempotency_key": "k3"})
+    assert replay.used_keys == {"k2": "assign", "k3": "assign"}
+    again = replay.step({**base, "command_id": 4, "command": "assign", "idempotency_key": "k2",
+                         "key_used_again": np.True_})
+    assert again[0]["key_use"] == "replay"
