@@ -9,6 +9,7 @@ import math
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 class KeyFold(Protocol):
@@ -35,7 +36,12 @@ def fold_sorted_groups(
     """
     out_columns = [f.split(" ", 1)[0] for f in split_fields(schema)]
     key_names = list(keys)
-    sorted_rows = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    # Partitioned on a hash of the keys rather than the keys themselves: no input can claim that
+    # distribution already, so the shuffle is always planned.  A plain repartition by the keys may
+    # be dropped when the input (say, a union of two inputs each hash-partitioned by the keys) looks
+    # partitioned already, and adaptive execution can later read one side without its shuffle
+    # partitioning, which would split a key across tasks.
+    sorted_rows = df.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[dict] = []

@@ -54,7 +54,15 @@ def fifo_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool | No
     recv = receipts.filter((F.col("transaction_type") == "receipt") & F.col("base_quantity").isNotNull()).select(
         "po_line_id", "receipt_id", "posted_at", F.col("base_quantity").cast("decimal(28,4)").alias("q")
     )
-    current = current_schedules(schedules)
+    return fill_ranges(recv, current_schedules(schedules), spread)
+
+
+def fill_ranges(recv: DataFrame, current: DataFrame, spread: bool | None = None) -> DataFrame:
+    """The range-based FIFO fill of :func:`fifo_allocation`.
+
+    ``recv`` holds the consuming rows (po_line_id, receipt_id, posted_at, q) and
+    ``current`` the current schedules; returns allocation rows.
+    """
     if spread is None:
         lines = recv.select("po_line_id").unionByName(current.select("po_line_id"))
         spread = largest_key_rows(lines, ["po_line_id"]) > SPREAD_ABOVE_ROWS
@@ -203,14 +211,17 @@ class LineAllocator:
         }
 
 
-def reversal_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
+def reversal_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool | None = None) -> DataFrame:
     """FIFO allocation in posting order where a reversal returns its original's schedule capacity.
 
     Receipts and corrections consume capacity; a reversal mirrors the allocations of
     the receipt it corrects (positive quantities) and frees that capacity for later
-    receipts.  Needs a per-line fold because returned capacity changes later fills.
-    Lines without schedule capacity (blanket lines) need no fold: each of their
-    rows goes wholly to line_residual, so only lines with capacity are folded.
+    receipts.  Only lines that have both schedule capacity and a reversal need a
+    per-line fold, because returned capacity changes later fills.  Lines with
+    capacity and no reversal are a plain FIFO fill, computed from ranges like
+    :func:`fifo_allocation` (spread over tasks when a line is hot; ``spread`` as
+    there), and lines without capacity (blanket lines) send each row wholly to
+    line_residual.
     """
     sched = current_schedules(schedules)
     capacity = (
@@ -219,9 +230,31 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
         .filter(F.col("capacity") > 0)
         .select("po_line_id")
     )
+    rrows = receipts.filter(F.col("base_quantity").isNotNull()).select(
+        "po_line_id", F.lit(1).alias("kind"), "posted_at", F.col("receipt_id").alias("seq"), "receipt_id",
+        F.lit(None).cast("bigint").alias("schedule_id"), "transaction_type", "corrects_receipt_id",
+        F.abs("base_quantity").cast("decimal(18,4)").alias("quantity"),
+    )
+    reversal_lines = rrows.filter(F.col("transaction_type") == "reversal").select("po_line_id").distinct()
+    folded_lines = capacity.join(reversal_lines, "po_line_id", "left_semi")
+    ranged_lines = capacity.join(reversal_lines, "po_line_id", "left_anti")
+
+    ranged = fill_ranges(
+        rrows.join(ranged_lines, "po_line_id", "left_semi").select(
+            "po_line_id", "receipt_id", "posted_at", F.col("quantity").cast("decimal(28,4)").alias("q")),
+        sched.join(ranged_lines, "po_line_id", "left_semi"),
+        spread,
+    )
+
+    fold_rows = rrows.join(folded_lines, "po_line_id", "left_semi")
+    reversed_ids = fold_rows.filter(F.col("transaction_type") == "reversal").select(
+        "po_line_id", F.col("corrects_receipt_id").alias("receipt_id"), F.lit(True).alias("reversed_later")
+    ).filter(F.col("receipt_id").isNotNull()).distinct()
+    fold_rows = fold_rows.join(reversed_ids, ["po_line_id", "receipt_id"], "left").select(
+        *rrows.columns, F.coalesce("reversed_later", F.lit(False)).alias("reversed_later"))
     ws = Window.partitionBy("po_line_id").orderBy(F.col("expected_date").asc_nulls_last(), "source_schedule_key",
                                                   "schedule_id")
-    srows = sched.select(
+    srows = sched.join(folded_lines, "po_line_id", "left_semi").select(
         "po_line_id", F.lit(0).alias("kind"), F.lit(None).cast("timestamp").alias("posted_at"),
         F.row_number().over(ws).cast("bigint").alias("seq"), F.lit(None).cast("bigint").alias("receipt_id"),
         "schedule_id", F.lit(None).cast("string").alias("transaction_type"),
@@ -229,19 +262,8 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
         F.greatest(F.col("scheduled_quantity"), F.lit(0)).cast("decimal(18,4)").alias("quantity"),
         F.lit(False).alias("reversed_later"),
     )
-    rrows = receipts.filter(F.col("base_quantity").isNotNull()).select(
-        "po_line_id", F.lit(1).alias("kind"), "posted_at", F.col("receipt_id").alias("seq"), "receipt_id",
-        F.lit(None).cast("bigint").alias("schedule_id"), "transaction_type", "corrects_receipt_id",
-        F.abs("base_quantity").cast("decimal(18,4)").alias("quantity"),
-    )
-    reversed_ids = rrows.filter(F.col("transaction_type") == "reversal").select(
-        "po_line_id", F.col("corrects_receipt_id").alias("receipt_id"), F.lit(True).alias("reversed_later")
-    ).filter(F.col("receipt_id").isNotNull()).distinct()
-    rrows = rrows.join(reversed_ids, ["po_line_id", "receipt_id"], "left").select(
-        *rrows.columns, F.coalesce("reversed_later", F.lit(False)).alias("reversed_later"))
     folded = fold_sorted_groups(
-        srows.join(capacity, "po_line_id", "left_semi").unionByName(rrows.join(capacity, "po_line_id", "left_semi")),
-        ["po_line_id"], ["kind", "posted_at", "seq"], LineAllocator, ALLOCATION_SCHEMA,
+        srows.unionByName(fold_rows), ["po_line_id"], ["kind", "posted_at", "seq"], LineAllocator, ALLOCATION_SCHEMA,
     )
     unscheduled = rrows.join(capacity, "po_line_id", "left_anti").filter(F.col("quantity") > 0).select(
         "receipt_id",
@@ -250,7 +272,7 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
         F.lit(None).cast("bigint").alias("delivery_schedule_id"),
         F.col("quantity").alias("allocated_base_quantity"),
     )
-    return folded.unionByName(unscheduled)
+    return folded.unionByName(ranged).unionByName(unscheduled)
 
 
 def schedule_split(lines: DataFrame, schedules: DataFrame) -> DataFrame:

@@ -110,11 +110,13 @@ def day_at(n: int) -> dt.datetime:
 
 # Line 1: a reversal frees the first schedule, and a later receipt refills it before the third schedule;
 # a partial reversal, a reversal of an unknown receipt and a correction that consumes capacity.
-# Line 2 has no schedule capacity (a zero-quantity schedule only), line 3 receives past its schedules.
+# Line 2 has no schedule capacity (a zero-quantity schedule only), line 3 receives past its schedules,
+# line 4 has no reversal: a negative correction consumes its absolute quantity and the last receipt overflows.
 EDGE_SCHEDULES = [
     (11, 1, "A", 1, Decimal(10), dt.date(2026, 3, 1)), (12, 1, "B", 1, Decimal(5), dt.date(2026, 3, 2)),
     (13, 1, "C", 1, Decimal(5), None), (21, 2, "A", 1, Decimal(0), dt.date(2026, 3, 1)),
-    (31, 3, "A", 1, Decimal(4), dt.date(2026, 3, 1)),
+    (31, 3, "A", 1, Decimal(4), dt.date(2026, 3, 1)), (41, 4, "A", 1, Decimal(5), dt.date(2026, 3, 3)),
+    (42, 4, "B", 1, Decimal(0), dt.date(2026, 3, 4)), (43, 4, "C", 1, Decimal(5), None),
 ]
 EDGE_RECEIPTS = [
     (101, 1, "receipt", Decimal(12), day_at(1), None), (102, 1, "receipt", Decimal(2), day_at(2), None),
@@ -123,11 +125,13 @@ EDGE_RECEIPTS = [
     (107, 1, "correction", Decimal(7), day_at(7), None), (201, 2, "receipt", Decimal(3), day_at(1), None),
     (202, 2, "reversal", Decimal(-3), day_at(2), 201), (301, 3, "receipt", Decimal(6), day_at(1), None),
     (302, 3, "reversal", Decimal(-6), day_at(2), 301), (303, 3, "receipt", Decimal(5), day_at(3), None),
+    (401, 4, "receipt", Decimal(3), day_at(1), None), (402, 4, "correction", Decimal(-4), day_at(2), None),
+    (403, 4, "receipt", Decimal(0), day_at(3), None), (404, 4, "receipt", Decimal(6), day_at(4), None),
 ]
 
 
-@pytest.mark.parametrize("which", ["small", "odd", "edges"])
-def test_reversal_allocation_equals_a_plain_replay(spark, request, which):
+@pytest.mark.parametrize("which,spread", [("small", None), ("odd", None), ("edges", False), ("edges", True)])
+def test_reversal_allocation_equals_a_plain_replay(spark, request, which, spread):
     if which == "edges":
         schedules_df = spark.createDataFrame(
             EDGE_SCHEDULES, "schedule_id bigint, po_line_id bigint, source_schedule_key string, "
@@ -140,5 +144,5 @@ def test_reversal_allocation_equals_a_plain_replay(spark, request, which):
         schedules_df, receipts_df = tables.delivery_schedules, tables.receipts
     receipts = [r.asDict() for r in receipts_df.filter(F.col("base_quantity").isNotNull()).collect()]
     schedules = [r.asDict() for r in allocation.current_schedules(schedules_df).collect()]
-    got = {tuple(r) for r in allocation.reversal_allocation(receipts_df, schedules_df).collect()}
+    got = {tuple(r) for r in allocation.reversal_allocation(receipts_df, schedules_df, spread).collect()}
     assert got == replay_with_reversals(receipts, schedules)
