@@ -216,12 +216,15 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool
 
     Receipts and corrections consume capacity; a reversal mirrors the allocations of
     the receipt it corrects (positive quantities) and frees that capacity for later
-    receipts.  Only lines that have both schedule capacity and a reversal need a
-    per-line fold, because returned capacity changes later fills.  Lines with
-    capacity and no reversal are a plain FIFO fill, computed from ranges like
-    :func:`fifo_allocation` (spread over tasks when a line is hot; ``spread`` as
-    there), and lines without capacity (blanket lines) send each row wholly to
-    line_residual.
+    receipts.  Lines with schedule capacity are folded per line, in posting order;
+    lines without capacity (blanket lines) send each row wholly to line_residual.
+    Only a line with a reversal needs the fold, since returned capacity changes
+    later fills: a line with capacity and no reversal is a plain FIFO fill.  So a
+    hot line (more than ``SPREAD_ABOVE_ROWS`` rows) without a reversal takes the
+    range-based fill of :func:`fifo_allocation` instead, spread over many tasks.
+    ``spread=True`` sends every line without a reversal that way, ``False`` none;
+    by default a cheap count per line finds the hot ones, and the range path is
+    not planned at all when there are none.
     """
     sched = current_schedules(schedules)
     capacity = (
@@ -236,15 +239,26 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool
         F.abs("base_quantity").cast("decimal(18,4)").alias("quantity"),
     )
     reversal_lines = rrows.filter(F.col("transaction_type") == "reversal").select("po_line_id").distinct()
-    folded_lines = capacity.join(reversal_lines, "po_line_id", "left_semi")
-    ranged_lines = capacity.join(reversal_lines, "po_line_id", "left_anti")
-
-    ranged = fill_ranges(
-        rrows.join(ranged_lines, "po_line_id", "left_semi").select(
-            "po_line_id", "receipt_id", "posted_at", F.col("quantity").cast("decimal(28,4)").alias("q")),
-        sched.join(ranged_lines, "po_line_id", "left_semi"),
-        spread,
-    )
+    plain_lines = capacity.join(reversal_lines, "po_line_id", "left_anti")
+    if spread is None:
+        hot = rrows.groupBy("po_line_id").agg(F.count(F.lit(1)).alias("_n")).filter(
+            F.col("_n") > SPREAD_ABOVE_ROWS).select("po_line_id")
+        ranged_lines = plain_lines.join(hot, "po_line_id", "left_semi")
+        if ranged_lines.limit(1).count() == 0:
+            ranged_lines = None
+    else:
+        ranged_lines = plain_lines if spread else None
+
+    parts = []
+    folded_lines = capacity
+    if ranged_lines is not None:
+        folded_lines = capacity.join(ranged_lines, "po_line_id", "left_anti")
+        parts.append(fill_ranges(
+            rrows.join(ranged_lines, "po_line_id", "left_semi").select(
+                "po_line_id", "receipt_id", "posted_at", F.col("quantity").cast("decimal(28,4)").alias("q")),
+            sched.join(ranged_lines, "po_line_id", "left_semi"),
+            True,
+        ))
 
     fold_rows = rrows.join(folded_lines, "po_line_id", "left_semi")
     reversed_ids = fold_rows.filter(F.col("transaction_type") == "reversal").select(
@@ -272,7 +286,9 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool
         F.lit(None).cast("bigint").alias("delivery_schedule_id"),
         F.col("quantity").alias("allocated_base_quantity"),
     )
-    return folded.unionByName(ranged).unionByName(unscheduled)
+    for part in parts:
+        folded = folded.unionByName(part)
+    return folded.unionByName(unscheduled)
 
 
 def schedule_split(lines: DataFrame, schedules: DataFrame) -> DataFrame:
