@@ -7,18 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from procura.session import checkpoint_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order`` (which must be a total order).
 
-    A range-partitioned sort spreads the rows over many tasks; each row's number is
-    its partition's offset plus its index within the partition.  Only the
-    per-partition counts (one row per partition) are combined in one place, so no
-    task ever holds more than its own partition.
+    A range-partitioned sort spreads the rows over many tasks and its result is checkpointed to the
+    session's shared folder.  Counting and numbering then read the same partitions: a second sort could
+    cut them elsewhere and lose rows.  A row's number is its partition's offset plus its index within
+    the partition; only the per-partition counts are combined in one place.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    if checkpoint_dir(df.sparkSession) is None:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder to rank rows")
+    ordered = df.orderBy(*order).checkpoint().withColumn("_mid", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_pid", F.shiftright("_mid", _ROW_BITS)).withColumn(
         "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
     )
