@@ -75,8 +75,8 @@ class ByteBpe:
         self.shorter = {rank: self._prefix(token) for token, rank in self.ids.items()}
         self.most = max(map(len, self.ids))
         self.split = regex.compile(SPLIT_PATTERN)
-        self.pieces, self.chunks = _Memory(self._encode_piece), _Memory(self._encode_chunk)
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.chunks = _Memory(self._encode_chunk)
+        self.neighbours: dict[int, bool] = {}
         self.next_after: dict[int, int] = {}
 
     def _prefix(self, token: str) -> int:
@@ -97,12 +97,12 @@ class ByteBpe:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether the merges leave ``left`` and ``right`` side by side."""
-        known = self.neighbours.get((left, right))
+        known = self.neighbours.get(left << 20 | right)
         if known is None:
-            if len(self.neighbours) >= 5 * REMEMBERED:
+            if len(self.neighbours) >= REMEMBERED:
                 self.neighbours.clear()
             known = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.neighbours[left, right] = known
+            self.neighbours[left << 20 | right] = known
         return known
 
     def _first_fitting(self, last: int, token: int) -> int:
@@ -110,7 +110,7 @@ class ByteBpe:
         found = token
         while found >= 0 and last != _START and not self.compatible(last, found):
             found = self.shorter[found]
-        if len(self.next_after) >= 5 * REMEMBERED:
+        if len(self.next_after) >= 2 * REMEMBERED:
             self.next_after.clear()
         self.next_after[last << 20 | token] = found
         return found
@@ -151,7 +151,10 @@ class ByteBpe:
     def _encode_chunk(self, chunk: str) -> bytes:
         if chunk[0] == " " and chunk[1:].isalpha():
             return self._encode_piece(chunk)
-        return b"".join(map(self.pieces.__getitem__, self.split.findall(chunk)))
+        pieces = self.split.findall(chunk)
+        if len(pieces) == 1:
+            return self._encode_piece(chunk)
+        return b"".join(map(self.chunks.__getitem__, pieces))  # a piece is a chunk of its own
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text, without special tokens."""
@@ -184,7 +187,8 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text_column: str = "text",
         codec = _codec(lines.value)
         return pd.Series([codec.encode(text or "") for text in texts], dtype=object)
 
-    return docs.withColumn(name, encode(F.col(text_column)))
+    # Declared nondeterministic so that the optimizer never repeats it for each use of its result.
+    return docs.withColumn(name, encode.asNondeterministic()(F.col(text_column)))
 
 
 def with_decoded(docs: DataFrame, ranks_path: str, ids_column: str = "ids", name: str = "decoded") -> DataFrame:
