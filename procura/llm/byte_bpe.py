@@ -15,6 +15,7 @@ import re
 from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
@@ -160,9 +161,9 @@ class ByteBpe:
         """Ids of a whole text, without special tokens."""
         return np.frombuffer(b"".join(map(self.chunks.__getitem__, _CHUNK.findall(text))), dtype=np.intc)
 
-    def decode(self, ids: Sequence[int] | np.ndarray) -> bytes:
+    def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes that ``ids`` stand for."""
-        return b"".join(map(self.tokens.__getitem__, np.asarray(ids).tolist()))
+        return b"".join(map(self.tokens.__getitem__, ids))
 
 
 @lru_cache(maxsize=2)
@@ -198,7 +199,7 @@ def with_decoded(docs: DataFrame, ranks_path: str, ids_column: str = "ids", name
     @F.pandas_udf("binary")
     def decode(ids: pd.Series) -> pd.Series:
         codec = _codec(lines.value)
-        return pd.Series([b"" if row is None else codec.decode(row) for row in ids], dtype=object)
+        return pd.Series([b"" if row is None else codec.decode(row.tolist()) for row in ids], dtype=object)
 
     return docs.withColumn(name, decode(F.col(ids_column)))
 
@@ -206,11 +207,18 @@ def with_decoded(docs: DataFrame, ranks_path: str, ids_column: str = "ids", name
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens`` and SHA-256 digests of the ids (decimal, joined by a space) and of the
     bytes they decode to, to compare two tokenizations without shipping them."""
-    coded = with_decoded(with_token_ids(docs.select("doc_id", "text"), ranks_path), ranks_path)
-    return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+    lines = _shared_ranks(docs.sparkSession, ranks_path)
+
+    def digest(texts: pd.Series) -> pd.DataFrame:
+        codec, rows = _codec(lines.value), []
+        for text in texts:
+            ids = codec.encode(text or "").tolist()
+            written = " ".join(map(str, ids)).encode()
+            rows.append((len(ids), sha256(written).hexdigest(), sha256(codec.decode(ids)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    digests = F.pandas_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return docs.select("doc_id", digests("text").alias("digests")).select("doc_id", "digests.*")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,7 +31,7 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, ranks_path):
     for text in texts:
         ids = codec.encode(text)
         assert ids.tolist() == wanted.encode_ordinary(text)
-        assert codec.decode(ids) == text.encode()
+        assert codec.decode(ids.tolist()) == text.encode()
     docs = spark.createDataFrame([(1, None, None, None, "x"), (2, "it's  two\n", "en", "s", "x")], DOCS)
     got = {r.doc_id: r for r in byte_bpe.token_digests(docs, ranks_path).collect()}
     assert got[1].n_tokens == 0 and got[1].decoded_sha256 == hashlib.sha256(b"").hexdigest()
