@@ -61,7 +61,8 @@ def _links(members: DataFrame, texts: DataFrame, n: int, share: tuple[int, int])
         found = tree_links([ngram_set(t, n) for t in group["text"]], group["label"].tolist(), share)
         return pd.DataFrame([(nodes[a], nodes[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
-    return members.join(texts, "node").groupBy("leader", "block").applyInPandas(compare, "a long, b long")
+    # Candidates grow with the corpus, so they are never sent to every task.
+    return members.join(texts.hint("merge"), "node").groupBy("leader", "block").applyInPandas(compare, "a long, b long")
 
 
 def ngram_jaccard_join(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80, 100), id_column: str = "doc_id",
