@@ -20,6 +20,7 @@ from hashlib import sha256
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ SPLIT_PATTERN = (
 # A run of spaces with the word after it: no match of the split pattern crosses its end.
 _CHUNK = re.compile(rf"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 # Bounds a worker's memory.
-REMEMBERED = 200_000
+REMEMBERED, REMEMBERED_PAIRS = 100_000, 300_000
 _START = (1 << 20) - 1  # stands for the start of a piece, before its first id
 
 
@@ -100,7 +101,7 @@ class ByteBpe:
         """Whether the merges leave ``left`` and ``right`` side by side."""
         known = self.neighbours.get(left << 20 | right)
         if known is None:
-            if len(self.neighbours) >= REMEMBERED:
+            if len(self.neighbours) >= REMEMBERED_PAIRS:
                 self.neighbours.clear()
             known = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
             self.neighbours[left << 20 | right] = known
@@ -111,7 +112,7 @@ class ByteBpe:
         found = token
         while found >= 0 and last != _START and not self.compatible(last, found):
             found = self.shorter[found]
-        if len(self.next_after) >= 2 * REMEMBERED:
+        if len(self.next_after) >= REMEMBERED_PAIRS:
             self.next_after.clear()
         self.next_after[last << 20 | token] = found
         return found
@@ -183,13 +184,15 @@ def with_token_ids(docs: DataFrame, ranks_path: str, text_column: str = "text",
     """
     lines = _shared_ranks(docs.sparkSession, ranks_path)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
+    def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(lines.value)
-        return pd.Series([codec.encode(text or "") for text in texts], dtype=object)
+        ids = [codec.encode(text.as_py() or "") for text in texts]
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, np.concatenate(ids) if ids else np.zeros(0, dtype=np.int32))
 
     # Declared nondeterministic so that the optimizer never repeats it for each use of its result.
-    return docs.withColumn(name, encode.asNondeterministic()(F.col(text_column)))
+    encoded = F.arrow_udf(encode, "array<int>").asNondeterministic()
+    return docs.withColumn(name, encoded(F.col(text_column)))
 
 
 def with_decoded(docs: DataFrame, ranks_path: str, ids_column: str = "ids", name: str = "decoded") -> DataFrame:

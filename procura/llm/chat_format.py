@@ -79,17 +79,32 @@ def decoded(scores: np.ndarray, before: int, end: int) -> list[int]:
 def _by_run(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Each run of rows with equal keys, whole, from sorted batches."""
     held: list[pd.DataFrame] = []
+    open_key = None
     for frame in frames:
         if not len(frame):
             continue
-        changed = (frame[keys].shift() != frame[keys]).any(axis=1).to_numpy()
-        cuts = np.flatnonzero(changed)[1:].tolist()
+        values = frame[keys].to_numpy()
+        cuts = (np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist()
         for start, end in zip([0, *cuts], [*cuts, len(frame)]):
-            piece = frame.iloc[start:end]
-            if held and (held[0][keys].iloc[0] != piece[keys].iloc[0]).any():
-                yield pd.concat(held)
+            key = tuple(values[start])
+            if held and key != open_key:
+                yield held[0] if len(held) == 1 else pd.concat(held)
                 held = []
-            held.append(piece)
+            open_key = key
+            held.append(frame.iloc[start:end])
+    if held:
+        yield held[0] if len(held) == 1 else pd.concat(held)
+
+
+def _batched(frames: Iterator[pd.DataFrame], rows: int = 5000) -> Iterator[pd.DataFrame]:
+    """The same rows in fewer frames."""
+    held, size = [], 0
+    for frame in frames:
+        held.append(frame)
+        size += len(frame)
+        if size >= rows:
+            yield pd.concat(held)
+            held, size = [], 0
     if held:
         yield pd.concat(held)
 
@@ -145,9 +160,9 @@ def canonical_turns(conversations: DataFrame) -> DataFrame:
             yield pd.DataFrame({"conv_id": run["conv_id"], "stretch": run["stretch"], "before": [3, *ends[:-1]], "end": ends})
 
     borders = sorted_parts.select(*keys, "place", "s0", "s1", "s2").mapInPandas(
-        score, "conv_id long, stretch long, best array<double>")
+        lambda frames: _batched(score(frames)), "conv_id long, stretch long, best array<double>")
     borders = borders.repartition(F.xxhash64("conv_id")).sortWithinPartitions("conv_id", "stretch").mapInPandas(
-        join_up, "conv_id long, stretch long, before int, end int")
+        lambda frames: _batched(join_up(frames)), "conv_id long, stretch long, before int, end int")
 
     def speak(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run in _by_run(frames, keys):
@@ -155,7 +170,7 @@ def canonical_turns(conversations: DataFrame) -> DataFrame:
             yield run[["conv_id", "turn", "part", "text"]].assign(role=[ROLES[r] for r in roles])
 
     spoken = placed.join(staged(borders, "borders"), keys).repartition(F.xxhash64(*keys)).sortWithinPartitions(
-        *keys, "place").mapInPandas(speak, "conv_id long, turn long, part int, text string, role string")
+        *keys, "place").mapInPandas(lambda frames: _batched(speak(frames)), "conv_id long, turn long, part int, text string, role string")
     given = [F.when(F.col(name) != NOT_GIVEN, F.col(name)).alias(name) for name in ("conv_id", "turn")]
     return spoken.select(*given, "part", "role", F.concat(
         F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>")).alias("rendered"))

@@ -97,10 +97,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame, held_out: Column, sample_
                 for b, c in zip(sample["buckets"], sample["shares"])]
     weights, base = learned_weights(features, sample["label"].to_numpy(dtype=np.int64))
 
+    def chance(text: str | None) -> float:
+        buckets = _buckets(text)
+        return 1 / (1 + np.exp(-(base + (weights[buckets].mean(dtype=np.float64) if len(buckets) else 0.0))))
+
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([1 / (1 + np.exp(-(base + weights[_buckets(text)].mean(dtype=np.float64)))) for text in texts],
-                         dtype="float64")
+        return pd.Series([chance(text) for text in texts], dtype="float64")
 
     return docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), score("text").alias("score")).withColumn(
         "predicted", F.when(F.col("score") >= 0.5, 1).otherwise(0).cast("int"))
