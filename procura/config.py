@@ -34,11 +34,6 @@ class AsOf:
         """The UTC calendar date of the instant."""
         return self.instant.date()
 
-    @property
-    def naive_utc(self) -> dt.datetime:
-        """The instant as a naive UTC datetime, the form Spark literals take under a UTC session."""
-        return self.instant.replace(tzinfo=None)
-
     @classmethod
     def of(cls, value: "AsOf | dt.datetime | None") -> "AsOf":
         if value is None:

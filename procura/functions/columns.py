@@ -46,11 +46,6 @@ def hours_between(later: "str | Column", earlier: "str | Column") -> Column:
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(3_600_000_000.0)
 
 
-def dec(value: "str | int", precision: int = 18, scale: int = 4) -> Column:
-    """A decimal literal of a fixed type."""
-    return F.lit(str(value)).cast(f"decimal({precision},{scale})")
-
-
 def ratio(numerator: Column, denominator: Column, scale: int = 4, precision: int = 8) -> Column:
     """``numerator / denominator`` of counts, rounded half-even, NULL when the denominator is 0."""
     num = numerator.cast("decimal(20,0)")

@@ -42,6 +42,10 @@ def fold_sorted_groups(
     # partitioned already, and adaptive execution can later read one side without its shuffle
     # partitioning, which would split a key across tasks.
     sorted_rows = df.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)
+    # pandas holds a bigint column with NULLs as floats, which are exact only up to 2^53; decimals stay exact.
+    whole = {name for name, kind in df.dtypes if kind == "bigint"}
+    sorted_rows = sorted_rows.select(*[
+        F.col(name).cast("decimal(20,0)").alias(name) if name in whole else F.col(name) for name in df.columns])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out: list[dict] = []
@@ -49,7 +53,7 @@ def fold_sorted_groups(
         state: KeyFold | None = None
         for batch in batches:
             for raw in batch.to_dict("records"):
-                row = {k: (None if _missing(v) else v) for k, v in raw.items()}
+                row = {k: (None if _missing(v) else int(v) if k in whole else v) for k, v in raw.items()}
                 key = tuple(row[k] for k in key_names)
                 if state is None or key != current:
                     current, state = key, new_fold()

@@ -21,6 +21,7 @@ import datetime as dt
 import hashlib
 import os
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +50,15 @@ PUBLICATIONS_SCHEMA = "run_id string, publication_reference string, published_at
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet dataset, or an empty frame of ``schema`` when nothing was written yet."""
+    """Read a Parquet dataset, or an empty frame of ``schema`` when nothing was written yet.
+
+    Any other fault of the storage is raised: taking it for an empty table would insert every row again.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -176,10 +182,9 @@ def delivery_reference(base_dir: str, as_of: AsOf) -> str:
     return f"LOAD-{digest[:12]}"
 
 
-def next_run_id(spark: SparkSession, warehouse: str, reference: str) -> str:
-    runs = read_or_empty(spark, ledger_path(warehouse, "runs"), RUNS_SCHEMA)
-    attempts = runs.filter(F.col("run_reference") == reference).count()
-    return f"{reference}-{attempts + 1:04d}"
+def new_attempt_id(reference: str) -> str:
+    """A name no other attempt has, so that what a failed attempt wrote never becomes visible."""
+    return f"{reference}-{uuid4().hex}"
 
 
 def ingest_bundle(tables: Extracts, warehouse: str, as_of: AsOf, reference: str | None = None) -> DataFrame:
@@ -190,9 +195,9 @@ def ingest_bundle(tables: Extracts, warehouse: str, as_of: AsOf, reference: str
     run is published only when every table balances and no id conflicts.
     """
     spark = tables.spark
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    started = dt.datetime.now(dt.timezone.utc)
     reference = reference or delivery_reference(tables.base_dir, as_of)
-    run_id = next_run_id(spark, warehouse, reference)
+    run_id = new_attempt_id(reference)
 
     findings = rejection_findings(tables, as_of).persist()
     append(findings.withColumn("run_id", F.lit(run_id)), ledger_path(warehouse, "findings"), ["run_id"])
@@ -245,13 +250,13 @@ def ingest_bundle(tables: Extracts, warehouse: str, as_of: AsOf, reference: str
     ).first()
     publishable = bool(verdict["balanced"]) and int(verdict["conflicts"] or 0) == 0
     reason = None if publishable else ("source_identity_conflict" if verdict["conflicts"] else "reconciliation_failed")
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    finished = dt.datetime.now(dt.timezone.utc)
     steps = [(run_id, i + 1, s, "succeeded", None) for i, s in enumerate(
         ["read", "check", "quarantine", "load", "reconcile"])]
     steps.append((run_id, 6, "publish", "succeeded" if publishable else "skipped", None))
     append(spark.createDataFrame(steps, STEPS_SCHEMA), ledger_path(warehouse, "steps"))
     append(spark.createDataFrame(
-        [(run_id, "load", reference, as_of.naive_utc, started, finished, "published" if publishable else "failed",
+        [(run_id, "load", reference, as_of.instant, started, finished, "published" if publishable else "failed",
           reason, verdict["source_rows"], verdict["rejected_rows"], verdict["loaded_rows"], verdict["inserted_rows"])],
         RUNS_SCHEMA), ledger_path(warehouse, "runs"))
     if publishable:

@@ -13,7 +13,7 @@ from procura.functions.columns import latest_by
 
 def latest_snapshots(snapshots: DataFrame, as_of: AsOf) -> DataFrame:
     """Newest snapshot at or before as-of per product and site (then highest version, then id)."""
-    seen = snapshots.filter(F.col("snapshot_at") <= F.lit(as_of.naive_utc))
+    seen = snapshots.filter(F.col("snapshot_at") <= F.lit(as_of.instant))
     return latest_by(
         seen.select("product_id", "site_id", "snapshot_id", "snapshot_at", "snapshot_version", "available_quantity"),
         ["product_id", "site_id"],
@@ -28,7 +28,7 @@ def inventory_asof(snapshots: DataFrame, policies: DataFrame, as_of: AsOf, stale
     """
     keys = policies.select("product_id", "site_id").distinct()
     latest = latest_snapshots(snapshots, as_of)
-    cutoff = F.lit(as_of.naive_utc - dt.timedelta(hours=stale_after_hours))
+    cutoff = F.lit(as_of.instant - dt.timedelta(hours=stale_after_hours))
     return keys.join(latest, ["product_id", "site_id"], "left").select(
         "product_id",
         "site_id",
@@ -40,7 +40,7 @@ def inventory_asof(snapshots: DataFrame, policies: DataFrame, as_of: AsOf, stale
 
 def policy_asof(policies: DataFrame, as_of: AsOf) -> DataFrame:
     """Policy in force at as-of per product-site: latest start, then highest policy id."""
-    t = F.lit(as_of.naive_utc)
+    t = F.lit(as_of.instant)
     in_force = policies.filter(
         (F.col("effective_from") <= t) & (F.col("effective_to").isNull() | (F.col("effective_to") > t))
     )

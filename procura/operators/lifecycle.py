@@ -346,8 +346,8 @@ def action_log(replayed: DataFrame) -> DataFrame:
 
 def suppressions(replayed: DataFrame, as_of: AsOf) -> DataFrame:
     """Accepted suppressions with prior state, evidence and expiry status at as-of."""
-    t = F.lit(as_of.naive_utc)
-    soon = F.lit(as_of.naive_utc) + F.expr("INTERVAL 7 DAYS")
+    t = F.lit(as_of.instant)
+    soon = F.lit(as_of.instant) + F.expr("INTERVAL 7 DAYS")
     sup = accepted(replayed).filter(F.col("command") == "suppress")
     in_effect = (F.col("effective_at") <= t) & (t < F.col("expires_at"))
     return sup.select(
@@ -365,13 +365,6 @@ def suppressions(replayed: DataFrame, as_of: AsOf) -> DataFrame:
     )
 
 
-def suppression_evidence(suppressed: DataFrame) -> DataFrame:
-    """Evidence items: each distinct reference once, with the suppressions that cite it."""
-    return suppressed.groupBy("evidence_reference").agg(
-        F.count(F.lit(1)).alias("suppression_count"), F.min("starts_at").alias("first_cited_at")
-    )
-
-
 def approvals_and_resolutions(replayed: DataFrame) -> DataFrame:
     """Approval request and decision for each accepted resolution, closure or suppression."""
     acc = accepted(replayed).filter(needs_approval())
@@ -516,7 +509,7 @@ def sla_status(replayed: DataFrame, projection: DataFrame, as_of: AsOf) -> DataF
     resolved, closed or suppressed.  'breached' when an open obligation was due
     before as-of; else 'active' when one exists; else 'not_tracked'.
     """
-    t = F.lit(as_of.naive_utc)
+    t = F.lit(as_of.instant)
     obligations = action_log(replayed).filter(
         F.col("category").isin("action_agreement", "action_update") & F.col("due_at").isNotNull()
     )
@@ -573,7 +566,7 @@ def history_mutation_audit(previous: DataFrame, current: DataFrame, key: str = "
 
 def kpi_lifecycle(projection: DataFrame, events: DataFrame, as_of: AsOf) -> DataFrame:
     """Mean open age, days to first resolution and to closure, and reopen rate; one row."""
-    t = F.lit(as_of.naive_utc)
+    t = F.lit(as_of.instant)
     per_episode = events.groupBy("episode_id").agg(
         F.min(
             F.when((F.col("event_type") == "state_changed") & (F.col("after_state") == "resolved"), F.col("effective_at"))

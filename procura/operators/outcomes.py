@@ -50,7 +50,7 @@ def outcome_consistency(outcomes: DataFrame, lines: DataFrame, receipts: DataFra
         "po_line_id", F.col("line_status").isin(*ACTIVE_STATUSES).alias("is_open")
     )
     future = (
-        receipts.filter(F.col("posted_at") > F.lit(as_of.naive_utc)).select("po_line_id").distinct()
+        receipts.filter(F.col("posted_at") > F.lit(as_of.instant)).select("po_line_id").distinct()
         .withColumn("has_future_receipt", F.lit(True))
     )
     labels = outcomes.groupBy("po_line_id").agg(

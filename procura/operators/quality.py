@@ -18,15 +18,10 @@ from procura.functions.ids import DEFAULT_NAMESPACE, uuid5
 from procura.functions.scan import running_sums
 from procura.operators.supply import allocations
 from procura.operators.versions import current_line_versions
-from procura.session import checkpoint_dir
 from procura.sources.extracts import ROW_ID, Extracts
 
 FINDING_COLUMNS = ["table_name", "row_id", "field_name"]
 
-# Key sets (orphan ids, repeated natural keys) up to this many rows are broadcast to pick out the rows
-# that hold them without shuffling those rows.
-BROADCAST_KEY_ROWS = 250_000
-
 # Fields that must be present in every row, per extract.
 REQUIRED_FIELDS = {
     "po_versions": ["po_id", "supplier_id", "amendment_version", "order_date", "order_status", "effective_at"],
@@ -157,15 +152,14 @@ def duplicate_key_rows(tables: Extracts) -> DataFrame:
     """Row ids of the rows behind :func:`duplicate_keys` findings, for quarantine.
 
     Keys held twice are found by a partially aggregated count, then their rows by a
-    semi join, so a key held by very many rows is never gathered into one task; a
-    size-checked set of repeated keys is broadcast, so the rows are not shuffled.
+    semi join, so a key held by very many rows is never gathered into one task.
     """
     parts = []
     for t, keys in NATURAL_KEYS.items():
         df = _distinct(tables, t).filter(all_present(keys))
         repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(*keys)
         parts.append(
-            df.join(small_side(repeated, BROADCAST_KEY_ROWS), keys, "left_semi").select(
+            df.join(repeated, keys, "left_semi").select(
                 F.lit(t).alias("table_name"), F.col(ROW_ID[t]).alias("row_id"), F.lit("|".join(keys)).alias("field_name")
             )
         )
@@ -220,30 +214,15 @@ def fk_orphans(tables: Extracts) -> DataFrame:
     # Distinct referenced ids first: a partial aggregate shrinks a hot id to one row per task.
     missing = stacked.select("target", "ref_id").distinct().join(parents, ["target", "ref_id"], "left_anti")
     return (
-        stacked.join(small_side(missing, BROADCAST_KEY_ROWS), ["target", "ref_id"], "left_semi")
+        stacked.join(missing, ["target", "ref_id"], "left_semi")
         .select("table_name", "row_id", "field_name", F.col("ref_id").alias("missing_id"))
         .distinct()
     )
 
 
-def small_side(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
-
-    The rows are first checkpointed to the session's shared folder, so the count
-    that proves the bound and the join read the same rows, computed once.  Without
-    a checkpoint folder nothing is marked and the join shuffles as usual.
-    """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
-    saved = df.checkpoint()
-    if saved.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(saved)
-    return saved
-
-
 def future_leak_check(tables: Extracts, as_of: AsOf) -> DataFrame:
     """Observed instants strictly after as-of; planned dates are never reported."""
-    t = F.lit(as_of.naive_utc)
+    t = F.lit(as_of.instant)
     parts = [
         tables.table(name).filter(F.col(f) > t).select(
             F.lit(name).alias("table_name"), F.col(ROW_ID[name]).alias("row_id"), F.lit(f).alias("field_name"),
@@ -363,12 +342,6 @@ def single_supplier_check(headers: DataFrame) -> DataFrame:
     )
 
 
-def line_supplier_check(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Orders whose current header names a supplier different from an earlier header version's."""
-    cur = current_line_versions(lines, ["po_id"]).select("po_line_id", "po_id")
-    return cur.join(single_supplier_check(headers), "po_id")
-
-
 _FAR_FUTURE = dt.datetime(9999, 12, 31)
 
 
@@ -440,7 +413,7 @@ def as_of_split(receipts: DataFrame, as_of: AsOf) -> DataFrame:
     """Receipts known at as-of ('operational') and posted later ('evaluation_only')."""
     return receipts.select(
         "receipt_id", "po_line_id", "posted_at",
-        F.when(F.col("posted_at") <= F.lit(as_of.naive_utc), F.lit("operational")).otherwise(
+        F.when(F.col("posted_at") <= F.lit(as_of.instant), F.lit("operational")).otherwise(
             F.lit("evaluation_only")).alias("visibility"),
     )
 
@@ -463,3 +436,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def tag_orphans(tags: DataFrame, registry: DataFrame) -> DataFrame:
+    """Scenario codes on order lines that no registered scenario has, as (po_line_id, scenario_code).
+
+    Codes are compared exactly as typed; empty pieces of the semicolon list are no codes.
+    """
+    codes = tags.select("po_line_id", F.explode(F.split("scenario_codes", ";")).alias("scenario_code"))
+    return codes.where("scenario_code <> ''").distinct().join(registry, "scenario_code", "left_anti").select(
+        "po_line_id", "scenario_code")

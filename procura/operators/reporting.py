@@ -71,7 +71,7 @@ def dim_exception(projection: DataFrame, openings: DataFrame) -> DataFrame:
 
 def dim_site(policies: DataFrame, lines: DataFrame, as_of: AsOf) -> DataFrame:
     """Sites seen in stocking policies or order lines, with policy coverage and whether a policy is in force now."""
-    t = F.lit(as_of.naive_utc)
+    t = F.lit(as_of.instant)
     in_force = (F.col("effective_from") <= t) & (F.col("effective_to").isNull() | (F.col("effective_to") > t))
     pol = policies.groupBy("site_id").agg(
         F.count_distinct("product_id").alias("stocked_product_count"),
@@ -118,7 +118,7 @@ def dim_product(products: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def is_active_at(as_of: AsOf):
-    t = F.lit(as_of.naive_utc)
+    t = F.lit(as_of.instant)
     return (F.col("active_from") <= t) & (F.col("active_to").isNull() | (t < F.col("active_to")))
 
 
@@ -338,7 +338,7 @@ def exception_queue(projection: DataFrame, line_info: DataFrame, exposure: DataF
                     filters: QueueFilters = QueueFilters(), sla: DataFrame | None = None) -> DataFrame:
     """Episodes with supplier, residual, exposure and age, filtered and ranked highest score first."""
     rows = exception_queue_rows(projection, line_info, exposure, filters, sla).withColumn(
-        "age_days", F.floor(days_between(F.lit(as_of.naive_utc), "opened_at")).cast("int")
+        "age_days", F.floor(days_between(F.lit(as_of.instant), "opened_at")).cast("int")
     )
     ranked = global_rank(
         rows,
@@ -510,7 +510,3 @@ def kpi_approval_governance(approvals: DataFrame) -> DataFrame:
         F.count_distinct(F.when(~F.col("is_approver_valid"), F.col("command_id"))).cast("bigint").alias(
             "invalid_approver_count"),
     )
-
-
-def as_of_literal(as_of: AsOf) -> dt.datetime:
-    return as_of.naive_utc

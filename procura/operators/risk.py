@@ -452,13 +452,3 @@ def score_candidates(
     feats = risk_features(tables, as_of, config)
     scored = apply_score(apply_caps(apply_rules(feats, config), config))
     return apply_opening(scored, active_links, config).withColumn("input_fingerprint", input_fingerprint_column())
-
-
-def components_long(scored: DataFrame) -> DataFrame:
-    """One row per candidate and rule (twelve per candidate).
-
-    ``components`` always holds twelve elements, so the outer form returns the
-    same rows; it keeps the optimizer from inferring a size filter on the array
-    and pushing a copy of the whole array expression below the projection.
-    """
-    return scored.select("po_line_id", "site_id", F.inline_outer("components"))

@@ -80,8 +80,8 @@ def otif_snapshots(
     On time: posted (UTC date) on or before the line's need date.  The smoothed rate
     weighs the observed rate by up to 80 receipts against 10 pseudo-receipts at the prior.
     """
-    t = F.lit(as_of.naive_utc)
-    year_ago = F.lit(as_of.naive_utc - dt.timedelta(days=365))
+    t = F.lit(as_of.instant)
+    year_ago = F.lit(as_of.instant - dt.timedelta(days=365))
     recv = receipts.filter(
         (F.col("transaction_type") == "receipt") & (F.col("posted_at") <= t) & (F.col("posted_at") >= year_ago)
     ).select("po_line_id", "posted_at")

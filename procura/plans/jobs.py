@@ -772,3 +772,9 @@ def stream_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     d = Delivery(spark, folder)
     out = run_command_stream(spark, delivery_files(folder, "case_commands"), d.tables.users, d.warehouse())
     return out.select("episode_id", "command_id", "outcome", "state_after")
+
+
+def tag_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Scenario codes on order lines that name no registered scenario."""
+    return quality.tag_orphans(spark.read.parquet(f"{folder}/line_scenario_tags.parquet"),
+                               spark.read.parquet(f"{folder}/scenario_registry.parquet"))

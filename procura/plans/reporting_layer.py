@@ -56,7 +56,7 @@ def materialise(d: Delivery) -> DataFrame:
         path = os.path.join(warehouse, "reporting", refresh_id, name)
         view.write.mode("errorifexists").parquet(path)
         count = d.spark.read.parquet(path).count()
-        rows.append((refresh_id, name, count, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
+        rows.append((refresh_id, name, count, path, dt.datetime.now(dt.timezone.utc)))
     append(d.spark.createDataFrame(rows, REFRESH_SCHEMA), ledger_path(warehouse, "reporting_refreshes"))
     ledger = read_or_empty(d.spark, ledger_path(warehouse, "reporting_refreshes"), REFRESH_SCHEMA)
     return ledger.filter(F.col("refresh_id") == refresh_id).select("table_name", "row_count")

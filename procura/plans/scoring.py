@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procura.operators.ingest import RUNS_SCHEMA, append, ledger_path, read_or_empty
+from procura.operators.ingest import RUNS_SCHEMA, append, ledger_path, new_attempt_id, read_or_empty
 
 COMMITS_SCHEMA = (
     "attempt_id string, run_reference string, committed_at timestamp, evaluated bigint, inserted bigint"
@@ -29,21 +29,16 @@ EVALUATION_COLUMNS = [
 def committed_evaluations(spark, warehouse: str, run_reference: str) -> DataFrame:
     commits = read_or_empty(spark, ledger_path(warehouse, "score_commits"), COMMITS_SCHEMA).filter(
         F.col("run_reference") == run_reference)
-    path = os.path.join(warehouse, "scores", "evaluations")
-    try:
-        evals = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], "po_line_id bigint, site_id int, attempt_id string")
+    evals = read_or_empty(spark, os.path.join(warehouse, "scores", "evaluations"),
+                          "po_line_id bigint, site_id int, attempt_id string")
     return evals.join(commits.select("attempt_id"), "attempt_id", "left_semi")
 
 
 def persist_scoring_run(decided: DataFrame, warehouse: str, run_reference: str) -> DataFrame:
     """Store the run's evaluations and contributions; returns evaluated, inserted and existing counts."""
     spark = decided.sparkSession
-    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    commits = read_or_empty(spark, ledger_path(warehouse, "score_commits"), COMMITS_SCHEMA)
-    attempt = commits.filter(F.col("run_reference") == run_reference).count() + 1
-    attempt_id = f"{run_reference}-{attempt:04d}"
+    started = dt.datetime.now(dt.timezone.utc)
+    attempt_id = new_attempt_id(run_reference)
 
     stored = committed_evaluations(spark, warehouse, run_reference).select("po_line_id", "site_id")
     rows = decided.select(*EVALUATION_COLUMNS, "components").persist()
@@ -57,7 +52,7 @@ def persist_scoring_run(decided: DataFrame, warehouse: str, run_reference: str)
         F.col("attempt_id") == attempt_id)
     evaluated = rows.count()
     inserted = written.count()
-    finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    finished = dt.datetime.now(dt.timezone.utc)
     append(spark.createDataFrame([(attempt_id, run_reference, finished, evaluated, inserted)], COMMITS_SCHEMA),
            ledger_path(warehouse, "score_commits"))
     append(spark.createDataFrame(

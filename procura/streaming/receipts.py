@@ -50,7 +50,7 @@ def receipt_verdicts(batch: DataFrame, line_ids: DataFrame, schedule_ids: DataFr
     reason = (
         F.when(F.col("_line").isNull(), F.lit("UNKNOWN_LINE"))
         .when(~F.coalesce(F.col("transaction_type").isin(*TRANSACTION_TYPES), F.lit(False)), F.lit("INVALID_TYPE"))
-        .when(F.col("posted_at") > F.lit(as_of.naive_utc), F.lit("POSTED_AFTER_AS_OF"))
+        .when(F.col("posted_at") > F.lit(as_of.instant), F.lit("POSTED_AFTER_AS_OF"))
         .when(F.col("base_quantity").isNull() | (total != F.abs(F.col("base_quantity"))),
               F.lit("RECEIPT_ALLOCATION_MISMATCH"))
         .when(F.col("_bad_alloc").isNotNull(), F.lit("ALLOCATION_SCHEDULE_MISMATCH"))

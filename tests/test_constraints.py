@@ -39,9 +39,9 @@ def test_constraints_flag_false_predicates_and_pass_nulls(spark):
         ],
         receipt_transactions=[
             # The same receipt twice (a repeated copy) with a zero quantity and a negative allocation.
-            dict(receipt_id=10, receipt_document="RD-10", source_quantity=Decimal("0"), base_quantity=None,
+            dict(receipt_id=10, source_system="SAP", receipt_item_sequence=1, receipt_document="RD-10", source_quantity=Decimal("0"), base_quantity=None,
                  allocations=[_alloc(1, "5"), _alloc(2, "-1")]),
-            dict(receipt_id=10, receipt_document="RD-10", source_quantity=Decimal("0"), base_quantity=None,
+            dict(receipt_id=10, source_system="SAP", receipt_item_sequence=1, receipt_document="RD-10", source_quantity=Decimal("0"), base_quantity=None,
                  allocations=[_alloc(1, "5"), _alloc(2, "-1")]),
             dict(receipt_id=11, receipt_document=None, source_quantity=Decimal("3"), base_quantity=Decimal("0"),
                  allocations=[]),
@@ -60,11 +60,11 @@ def test_constraints_flag_false_predicates_and_pass_nulls(spark):
     )
     got = {tuple(r) for r in constraints.row_constraint_check(tables).collect()}
     assert got == {
-        ("product_versions", 2, "positive_integral_conversion_factor", "sku=SKU-2"),
+        ("product_versions", 2, "positive_integral_conversion_factor", "product_versions.id=2"),
         ("product_versions", 3, "valid_interval", "product_versions.id=3"),
-        ("product_versions", 4, "positive_integral_conversion_factor", "sku=SKU-4"),
-        ("receipt_transactions", 10, "nonzero_source_quantity", "receipt_document=RD-10"),
-        ("receipt_transactions", 10, "nonnegative_allocated_base_quantity", "receipt_document=RD-10"),
+        ("product_versions", 4, "positive_integral_conversion_factor", "product_versions.id=4"),
+        ("receipt_transactions", 10, "nonzero_source_quantity", "source_system=SAP;receipt_document=RD-10;receipt_item_sequence=1"),
+        ("receipt_transactions", 10, "nonnegative_allocated_base_quantity", "source_system=SAP;receipt_document=RD-10;receipt_item_sequence=1"),
         ("receipt_transactions", 11, "nonzero_base_quantity", "receipt_transactions.id=11"),
         ("case_commands", 22, "valid_suppression_interval", "case_commands.id=22"),
         ("supplier_performance", 30, "valid_window", "supplier_performance.id=30"),
@@ -72,22 +72,22 @@ def test_constraints_flag_false_predicates_and_pass_nulls(spark):
     }
 
 
-def test_natural_key_takes_the_first_key_the_row_holds(spark):
+def test_natural_keys_hold_all_parts_and_tell_rows_apart(spark):
     tables = _tables(
         spark,
         po_versions=[
-            dict(po_version_id=1, supplier_code="SUP-1", po_number="PO-1"),
-            dict(po_version_id=2, supplier_code=None, po_number="PO-2"),
-            dict(po_version_id=3, supplier_code=None, po_number=None),
+            dict(po_version_id=1, po_id=5, amendment_version=1, supplier_code="SUP-1"),
+            dict(po_version_id=2, po_id=5, amendment_version=2, supplier_code="SUP-1"),
+            dict(po_version_id=3, po_id=5, amendment_version=None),
         ],
         users=[dict(user_id=7, user_code="u.seven")],
     )
     got = {(r["table_name"], r["row_id"]): r["natural_key"] for r in constraints.natural_keys(tables).collect()}
     assert got == {
-        ("po_versions", 1): "supplier_code=SUP-1",
-        ("po_versions", 2): "po_number=PO-2",
+        ("po_versions", 1): "po_id=5;amendment_version=1",
+        ("po_versions", 2): "po_id=5;amendment_version=2",
         ("po_versions", 3): "po_versions.id=3",
-        ("users", 7): "user_code=u.seven",
+        ("users", 7): "users.id=7",
     }
 
 
