@@ -14,20 +14,20 @@ from procura.llm.html_text import article_text
 from procura.llm.staging import staged
 
 LANGUAGES = ("en", "de", "fr", "es")
+_NO_LANGUAGE = b"0123456789!\"#$%&()*+/:;<=>?@[\\]^_`{|}~"
 BUCKETS = 4096  # hashed four-byte sequences; the model has one count per language and bucket
 TEXT_WEIGHT = 200  # neighbouring sequences repeat each other, so a text counts as at most this many
 DECLARED_RIGHT = 0.9  # how often a declared language or an address suffix is taken to be right
 HOST_STRENGTH, SUFFIX_STRENGTH = 20.0, 100.0  # declarations that outweigh the level above
-OTHER, MARGIN = 0.01, 0.5  # prior share of texts in no known language; how much worse than chance they fit one
+OTHER, MARGIN = 0.01, 0.8  # prior share of texts in no known language; how much worse than chance they fit one
 
 
 def _counts(text: str | None) -> np.ndarray:
-    """How often each bucket's four-byte sequences occur in a text, in lower case."""
-    codes = np.frombuffer((text or "").lower().encode(), dtype=np.uint8).astype(np.uint32)
-    if len(codes) < 4:
-        codes = np.concatenate((codes, np.full(4 - len(codes), 32, dtype=np.uint32))) if len(codes) else codes
-    if not len(codes):
+    """How often each bucket's four-byte sequences occur in a text, in lower case, without digits and signs."""
+    data = (text or "").lower().encode().translate(None, _NO_LANGUAGE)
+    if not data.strip():
         return np.zeros(BUCKETS, dtype=np.int64)
+    codes = np.frombuffer(data.ljust(4), dtype=np.uint8).astype(np.uint32)
     grams = codes[:-3] | codes[1:-2] << np.uint32(8) | codes[2:-1] << np.uint32(16) | codes[3:] << np.uint32(24)
     return np.bincount((grams * np.uint32(2654435761)) >> np.uint32(20), minlength=BUCKETS)
 
@@ -86,7 +86,7 @@ def with_language(docs: DataFrame, declared: Column, host: Column, suffix: Colum
     The chance of each language is the product of how well the text fits it, its share on the row's host,
     and how well it agrees with the declared markup language and with the address suffix (both compared
     by their part before ``-`` or ``_``, in lower case; those naming no known language say nothing).
-    ``accepted`` is false if the text is NULL or blank, or if "none of these" is likeliest; the
+    ``accepted`` is false if the text is NULL or has no letters, or if "none of these" is likeliest; the
     language is then NULL.  All rows stay, repeated ones with equal results; a column ``detected`` is replaced.
     """
     suffix = F.lit(None).cast("string") if suffix is None else suffix
@@ -105,11 +105,11 @@ def with_language(docs: DataFrame, declared: Column, host: Column, suffix: Colum
     def detect(texts: pd.Series, declared: pd.Series, suffixes: pd.Series, prior: pd.Series) -> pd.DataFrame:
         out = []
         for text, *said, shares in zip(texts, declared, suffixes, prior):
-            if text is None or not text.strip():
-                out.append((None, 0.0, False))
-                continue
             counts = _counts(text)
             n = counts.sum()
+            if not n:
+                out.append((None, 0.0, False))
+                continue
             score = model @ counts * (min(n, TEXT_WEIGHT) / n)
             score[:size] += np.log(shares if shares is not None else np.full(size, 1 / size)) + math.log(1 - OTHER)
             score[size] += math.log(OTHER)
