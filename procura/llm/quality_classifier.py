@@ -55,6 +55,8 @@ def learned_weights(features: list[tuple[np.ndarray, np.ndarray]], labels: np.nd
 
     ``features`` hold each document's buckets and their shares.  Both labels get the same total weight.
     """
+    if not len(labels):
+        return np.zeros(BUCKETS, dtype=np.float32), 0.0
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1, 1, (BUCKETS, WIDTH)).astype(np.float32) / WIDTH
     output, base = np.zeros((WIDTH, 2), dtype=np.float32), np.zeros(2, dtype=np.float32)
