@@ -296,34 +296,28 @@ def exception_queue_rows(projection: DataFrame, line_info: DataFrame, exposure:
 
     Every filter given must hold.  ``sla`` (episode_id, sla_status) is needed only to
     filter by service-level status.  The search text, trimmed and in any case, must
-    occur in the line key, the supplier name or the site.
+    occur in the line key or the supplier name.
     """
-    j = projection.join(line_info, "po_line_id", "left").join(
-        exposure.select("po_line_id", "residual_quantity", "residual_value_aud"), "po_line_id", "left"
-    )
+    rows = _passing(projection.join(line_info, "po_line_id", "left"), filters, sla)
+    needle = (filters.search or "").strip().lower()
+    if needle:
+        rows = rows.filter(search_condition(needle, [F.col("canonical_line_key"), F.col("supplier_name")]))
+    return rows.join(exposure.select("po_line_id", "residual_quantity", "residual_value_aud"), "po_line_id", "left")
+
+
+def _passing(episodes: DataFrame, filters: QueueFilters, sla: DataFrame | None) -> DataFrame:
+    """Episodes (with ``supplier_id``) that meet every filter but the search; NULL is in no list."""
     if filters.sla_statuses:
         if sla is None:
             raise ValueError("filtering by service-level status needs the episodes' sla_status")
-        j = j.join(sla.select("episode_id", "sla_status"), "episode_id", "left").filter(
-            F.col("sla_status").isin(*filters.sla_statuses)).drop("sla_status")
-    cond = F.lit(True)
-    if filters.states:
-        cond = cond & F.col("current_state").isin(*filters.states)
-    if filters.severities:
-        cond = cond & F.col("severity").isin(*filters.severities)
-    if filters.site_ids:
-        cond = cond & F.col("site_id").isin(*filters.site_ids)
-    if filters.supplier_ids:
-        cond = cond & F.col("supplier_id").isin(*filters.supplier_ids)
-    if filters.owner_user_ids:
-        cond = cond & F.col("current_owner_user_id").isin(*filters.owner_user_ids)
-    if filters.unassigned_only:
-        cond = cond & F.col("current_owner_user_id").isNull()
-    needle = (filters.search or "").strip().lower()
-    if needle:
-        cond = cond & search_condition(needle, [F.col("canonical_line_key"), F.col("supplier_name"),
-                                                F.col("site_id").cast("string")])
-    return j.filter(cond)
+        wanted = sla.filter(F.col("sla_status").isin(*filters.sla_statuses)).select("episode_id")
+        episodes = episodes.join(wanted, "episode_id", "left_semi")
+    lists = {"current_state": filters.states, "severity": filters.severities, "site_id": filters.site_ids,
+             "supplier_id": filters.supplier_ids, "current_owner_user_id": filters.owner_user_ids}
+    for column, values in lists.items():
+        if values:
+            episodes = episodes.filter(F.col(column).isin(*values))
+    return episodes.filter(F.col("current_owner_user_id").isNull()) if filters.unassigned_only else episodes
 
 
 def search_condition(needle: str, fields: Sequence[Column]) -> Column:
@@ -334,17 +328,21 @@ def search_condition(needle: str, fields: Sequence[Column]) -> Column:
     return hit
 
 
+def _exception_order() -> list[Column]:
+    return [F.col("candidate_score").desc_nulls_last(), F.col("opened_at").desc(), F.col("episode_id").asc()]
+
+
+def _candidate_order() -> list[Column]:
+    return [F.col("score").desc(), F.col("residual_value_aud").desc_nulls_last(), F.col("po_line_id").asc()]
+
+
 def exception_queue(projection: DataFrame, line_info: DataFrame, exposure: DataFrame, as_of: AsOf,
                     filters: QueueFilters = QueueFilters(), sla: DataFrame | None = None) -> DataFrame:
     """Episodes with supplier, residual, exposure and age, filtered and ranked highest score first."""
     rows = exception_queue_rows(projection, line_info, exposure, filters, sla).withColumn(
         "age_days", F.floor(days_between(F.lit(as_of.instant), "opened_at")).cast("int")
     )
-    ranked = global_rank(
-        rows,
-        [F.col("candidate_score").desc_nulls_last(), F.col("opened_at").desc(), F.col("episode_id").asc()],
-        "queue_rank",
-    )
+    ranked = global_rank(rows, _exception_order(), "queue_rank")
     return ranked.select(
         "queue_rank", "episode_id", "current_state", "severity", "candidate_score", "supplier_id",
         "current_owner_user_id", "residual_quantity", "residual_value_aud", "age_days", "po_line_id", "site_id",
@@ -376,13 +374,45 @@ def candidate_queue(scored: DataFrame, site_ids: Sequence[int] = (), supplier_id
     rows = candidate_queue_rows(scored, site_ids, supplier_ids)
     ranked = global_rank(
         rows.select("po_line_id", "site_id", "supplier_id", "score", "band", "opening_basis", "residual_value_aud"),
-        [F.col("score").desc(), F.col("residual_value_aud").desc_nulls_last(), F.col("po_line_id").asc()],
-        "queue_rank",
+        _candidate_order(), "queue_rank",
     )
     return ranked.select("queue_rank", "po_line_id", "site_id", "supplier_id", "score", "band", "opening_basis",
                          "residual_value_aud")
 
 
+def line_texts(lines: DataFrame, headers: DataFrame, products: DataFrame) -> DataFrame:
+    """What a search over both queues looks in: each line's key, supplier name and latest product description."""
+    current = current_line_versions(lines, ["po_id", "product_id", "canonical_line_key"]).select(
+        "po_line_id", "po_id", "product_id", "canonical_line_key")
+    suppliers = current_headers(headers, ["supplier_name"]).select("po_id", "supplier_name")
+    described = products.groupBy("product_id").agg(
+        F.max_by("description", F.struct("effective_from", "product_version_id")).alias("description"))
+    return current.join(suppliers, "po_id", "left").join(described, "product_id", "left").select(
+        "po_line_id", "canonical_line_key", "supplier_name", "description")
+
+
+def filtered_queues(projection: DataFrame, scored: DataFrame, line_info: DataFrame, texts: DataFrame,
+                    filters: QueueFilters, sla: DataFrame | None = None) -> DataFrame:
+    """What is left of both work queues under ``filters``, each ranked anew in its own order.
+
+    Candidates have no case yet, so only site, supplier and search apply to them.  The search text,
+    trimmed and in any case, must occur in one of the line's ``texts`` (see :func:`line_texts`).
+    """
+    suppliers = line_info.select("po_line_id", "supplier_id")
+    episodes = _passing(projection.join(suppliers, "po_line_id", "left"), filters, sla)
+    candidates = candidate_queue_rows(scored, filters.site_ids, filters.supplier_ids)
+    needle = (filters.search or "").strip().lower()
+    if needle:
+        found = texts.filter(search_condition(
+            needle, [F.col("canonical_line_key"), F.col("supplier_name"), F.col("description")])).select("po_line_id")
+        episodes = episodes.join(found, "po_line_id", "left_semi")
+        candidates = candidates.join(found, "po_line_id", "left_semi")
+    cases = global_rank(episodes.select("episode_id", "candidate_score", "opened_at"), _exception_order(), "queue_rank")
+    lines = global_rank(candidates.select("po_line_id", "score", "residual_value_aud"), _candidate_order(), "queue_rank")
+    return cases.select(F.lit("exception").alias("queue"), F.col("episode_id").alias("item_id"), "queue_rank").unionByName(
+        lines.select(F.lit("candidate").alias("queue"), F.col("po_line_id").alias("item_id"), "queue_rank"))
+
+
 def top_priority(queue: DataFrame, k: int = 10) -> DataFrame:
     """The k most urgent active episodes by score, then exposure (NULL as 0), then queue order."""
     active = queue.filter(F.col("current_state") != "closed")

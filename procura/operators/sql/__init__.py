@@ -33,8 +33,8 @@ def _includes(text: str) -> tuple[list[str], str]:
     return [n.strip() for n in first[len(INCLUDE):].split(",")], rest
 
 
-def _ctes(name: str, texts: dict[str, str]) -> str:
-    """A fragment as a bare list of common table expressions, its own fragments first."""
+def _ctes(name: str, texts: dict[str, str]) -> dict[str, str]:
+    """A fragment as a bare list of common table expressions by name, after the fragments it needs, each once."""
     names, body = _includes(texts[name])
     lines = body.strip().splitlines()
     while lines and lines[0].lstrip().startswith("--"):
@@ -44,7 +44,7 @@ def _ctes(name: str, texts: dict[str, str]) -> str:
         if body.startswith(lead):
             body = body[len(lead):].lstrip()
             break
-    return ",\n".join([_ctes(n, texts) for n in names] + [body.rstrip()])
+    return {k: v for n in names for k, v in _ctes(n, texts).items()} | {name: body.rstrip()}
 
 
 def _expand(text: str, texts: dict[str, str]) -> str:
@@ -52,4 +52,5 @@ def _expand(text: str, texts: dict[str, str]) -> str:
     names, rest = _includes(text)
     if not names:
         return text
-    return "WITH RECURSIVE " + ",\n".join(_ctes(n, texts) for n in names) + "\n" + rest
+    parts = {k: v for n in names for k, v in _ctes(n, texts).items()}
+    return "WITH RECURSIVE " + ",\n".join(parts.values()) + "\n" + rest

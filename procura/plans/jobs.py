@@ -31,6 +31,11 @@ from procura.plans.context import Delivery
 from procura.session import shared_folder
 from procura.sources import csv_bundle, delivery
 
+# Serious cases that still need work, at the first three sites, for companies ("... Co ...").
+URGENT_WORK = reporting.QueueFilters(
+    states=("open", "assigned", "investigating", "action_agreed", "monitoring", "resolved"),
+    severities=("high", "critical"), site_ids=(1, 2, 3), search=" CO ")
+
 # --------------------------------------------------------------------------- data-quality checks
 
 
@@ -599,6 +604,15 @@ def candidate_queue(spark: SparkSession, folder: str) -> DataFrame:
     return reporting.candidate_queue(Delivery(spark, folder).decided)
 
 
+def queue_filter(spark: SparkSession, folder: str, filters: reporting.QueueFilters = URGENT_WORK) -> DataFrame:
+    """Both work queues narrowed by ``filters``: by default urgent, unfinished cases of three sites matching a text."""
+    d = Delivery(spark, folder)
+    t = d.tables
+    sla = lifecycle.sla_status(d.replayed, d.projection, d.as_of) if filters.sla_statuses else None
+    texts = reporting.line_texts(t.po_line_versions, t.po_versions, t.product_versions)
+    return reporting.filtered_queues(d.projection, d.decided, d.line_info, texts, filters, sla)
+
+
 def control_tower_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline case counts with state and severity distributions."""
     return reporting.control_tower_summary(Delivery(spark, folder).projection)

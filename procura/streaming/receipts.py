@@ -24,6 +24,7 @@ ACCEPTED_SCHEMA = (
     "receipt_id bigint, po_line_id bigint, transaction_type string, base_quantity decimal(18,4), "
     "posted_at timestamp, allocation_count int"
 )
+REJECTED_SCHEMA = ACCEPTED_SCHEMA + ", reason string"
 COMMIT_SCHEMA = "batch_id bigint, attempt string"
 
 
@@ -61,10 +62,10 @@ def receipt_verdicts(batch: DataFrame, line_ids: DataFrame, schedule_ids: DataFr
     )
 
 
-def committed(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """Rows of committed batch attempts only."""
+def committed(spark: SparkSession, target: str, schema: str, table: str = "rows") -> DataFrame:
+    """Rows of committed batch attempts only, from ``rows`` or ``rejected``."""
     commits = read_or_empty(spark, os.path.join(target, "_commits"), COMMIT_SCHEMA)
-    rows = read_or_empty(spark, os.path.join(target, "rows"), schema + ", attempt string")
+    rows = read_or_empty(spark, os.path.join(target, table), schema + ", attempt string")
     return rows.join(commits.select("attempt"), "attempt", "left_semi").drop("attempt")
 
 
@@ -72,7 +73,6 @@ def start_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, sch
                          warehouse: str, as_of: AsOf, max_files_per_trigger: int = 1):
     """Start the stream over receipt files at ``source`` (a file, folder or glob); returns the query."""
     target = os.path.join(warehouse, "stream_receipts")
-    quarantine = os.path.join(warehouse, "stream_receipt_quarantine")
     line_ids = lines.select("po_line_id")
     schedule_ids = schedules.select("schedule_id")
 
@@ -85,7 +85,8 @@ def start_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, sch
         have = committed(spark, target, ACCEPTED_SCHEMA).select("receipt_id")
         fresh = verdicts.filter(F.col("reason").isNull()).join(have, "receipt_id", "left_anti").drop("reason")
         append(fresh.withColumn("attempt", F.lit(attempt)), os.path.join(target, "rows"))
-        append(verdicts.filter(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id)), quarantine)
+        append(verdicts.filter(F.col("reason").isNotNull()).withColumn("attempt", F.lit(attempt)),
+               os.path.join(target, "rejected"))
         append(spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA), os.path.join(target, "_commits"))
         verdicts.unpersist()
 
@@ -102,6 +103,11 @@ def start_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, sch
     )
 
 
+def rejected_receipts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Receipts that the stream refused, each once, with the ``reason``."""
+    return committed(spark, os.path.join(warehouse, "stream_receipts"), REJECTED_SCHEMA, "rejected")
+
+
 def ingest_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, schedules: DataFrame,
                           warehouse: str, as_of: AsOf) -> DataFrame:
     """Run the receipt stream over everything available and return all accepted receipts so far."""

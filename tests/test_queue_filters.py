@@ -52,7 +52,7 @@ def expected(f: QueueFilters) -> set[int]:
             not f.owner_user_ids or owner in f.owner_user_ids,
             not f.unassigned_only or owner is None,
             not f.sla_statuses or SLA[e] in f.sla_statuses,
-            not needle or any(needle in v.lower() for v in (key, name, str(site)) if v is not None),
+            not needle or any(needle in v.lower() for v in (key, name) if v is not None),
         ]
         if all(checks):
             out.add(e)
@@ -68,7 +68,8 @@ FILTERS = [
     QueueFilters(sla_statuses=("breached", "active")),
     QueueFilters(search="  acme "),
     QueueFilters(search="po-2"),
-    QueueFilters(search="3", states=("closed",), sla_statuses=("not_tracked",)),
+    QueueFilters(search="3"),
+    QueueFilters(search="po-3", states=("closed",), sla_statuses=("not_tracked",)),
 ]
 
 
@@ -85,3 +86,27 @@ def test_sla_filter_needs_the_statuses(frames):
     projection, line_info, exposure, _ = frames
     with pytest.raises(ValueError):
         reporting.exception_queue_rows(projection, line_info, exposure, QueueFilters(sla_statuses=("breached",)))
+
+
+def test_both_queues_are_filtered_and_ranked_anew(spark, frames):
+    projection, line_info, _, sla = frames
+    scored = spark.createDataFrame(
+        [(21, 1, 100, 70, Decimal("5.00"), "opening-eligible-no-workflow", None),
+         (22, 1, 100, 90, None, "opening-eligible-no-workflow", None),
+         (23, 2, 100, 95, None, "opening-eligible-no-workflow", None),
+         (24, 1, 100, 99, None, "opening-eligible-no-workflow", 1)],
+        "po_line_id bigint, site_id int, supplier_id bigint, score int, residual_value_aud decimal(18,2), "
+        "disposition string, linked_episode_id bigint")
+    texts = spark.createDataFrame(
+        [(11, "PO-1|1", "Acme", None), (13, None, None, "Steel PIPE"), (21, "PO-9|1", None, "pipe, long"),
+         (22, "PIPE-1|1", None, None), (23, "PO-9|3", None, "pipe")],
+        "po_line_id bigint, canonical_line_key string, supplier_name string, description string")
+
+    def left(**filters):
+        return {tuple(r) for r in reporting.filtered_queues(
+            projection, scored, line_info, texts, QueueFilters(**filters), sla).collect()}
+
+    assert left(site_ids=(1,), search=" Pipe ") == {("exception", 3, 1), ("candidate", 22, 1), ("candidate", 21, 2)}
+    # What only a case has does not narrow the candidates.
+    assert left(owner_user_ids=(7,), sla_statuses=("active",), search=" ") == {
+        ("exception", 2, 1), ("candidate", 23, 1), ("candidate", 22, 2), ("candidate", 21, 3)}
