@@ -1,9 +1,8 @@
 """Running totals per key that stay spread over many tasks when one key is hot.
 
-A window partitioned by the key puts every row of a key into one task, which is
-fine while keys are small.  When the largest key holds more than ``spread_above``
-rows, the rows are range-partitioned and sorted by (key, order) instead, so a hot
-key spans many partitions; each partition's piece of a key gets its local running
+A window partitioned by the key would put every row of a key into one task.  Here
+the rows are range-partitioned and sorted by (key, order) instead, so a hot key
+spans many partitions; each partition's piece of a key gets its local running
 total, and the totals of the key's earlier pieces are added as an offset.  Only
 one row per key and partition is combined to find the offsets, so no task holds
 more than one partition of rows.
@@ -23,37 +22,15 @@ from pyspark.sql import functions as F
 
 from procura.session import checkpoint_dir
 
-# Keys up to this many rows are summed with a plain window per key.
-SPREAD_ABOVE_ROWS = 2_000_000
 
-
-def largest_key_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows of the largest key (a partially aggregated count per key, then one number)."""
-    row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-    return int(row[0] or 0)
-
-
-def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: Mapping[str, Column],
-                 spread: bool | None = None) -> DataFrame:
+def spread_running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                        values: Mapping[str, Column]) -> DataFrame:
     """Adds, for each ``name: value``, the inclusive running sum of ``value`` per key in ``order``.
 
-    ``order`` must make a total order within each key.  ``spread`` chooses the
-    range-partitioned form; by default it is used when the largest key holds more
-    than ``SPREAD_ABOVE_ROWS`` rows.
+    ``order`` must make a total order within each key.  Rows with NULL keys form a key of their own.
     """
-    if spread is None:
-        spread = largest_key_rows(df, keys) > SPREAD_ABOVE_ROWS
-    if not spread:
-        window = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return df.select("*", *[F.sum(expr).over(window).alias(name) for name, expr in values.items()])
-    return spread_running_sums(df, keys, order, values)
-
-
-def spread_running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                        values: Mapping[str, Column]) -> DataFrame:
-    """:func:`running_sums` over range partitions, for keys too large for one task."""
     if checkpoint_dir(df.sparkSession) is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder to spread running sums of hot keys")
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for running sums")
     staged = df.select("*", *[expr.alias(f"_v_{name}") for name, expr in values.items()])
     ordered = staged.orderBy(*[F.col(k) for k in keys], *order).checkpoint()
     ordered = ordered.withColumn("_pid", F.spark_partition_id())
@@ -62,7 +39,10 @@ def spread_running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
     totals = ordered.groupBy(*keys, "_pid").agg(*[F.sum(f"_v_{name}").alias(f"_t_{name}") for name in values])
     earlier = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_pid", *[F.sum(f"_t_{name}").over(earlier).alias(f"_o_{name}") for name in values])
-    joined = local.join(offsets, [*keys, "_pid"])
+    same = F.col("_pid") == F.col("_p")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = local.join(offsets.withColumnsRenamed({"_pid": "_p"} | {k: f"_k_{k}" for k in keys}), same)
     return joined.select(
         *df.columns,
         *[(F.col(f"_l_{name}") + F.coalesce(F.col(f"_o_{name}"), F.lit(0))).alias(name) for name in values],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from procura.functions.columns import latest_by
 from procura.functions.fold import fold_sorted_groups
-from procura.functions.scan import SPREAD_ABOVE_ROWS, largest_key_rows, running_sums
+from procura.functions.scan import spread_running_sums
 from procura.operators.supply import delivery_dates
 from procura.operators.versions import current_headers, current_line_versions
 
@@ -30,7 +30,7 @@ def current_schedules(schedules: DataFrame) -> DataFrame:
     )
 
 
-def fifo_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool | None = None) -> DataFrame:
+def fifo_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
     """Greedy FIFO fill of each line's current schedules by its receipts; the excess goes to line_residual.
 
     Receipts (in posting order) and schedules (expected date, NULL last, then key)
@@ -44,44 +44,37 @@ def fifo_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool | No
       contain it.  Counting the receipt and schedule ends before each breakpoint
       names both owners, so the fill is a merge of two sorted lists, never a
       pairing of all receipts with all schedules of a line.
-    - When a line holds more than ``SPREAD_ABOVE_ROWS`` receipts and schedules
-      (or ``spread`` is set), the running sums are spread over range partitions
-      (see :mod:`procura.functions.scan`); every running sum here is over at
-      most that many rows per line.
     - A piece is the overlap of its receipt's and schedule's ranges; its sequence
       within the receipt counts the non-empty schedules before it.
     """
     recv = receipts.filter((F.col("transaction_type") == "receipt") & F.col("base_quantity").isNotNull()).select(
         "po_line_id", "receipt_id", "posted_at", F.col("base_quantity").cast("decimal(28,4)").alias("q")
     )
-    return fill_ranges(recv, current_schedules(schedules), spread)
+    return fill_ranges(recv, current_schedules(schedules))
 
 
-def fill_ranges(recv: DataFrame, current: DataFrame, spread: bool | None = None) -> DataFrame:
+def fill_ranges(recv: DataFrame, current: DataFrame) -> DataFrame:
     """The range-based FIFO fill of :func:`fifo_allocation`.
 
     ``recv`` holds the consuming rows (po_line_id, receipt_id, posted_at, q) and
     ``current`` the current schedules; returns allocation rows.
     """
-    if spread is None:
-        lines = recv.select("po_line_id").unionByName(current.select("po_line_id"))
-        spread = largest_key_rows(lines, ["po_line_id"]) > SPREAD_ABOVE_ROWS
-    recv = running_sums(recv, ["po_line_id"], [F.col("posted_at"), F.col("receipt_id")],
-                        {"r_end": F.col("q"), "r_idx": F.lit(1)}, spread)
+    recv = spread_running_sums(recv, ["po_line_id"], [F.col("posted_at"), F.col("receipt_id")],
+                               {"r_end": F.col("q"), "r_idx": F.lit(1)})
     sched = current.select(
         "po_line_id", "schedule_id", "source_schedule_key", "expected_date",
         F.greatest(F.col("scheduled_quantity"), F.lit(0)).cast("decimal(28,4)").alias("q"),
     )
-    sched = running_sums(
+    sched = spread_running_sums(
         sched, ["po_line_id"],
         [F.col("expected_date").asc_nulls_last(), F.col("source_schedule_key"), F.col("schedule_id")],
-        {"s_end": F.col("q"), "s_idx": F.lit(1), "s_nonempty": (F.col("q") > 0).cast("int")}, spread,
-    )
+        {"s_end": F.col("q"), "s_idx": F.lit(1), "s_nonempty": (F.col("q") > 0).cast("int")},
+    ).checkpoint()  # read by every later step, so it is computed once
     capacity = sched.groupBy("po_line_id").agg(F.sum("q").alias("capacity"))
     recv = recv.join(capacity, "po_line_id", "left").select(
         "po_line_id", "receipt_id", "r_idx", (F.col("r_end") - F.col("q")).alias("r_start"), "r_end",
         F.coalesce("capacity", F.lit(0)).alias("capacity"),
-    )
+    ).checkpoint()
     beyond = recv.filter(F.col("r_start") >= F.col("capacity"))
     within = recv.filter(F.col("r_start") < F.col("capacity"))
 
@@ -89,8 +82,8 @@ def fill_ranges(recv: DataFrame, current: DataFrame, spread: bool | None = None)
     ends = ends.unionByName(
         sched.select("po_line_id", F.col("s_end").alias("pos"), F.lit(0).alias("n_r"), F.lit(1).alias("n_s")))
     breakpoints = ends.groupBy("po_line_id", "pos").agg(F.sum("n_r").alias("n_r"), F.sum("n_s").alias("n_s"))
-    breakpoints = running_sums(breakpoints, ["po_line_id"], [F.col("pos")],
-                               {"cum_r": F.col("n_r"), "cum_s": F.col("n_s")}, spread)
+    breakpoints = spread_running_sums(breakpoints, ["po_line_id"], [F.col("pos")],
+                                      {"cum_r": F.col("n_r"), "cum_s": F.col("n_s")})
     owners = breakpoints.select(
         "po_line_id",
         (F.col("cum_r") - F.col("n_r") + 1).alias("r_idx"),
@@ -103,7 +96,7 @@ def fill_ranges(recv: DataFrame, current: DataFrame, spread: bool | None = None)
         .select("receipt_id", "schedule_id", "s_nonempty",
                 (F.least("r_end", "s_end") - F.greatest("r_start", "s_start")).alias("qty"))
         .filter(F.col("qty") > 0)
-    )
+    ).checkpoint()
     per_receipt = pieces.groupBy("receipt_id").agg(
         F.min("s_nonempty").alias("first_nonempty"), F.count(F.lit(1)).alias("pieces"))
     scheduled = pieces.join(per_receipt, "receipt_id").select(
@@ -211,7 +204,7 @@ class LineAllocator:
         }
 
 
-def reversal_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool | None = None) -> DataFrame:
+def reversal_allocation(receipts: DataFrame, schedules: DataFrame) -> DataFrame:
     """FIFO allocation in posting order where a reversal returns its original's schedule capacity.
 
     Receipts and corrections consume capacity; a reversal mirrors the allocations of
@@ -219,12 +212,8 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool
     receipts.  Lines with schedule capacity are folded per line, in posting order;
     lines without capacity (blanket lines) send each row wholly to line_residual.
     Only a line with a reversal needs the fold, since returned capacity changes
-    later fills: a line with capacity and no reversal is a plain FIFO fill.  So a
-    hot line (more than ``SPREAD_ABOVE_ROWS`` rows) without a reversal takes the
-    range-based fill of :func:`fifo_allocation` instead, spread over many tasks.
-    ``spread=True`` sends every line without a reversal that way, ``False`` none;
-    by default a cheap count per line finds the hot ones, and the range path is
-    not planned at all when there are none.
+    later fills.  A line with capacity and no reversal takes the range-based fill of
+    :func:`fifo_allocation`, which spreads it over many tasks.
     """
     sched = current_schedules(schedules)
     capacity = (
@@ -240,25 +229,12 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool
     )
     reversal_lines = rrows.filter(F.col("transaction_type") == "reversal").select("po_line_id").distinct()
     plain_lines = capacity.join(reversal_lines, "po_line_id", "left_anti")
-    if spread is None:
-        hot = rrows.groupBy("po_line_id").agg(F.count(F.lit(1)).alias("_n")).filter(
-            F.col("_n") > SPREAD_ABOVE_ROWS).select("po_line_id")
-        ranged_lines = plain_lines.join(hot, "po_line_id", "left_semi")
-        if ranged_lines.limit(1).count() == 0:
-            ranged_lines = None
-    else:
-        ranged_lines = plain_lines if spread else None
-
-    parts = []
-    folded_lines = capacity
-    if ranged_lines is not None:
-        folded_lines = capacity.join(ranged_lines, "po_line_id", "left_anti")
-        parts.append(fill_ranges(
-            rrows.join(ranged_lines, "po_line_id", "left_semi").select(
-                "po_line_id", "receipt_id", "posted_at", F.col("quantity").cast("decimal(28,4)").alias("q")),
-            sched.join(ranged_lines, "po_line_id", "left_semi"),
-            True,
-        ))
+    folded_lines = capacity.join(reversal_lines, "po_line_id", "left_semi")
+    filled = fill_ranges(
+        rrows.join(plain_lines, "po_line_id", "left_semi").select(
+            "po_line_id", "receipt_id", "posted_at", F.col("quantity").cast("decimal(28,4)").alias("q")),
+        sched.join(plain_lines, "po_line_id", "left_semi"),
+    )
 
     fold_rows = rrows.join(folded_lines, "po_line_id", "left_semi")
     reversed_ids = fold_rows.filter(F.col("transaction_type") == "reversal").select(
@@ -286,9 +262,7 @@ def reversal_allocation(receipts: DataFrame, schedules: DataFrame, spread: bool
         F.lit(None).cast("bigint").alias("delivery_schedule_id"),
         F.col("quantity").alias("allocated_base_quantity"),
     )
-    for part in parts:
-        folded = folded.unionByName(part)
-    return folded.unionByName(unscheduled)
+    return folded.unionByName(filled).unionByName(unscheduled)
 
 
 def schedule_split(lines: DataFrame, schedules: DataFrame) -> DataFrame:

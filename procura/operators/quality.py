@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from procura.config import AsOf
 from procura.functions.columns import explode_struct_array
 from procura.functions.ids import DEFAULT_NAMESPACE, uuid5
-from procura.functions.scan import running_sums
+from procura.functions.scan import spread_running_sums
 from procura.operators.supply import allocations
 from procura.operators.versions import current_line_versions
 from procura.sources.extracts import ROW_ID, Extracts
@@ -345,7 +345,7 @@ def single_supplier_check(headers: DataFrame) -> DataFrame:
 _FAR_FUTURE = dt.datetime(9999, 12, 31)
 
 
-def interval_overlap(df: DataFrame, table: str, keys: list[str], id_col: str, spread: bool | None = None) -> DataFrame:
+def interval_overlap(df: DataFrame, table: str, keys: list[str], id_col: str) -> DataFrame:
     """Pairs of versions of one key whose half-open validity intervals share an instant.
 
     Versions are numbered 1..n per key in (start, id) order.  A version u overlaps
@@ -366,8 +366,8 @@ def interval_overlap(df: DataFrame, table: str, keys: list[str], id_col: str, sp
     events = base.select(*keys, "vid", F.col("s").alias("t"), F.lit(1).alias("is_start")).unionByName(
         base.select(*keys, "vid", F.col("e").alias("t"), F.lit(0).alias("is_start"))
     )
-    counted = running_sums(
-        events, keys, [F.col("t"), F.col("is_start"), F.col("vid")], {"n": F.col("is_start")}, spread=spread
+    counted = spread_running_sums(
+        events, keys, [F.col("t"), F.col("is_start"), F.col("vid")], {"n": F.col("is_start")}
     )
     ranks = counted.filter(F.col("is_start") == 1).select(*keys, "vid", F.col("n").alias("rank"))
     reach = counted.filter(F.col("is_start") == 0).select(*keys, "vid", F.col("n").alias("reach"))

@@ -6,9 +6,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from procura.functions.scan import running_sums
+from procura.functions.scan import spread_running_sums
 from procura.operators import allocation
 from procura.sources.extracts import Extracts
 
@@ -35,26 +36,28 @@ def greedy_fill(receipts, schedules):
     return out
 
 
-@pytest.mark.parametrize("spread", [False, True])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_fifo_allocation_equals_a_greedy_fill(spark, request, which, spread):
+def test_fifo_allocation_equals_a_greedy_fill(spark, request, which):
     tables = Extracts(spark, request.getfixturevalue(which))
     receipts = [r.asDict() for r in tables.receipts.filter(
         (F.col("transaction_type") == "receipt") & F.col("base_quantity").isNotNull()).collect()]
     current = allocation.current_schedules(tables.delivery_schedules)
     schedules = [r.asDict() for r in current.collect()]
-    got = {tuple(r) for r in allocation.fifo_allocation(tables.receipts, tables.delivery_schedules, spread).collect()}
+    got = {tuple(r) for r in allocation.fifo_allocation(tables.receipts, tables.delivery_schedules).collect()}
     assert got == greedy_fill(receipts, schedules)
 
 
 def test_spread_running_sums_equal_a_window(spark):
     # One hot key holding most rows, a few small keys, and ties broken by id.
-    rows = [(1, i // 3, i, Decimal(i % 7)) for i in range(3000)] + [(k, 0, k, Decimal(1)) for k in range(2, 40)]
+    rows = [(1, i // 3, i, Decimal(i % 7)) for i in range(3000)] + [
+        (k, 0, k, Decimal(1)) for k in range(2, 40)] + [(None, i, i, Decimal(2)) for i in range(50)]
     df = spark.createDataFrame(rows, "k int, t int, id int, q decimal(18,4)").repartition(7)
     order = [F.col("t"), F.col("id")]
-    plain = running_sums(df, ["k"], order, {"total": F.col("q"), "n": F.lit(1)}, spread=False)
-    spread = running_sums(df, ["k"], order, {"total": F.col("q"), "n": F.lit(1)}, spread=True)
-    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, spread.collect()))
+    window = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    plain = df.select("*", F.sum("q").over(window).alias("total"), F.count("*").over(window).alias("n"))
+    spread = spread_running_sums(df, ["k"], order, {"total": F.col("q"), "n": F.lit(1)})
+    assert set(map(tuple, plain.collect())) == set(map(tuple, spread.collect()))
+    assert spread.count() == len(rows)
     hot = {r["id"]: (r["total"], r["n"]) for r in spread.filter("k = 1").collect()}
     assert hot[2999] == (sum(Decimal(i % 7) for i in range(3000)), 3000)
 
@@ -130,8 +133,8 @@ EDGE_RECEIPTS = [
 ]
 
 
-@pytest.mark.parametrize("which,spread", [("small", None), ("odd", None), ("edges", False), ("edges", True)])
-def test_reversal_allocation_equals_a_plain_replay(spark, request, which, spread):
+@pytest.mark.parametrize("which", ["small", "odd", "edges"])
+def test_reversal_allocation_equals_a_plain_replay(spark, request, which):
     if which == "edges":
         schedules_df = spark.createDataFrame(
             EDGE_SCHEDULES, "schedule_id bigint, po_line_id bigint, source_schedule_key string, "
@@ -144,5 +147,5 @@ def test_reversal_allocation_equals_a_plain_replay(spark, request, which, spread
         schedules_df, receipts_df = tables.delivery_schedules, tables.receipts
     receipts = [r.asDict() for r in receipts_df.filter(F.col("base_quantity").isNotNull()).collect()]
     schedules = [r.asDict() for r in allocation.current_schedules(schedules_df).collect()]
-    got = {tuple(r) for r in allocation.reversal_allocation(receipts_df, schedules_df, spread).collect()}
+    got = {tuple(r) for r in allocation.reversal_allocation(receipts_df, schedules_df).collect()}
     assert got == replay_with_reversals(receipts, schedules)

@@ -45,9 +45,8 @@ def chain_rows(n: int):
     return rows + [(7, 999, day(0), day(n)), (8, 1, day(0), day(1))]
 
 
-@pytest.mark.parametrize("spread", [False, True])
 @pytest.mark.parametrize("rows", [EDGE_ROWS, chain_rows(400)], ids=["edges", "hot_chain"])
-def test_interval_overlap_equals_every_pair(spark, rows, spread):
+def test_interval_overlap_equals_every_pair(spark, rows):
     df = spark.createDataFrame(rows, "k int, id bigint, effective_from timestamp, effective_to timestamp")
-    got = {tuple(r) for r in interval_overlap(df.repartition(5), "t", ["k"], "id", spread=spread).collect()}
+    got = {tuple(r) for r in interval_overlap(df.repartition(5), "t", ["k"], "id").collect()}
     assert got == every_pair(rows)
