@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procura.functions.scan import spread_running_sums
 from procura.llm.components import connected_components
 from procura.llm.signature_tree import tree_links
 from procura.llm.staging import staged
@@ -53,16 +54,45 @@ def _signatures(n: int):
 
 
 def _links(members: DataFrame, texts: DataFrame, n: int, share: tuple[int, int]) -> DataFrame:
-    """Similar pairs (a, b) inside every (leader, block) of ``members(node, label, leader, block)``."""
+    """Similar pairs (a, b) inside every (leader, block, other) of ``members``, by node.
+
+    Nodes of equal ``label`` are known to belong together.  Those of equal ``side`` are not compared, unless it is 0.
+    """
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates(["node", "text"])
         nodes = group["node"].tolist()
-        found = tree_links([ngram_set(t, n) for t in group["text"]], group["label"].tolist(), share)
+        found = tree_links([ngram_set(t, n) for t in group["text"]], group["label"].tolist(), share,
+                           group["side"].to_numpy())
         return pd.DataFrame([(nodes[a], nodes[b]) for a, b in found], columns=["a", "b"], dtype="int64")
 
     # Candidates grow with the corpus, so they are never sent to every task.
-    return members.join(texts.hint("merge"), "node").groupBy("leader", "block").applyInPandas(compare, "a long, b long")
+    return members.join(texts.hint("merge"), "node").groupBy("leader", "block", "other").applyInPandas(
+        compare, "a long, b long")
+
+
+def _paired_blocks(members: DataFrame, share: tuple[int, int]) -> DataFrame:
+    """Pairs of blocks that hold every link of a node that is not ``settled`` with a node of its group.
+
+    ``members(leader, node, n_shingles, label, settled)`` are cut by size into blocks of about ``BLOCK_NGRAMS``, settled
+    nodes apart from the others.  Blocks whose sizes are too far apart for a link are not paired, nor are two
+    settled ones.
+    """
+    placed = spread_running_sums(members, ["leader", "settled"], [F.col("n_shingles"), F.col("node")],
+                                 {"end": F.col("n_shingles")})
+    # Odd numbers are blocks of settled nodes.
+    number = 2 * F.floor((F.col("end") - F.col("n_shingles")) / F.lit(BLOCK_NGRAMS)) + F.col("settled").cast("long")
+    placed = staged(placed.select("leader", "node", "label", "n_shingles", number.alias("own")), "blocks")
+    blocks = placed.groupBy("leader", "own").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    part, whole = share
+    pairs = blocks.where("own % 2 = 0").toDF("leader", "block", "low", "high").join(
+        blocks.toDF("leader", "other", "other_low", "other_high"), "leader").where(
+        (F.col("other") >= F.col("block")) | (F.col("other") % 2 == 1)).where(
+        (whole * F.col("high") >= part * F.col("other_low")) & (whole * F.col("other_high") >= part * F.col("low")))
+    pairs = staged(pairs.select("leader", "block", "other"), "pairs")
+    one = pairs.withColumn("own", F.col("block")).withColumn("side", F.expr("if(block = other, 0, 1)"))
+    two = pairs.where("block <> other").withColumn("own", F.col("other")).withColumn("side", F.lit(2))
+    return placed.join(one.union(two), ["leader", "own"]).select("leader", "block", "other", "side", "node", "label")
 
 
 def ngram_jaccard_join(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80, 100), id_column: str = "doc_id",
@@ -73,10 +103,11 @@ def ngram_jaccard_join(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80
     ``share[0] / share[1]`` of the union.  Documents with equal sets form one class and are compared
     once.  Classes sharing a band key are candidates; the smallest of them leads the group, and a
     signature tree over the group's n-gram bitmaps finds the links, each confirmed on the exact sets.
-    A group too large for one task is spread over blocks that each hold its leader; members that are
-    then still outside the group's largest component visit every other block, so no link between two
-    members is lost and a group of near copies is never paired with itself.  Rows that repeat an id
-    count as linked with each other.
+    A group too large for one task is spread over blocks that each hold its leader.  Members that are
+    then still outside the group's largest component are cut into blocks again, and each of these is
+    compared with every block of the group in a task of its own: no link between two members is lost,
+    no task holds more than two blocks, and a group of near copies is never paired with itself.  Rows
+    that repeat an id count as linked with each other.
 
     A text of fewer words than ``n`` has its whole sequence as one shingle.  A NULL, empty or blank
     text has 0 shingles and is its own component, as is a row without an id (``component_id`` NULL).
@@ -98,17 +129,19 @@ def ngram_jaccard_join(docs: DataFrame, n: int = 5, share: tuple[int, int] = (80
 
     entries = homes.where("node <> leader").select("leader", "block", "node").union(
         homes.where("node = leader").select("leader", everywhere, "node"))
-    links = staged(_links(entries.withColumn("label", F.col("node")), own, n, share), "links")
+    entries = entries.select("*", F.col("block").alias("other"), F.lit(0).alias("side"), F.col("node").alias("label"))
+    links = staged(_links(entries, own, n, share), "links")
     components = staged(connected_components(links), "components")
 
     spread = homes.where("blocks > 1").join(components, "node", "left").withColumn(
         "label", F.coalesce("component", "node"))
     if not spread.isEmpty():
         largest = spread.groupBy("leader", "label").count().groupBy("leader").agg(F.max_by("label", "count").alias("most"))
-        visitors = spread.join(largest, "leader").where("label <> most").select("leader", everywhere, "node", "label")
-        open_groups = visitors.select("leader").distinct()
-        residents = spread.join(open_groups, "leader", "left_semi").select("leader", "block", "node", "label")
-        more = staged(_links(residents.union(visitors), own, n, share), "links")
+        members = spread.join(largest, "leader").select(
+            "leader", "node", "n_shingles", "label", (F.col("label") == F.col("most")).alias("settled"))
+        open_groups = members.where("not settled").select("leader").distinct()
+        members = members.join(open_groups, "leader", "left_semi")
+        more = staged(_links(_paired_blocks(members, share), own, n, share), "links")
         components = staged(connected_components(links.union(more)), "components")
 
     named = classes.select("d1", "d2", "node").join(components, "node", "left").select(

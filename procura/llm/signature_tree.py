@@ -17,15 +17,17 @@ FAN_OUT = 8
 
 
 class _Level:
-    """Nodes of one depth: OR-ed bitmaps, size range, largest number of elements hidden by shared bits."""
+    """Nodes of one depth: OR-ed bitmaps and sides, size range, largest number of elements hidden by shared bits."""
 
-    def __init__(self, maps: np.ndarray, low: np.ndarray, high: np.ndarray, hidden: np.ndarray, step: int) -> None:
-        self.maps, self.low, self.high, self.hidden, self.step = maps, low, high, hidden, step
+    def __init__(self, maps: np.ndarray, low: np.ndarray, high: np.ndarray, hidden: np.ndarray, sides: np.ndarray,
+                 step: int) -> None:
+        self.maps, self.low, self.high, self.hidden, self.sides, self.step = maps, low, high, hidden, sides, step
 
     def above(self, fan: int) -> "_Level":
         at = np.arange(0, len(self.low), fan)
         return _Level(np.bitwise_or.reduceat(self.maps, at), np.minimum.reduceat(self.low, at),
-                      np.maximum.reduceat(self.high, at), np.maximum.reduceat(self.hidden, at), self.step * fan)
+                      np.maximum.reduceat(self.high, at), np.maximum.reduceat(self.hidden, at),
+                      np.bitwise_or.reduceat(self.sides, at), self.step * fan)
 
 
 def _bitmaps(sets: Sequence[np.ndarray], width: int) -> np.ndarray:
@@ -37,22 +39,27 @@ def _bitmaps(sets: Sequence[np.ndarray], width: int) -> np.ndarray:
     return maps
 
 
-def tree_links(sets: Sequence[np.ndarray], labels: Sequence[int], share: tuple[int, int]) -> list[tuple[int, int]]:
+def tree_links(sets: Sequence[np.ndarray], labels: Sequence[int], share: tuple[int, int],
+               sides: Sequence[int] | None = None) -> list[tuple[int, int]]:
     """Positions (a, b) of similar sets, enough of them to connect every similar pair.
 
     ``sets`` are sorted arrays of distinct 64-bit hashes.  Two sets are similar when
     ``share[1] * overlap >= share[0] * union``.  Sets with equal ``labels`` are known to belong
-    together, so they are not compared; empty sets are similar to nothing.
+    together, so they are not compared; empty sets are similar to nothing.  With ``sides`` of 1 and 2,
+    only sets of different sides are compared; a side of 0 is compared with all.
     """
-    order = sorted((i for i in range(len(sets)) if len(sets[i])), key=lambda i: (len(sets[i]), int(sets[i][0])))
+    side = np.zeros(len(sets), dtype=np.int64) if sides is None else np.asarray(sides, dtype=np.int64)
+    side = np.where(side == 0, 3, side)
+    order = sorted((i for i in range(len(sets)) if len(sets[i])),
+                   key=lambda i: (int(side[i]), len(sets[i]), int(sets[i][0])))
     if len(order) < 2:
         return []
     part, whole = share
     picked = [sets[i] for i in order]
     sizes = np.array([len(s) for s in picked], dtype=np.int64)
-    maps = _bitmaps(picked, 1 << max(8, int(4 * sizes[-1] - 1).bit_length()))
+    maps = _bitmaps(picked, 1 << max(8, int(4 * sizes.max() - 1).bit_length()))
     hidden = sizes - np.bitwise_count(maps).sum(axis=1, dtype=np.int64)
-    levels = [_Level(maps, sizes, sizes, hidden, 1)]
+    levels = [_Level(maps, sizes, sizes, hidden, side[order], 1)]
     while len(levels[-1].low) > 1:
         levels.append(levels[-1].above(LEAF if len(levels) == 1 else FAN_OUT))
 
@@ -92,6 +99,8 @@ def tree_links(sets: Sequence[np.ndarray], labels: Sequence[int], share: tuple[i
         a, b = a[wanted], b[wanted]
         if not len(a):
             continue
+        apart = (child.sides[a] | child.sides[b]) == 3
+        a, b = a[apart], b[apart]
         fits = may_overlap(child, a, b) | (a == b)
         pairs = zip(a[fits].tolist(), b[fits].tolist())
         if depth > 1:

@@ -60,6 +60,36 @@ def test_components_equal_brute_force(spark, monkeypatch):
     assert len(set(wanted.values())) < len(rows) - 20
 
 
+def test_unlinked_pages_of_one_template_are_compared_in_bounded_tasks(spark, monkeypatch):
+    # Made-up pages: 70% template, the rest their own words; every twentieth page is a near copy of the one before it.
+    draw, rows = random.Random(8), []
+    template = [f"t{i}" for i in range(160)]
+    for i in range(200):
+        own = [f"p{draw.randrange(10**6)}" for _ in range(40)] if i % 20 else own[:-1] + ["new"] if i else ["first"] * 40
+        rows.append((i, " ".join(template + own), "x"))
+    docs, largest, links = spark.createDataFrame(rows, SCHEMA), [], ngram_join._links
+
+    def measured(members, *rest):
+        groups = [c for c in ("leader", "block", "other") if c in members.columns]
+        largest.append(members.groupBy(*groups).count().agg({"count": "max"}).first()[0])
+        return links(members, *rest)
+
+    monkeypatch.setattr(ngram_join, "_links", measured)
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 4000)  # about 20 pages
+    got = ngram_join.ngram_jaccard_join(docs, 4, (85, 100)).collect()
+    wanted = components(rows, 4, 85, 100)
+    assert {r.doc_id: r.component_id for r in got} == wanted and len(set(wanted.values())) == 191
+    assert len(largest) == 2 and max(largest) <= 45
+
+
+def test_tree_compares_only_different_sides():
+    sets = [np.arange(i, i + 100, dtype=np.uint64) for i in (0, 1, 2, 3)] * 10
+    sides = [1, 1, 2, 2] * 10
+    links = signature_tree.tree_links(sets, list(range(40)), (85, 100), sides)
+    assert len(links) == 39 and all(sides[a] != sides[b] for a, b in links)
+    assert signature_tree.tree_links(sets, list(range(40)), (85, 100), [1] * 40) == []
+
+
 def test_empty_table_and_repeated_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert ngram_join.ngram_jaccard_join(empty).count() == 0
