@@ -27,10 +27,17 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates (five-word shingles, 0.8 or more)."""
-    groups = ngram_jaccard_join(docs.select("doc_id", "text"), n=5, share=(80, 100))
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(
-        *docs.columns).dropDuplicates(["doc_id"])
+    """The document with the smallest id of each group of near duplicates (five-word shingles, 0.8 or more).
+
+    Rows that share an id but not their text are documents of their own.  Rows without an id are all kept.
+    """
+    named = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = ngram_jaccard_join(named, n=5, share=(80, 100), id_column="_key").groupBy("_key").agg(
+        F.min("component_id").alias("component"))
+    ids = named.groupBy("_key").agg(F.min("doc_id").alias("doc_id"))
+    first = ids.join(groups, "_key").groupBy("component").agg(F.min(F.struct("doc_id", "_key")).alias("first"))
+    kept = named.join(first.select("first._key"), "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

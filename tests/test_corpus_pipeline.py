@@ -1,0 +1,15 @@
+from __future__ import annotations
+
+import corpus_pipeline
+
+DOCS = "doc_id long, text string, lang string, source string"
+
+
+def test_only_near_copies_are_removed(spark):
+    # Made-up texts.
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(5, one), (3, one + " more"), (7, two), (7, three), (7, three), (8, three), (None, one), (None, "no id"), (9, None)]
+    docs = spark.createDataFrame([(i, text, "en", "s") for i, text in rows], DOCS)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()]
+    wanted = [(3, one + " more"), (7, two), (7, three), (None, one), (None, "no id"), (9, None)]
+    assert sorted(kept, key=str) == sorted(wanted, key=str)
