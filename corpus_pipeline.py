@@ -51,9 +51,17 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every text, by the rank file in the folder that ``TOKENIZER_DIR`` names."""
+    """Token ids of every text, by the rank file in the folder that ``TOKENIZER_DIR`` names.
+
+    ``docs`` is a table read from Parquet files.  ``position`` grows, with gaps, in the order in which its rows were
+    written, which is the order of training; a reader may return the files in any other.
+    """
+    # Files are numbered by the task that wrote them.
+    file_number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).cast("long")
+    position = F.shiftleft(file_number, 40) + F.col("_metadata.row_index")
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return with_token_ids(docs, ranks).select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"))
+    return with_token_ids(docs.withColumn("position", position), ranks).select(
+        "position", "doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [
@@ -66,7 +74,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of the prepared corpus."""
+    """Token ids of the prepared corpus; ``position`` gives the order of training."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, folder), name.replace(" ", "-"))

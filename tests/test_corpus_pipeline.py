@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
+from procura.llm.staging import staged
 
 DOCS = "doc_id long, text string, lang string, source string"
 
@@ -13,3 +16,19 @@ def test_only_near_copies_are_removed(spark):
     kept = [(r.doc_id, r.text) for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()]
     wanted = [(3, one + " more"), (7, two), (7, three), (None, one), (None, "no id"), (9, None)]
     assert sorted(kept, key=str) == sorted(wanted, key=str)
+
+
+def test_tokens_keep_the_order_of_training(spark):
+    # Made-up texts, longer ones last, so that the written files differ in size.
+    draw = random.Random(9)
+    rows = [(i, " ".join(f"w{draw.randrange(10**6)}" for _ in range(1 + i % 90)), "en", "abc"[i % 3]) for i in range(600)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files from few rows
+    try:
+        mix = corpus_pipeline.mixed(spark, spark.createDataFrame(rows, DOCS), "")
+        written, wanted = staged(mix, "mix"), [r.doc_id for r in mix.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(written.inputFiles()) > 1
+    tokens = corpus_pipeline.tokenized(spark, written, "").collect()
+    assert len({r.position for r in tokens}) == len(tokens)
+    assert [r.doc_id for r in sorted(tokens, key=lambda r: r.position)] == wanted
