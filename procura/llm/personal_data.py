@@ -18,6 +18,7 @@ ROUNDS = 2
 SUPPORT = 5  # different identifiers that a pattern must have stood before
 CONFIDENCE = 0.5  # least share of a pattern's occurrences that stand before an identifier of its kind
 _SPAN = "array<struct<kind:int,start:int,end:int>>"
+_SEED = "array<struct<kind:int,start:int,end:int,value:string,context:string>>"
 _MENTION = "array<struct<start:int,end:int,value:string,context:string>>"
 
 
@@ -57,7 +58,12 @@ KINDS: tuple[tuple[str, str, str, Callable[[Column], Column]], ...] = (
     ("card", r"[0-9](?:[\x20-]?[0-9])++", "[0-9]", _is_card),
     ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+", lambda value: F.length(_digits(value)).between(8, 15)),
 )
-_IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# Groups of digits joined by spaces, brackets, dots or hyphens, up to the first that ends in other punctuation; or
+# else one word with a digit or an @.
+_GROUPS = r"[+(]*+[0-9]++(?:[().-]++[0-9]++)*+\)?+"
+_JOINED = r"\x20++(?:[.-]\x20++)?+" + _GROUPS
+_IDENTIFIER = (rf"(?<!\S)(?:{_GROUPS}(?!\S)(?:{_JOINED}(?!\S))*+(?:{_JOINED}(?=[^\s\p{{L}}0-9@]++(?!\S)))?+"
+               r"|[^\s0-9@]*+[0-9@]\S*+)")
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -67,32 +73,32 @@ def _matches(text: Column, pattern: str) -> Column:
                     lambda match: match["hit"].isNotNull())
 
 
-def _spans(text: Column, kind: int) -> Column:
-    """Spans of one kind, in code points."""
+def _seeds(text: Column, kind: int) -> Column:
+    """Spans of one kind, in code points, with their text and the word before each."""
     _, pattern, needed, is_valid = KINDS[kind]
 
     def step(state: Column, match: Column) -> Column:
         start = state["at"] + F.char_length(match["gap"])
         end = start + F.char_length(match["hit"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(is_valid(match["hit"]), F.concat(state["found"], F.array(span))).otherwise(
-            state["found"]).alias("found"))
+        seed = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), match["hit"].alias("value"),
+                        _context(state["last"], match["gap"]).alias("context"))
+        return F.struct(end.alias("at"), match["hit"].alias("last"), F.when(
+            is_valid(match["hit"]), F.concat(state["found"], F.array(seed))).otherwise(state["found"]).alias("found"))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
+    empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.array().cast(_SEED).alias("found"))
     return F.when(text.rlike(needed), F.aggregate(_matches(text, pattern), empty, step, lambda state: state["found"])
-                  ).otherwise(F.array().cast(_SPAN))
+                  ).otherwise(F.array().cast(_SEED))
 
 
 def _mentions(text: Column) -> Column:
-    """Words with a digit or an ``@``, with the word before each on its line (digits as 9, lower case)."""
+    """What may be an identifier: runs of digit groups and words with a digit or an ``@``, with the word before each."""
     def step(state: Column, match: Column) -> Column:
         start = state["at"] + F.char_length(match["gap"])
         end = start + F.char_length(match["hit"])
-        before = F.regexp_extract(F.right(F.concat(state["last"], match["gap"]), F.lit(64)), r"(\S+)[ \t]*\z", 1)
         value = F.regexp_extract(match["hit"], r"[A-Za-z0-9+(](?:.*[A-Za-z0-9)])?", 0)
         from_ = start + F.greatest(F.position(value, match["hit"]) - 1, F.lit(0))
         mention = F.struct(from_.alias("start"), (from_ + F.char_length(value)).alias("end"), value.alias("value"),
-                           _as_context(before).alias("context"))
+                           _context(state["last"], match["gap"]).alias("context"))
         return F.struct(end.alias("at"), match["hit"].alias("last"), F.concat(state["found"], F.array(mention)).alias("found"))
 
     empty = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.array().cast(_MENTION).alias("found"))
@@ -100,16 +106,23 @@ def _mentions(text: Column) -> Column:
         _matches(text, _IDENTIFIER), empty, step, lambda state: state["found"])).otherwise(F.array().cast(_MENTION))
 
 
+def _context(last: Column, gap: Column) -> Column:
+    """The word on the same line before what follows ``last`` and ``gap``, opening brackets and quotes left out."""
+    return _as_context(F.regexp_extract(F.right(F.concat(last, gap), F.lit(64)), r"(?<!\S)(\S++)[ \t]++[(<\[\"']*+\z", 1))
+
+
 def _as_context(word: Column) -> Column:
+    """Lower case, with 9 for every digit."""
     return F.lower(F.translate(word, "012345678", "999999999"))
 
 
 def _discovered(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Spans ``(doc_id, content, kind, start, end)`` that learned contexts add to ``found(.., base, mentions)``."""
-    mentions = found.select("doc_id", "content", "base", F.explode("mentions").alias("m")).select(
-        "doc_id", "content", "m.*",
-        F.expr("get(filter(base, s -> s.start < m.end and s.end > m.start), 0).kind").alias("seed"))
-    mentions = staged(mentions, "mentions")
+    """Spans ``(doc_id, content, kind, start, end)`` that learned contexts add to ``found(.., seeds, mentions)``."""
+    fields = ["doc_id", "content", "m.start", "m.end", "m.value", "m.context"]
+    seeds = found.select("doc_id", "content", F.explode("seeds").alias("m")).select(*fields, F.col("m.kind").alias("seed"))
+    others = found.select("doc_id", "content", "seeds", F.explode("mentions").alias("m")).where(
+        "not exists(seeds, s -> s.start < m.end and s.end > m.start)").select(*fields, F.lit(None).cast("int").alias("seed"))
+    mentions = staged(seeds.union(others), "mentions")
     contexts = mentions.where("context <> ''").groupBy("context").count().where(F.col("count") >= SUPPORT)
     contexts = staged(contexts.select("context"), "contexts")
     words = docs.select(F.explode(F.split(_as_context(F.col("text")), r"\s+")).alias("context"))
@@ -143,11 +156,12 @@ def personal_data(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     text = F.col("text")
     found = staged(docs.select("doc_id", F.xxhash64("text").alias("content"), F.concat(
-        *[_spans(text, kind) for kind in range(len(KINDS))]).alias("base"), _mentions(text).alias("mentions")), "found")
+        *[_seeds(text, kind) for kind in range(len(KINDS))]).alias("seeds"), _mentions(text).alias("mentions")), "found")
     added = _discovered(docs, found).groupBy("doc_id", "content").agg(
         F.collect_list(F.struct("kind", "start", "end")).alias("added"))
     added = added.withColumnsRenamed({"doc_id": "_id", "content": "_content"})
-    return found.join(added, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content")), "left").select(
+    base = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
+    return found.select("doc_id", "content", base.alias("base")).join(added, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("content") == F.col("_content")), "left").select(
         "doc_id", "content", "base", F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(_SPAN)))).alias("spans"))
 
 

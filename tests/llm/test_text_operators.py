@@ -89,15 +89,18 @@ def test_personal_data_by_pattern_and_by_learned_context(spark):
     rows = [(i, f"Call me +1 ({300 + i}) 555-01{i:02d} now.", "en", "s", "x") for i in range(12)]
     rows += [(50, "Write to a.b@c.example.org, or 10.0.0.256 10.0.0.25", None, None, "x"),
              (51, "Card 4111 1111 1111 1111 or 4111 1111 1111 1112", None, None, "x"), (52, None, None, None, "x"),
-             (53, "call (415) 555-0199 at 9", None, None, "x"), (54, "Version 2.0 of 1984", None, None, "x")]
+             (53, "call (415) 555-0199 at 9", None, None, "x"), (54, "Version 2.0 of 1984", None, None, "x"),
+             (55, "Or call 020 7946 0958, 24 hours", None, None, "x"), (56, "call 12 people", None, None, "x")]
+    rows += [(100 + i, f"Please call +1 ({400 + i}) 555-01{i:02d}.", "en", "s", "x") for i in range(25)]
     docs = spark.createDataFrame(rows, DOCS)
     found = {r.doc_id: [(personal_data.KINDS[s.kind][0], s.start, s.end) for s in r.spans]
              for r in personal_data.personal_data(docs).collect()}
     assert found[0] == [("phone", 8, 25)] and found[50] == [("email", 9, 26), ("ip", 42, 51)]
     assert found[51] == [("card", 5, 24)] or found[51] == []
-    assert found[52] == found[54] == [] and found[53] == [("phone", 11, 19)]
+    assert found[52] == found[54] == [] and found[53] == [("phone", 5, 19)]
+    assert found[55] == [("phone", 8, 21)] and found[56] == []
     clean = {r.doc_id: r.text for r in personal_data.redacted(docs).collect()}
-    assert clean[0] == "Call me [PHONE] now." and clean[52] is None and len(clean) == len(rows)
+    assert clean[0] == "Call me [PHONE] now." and clean[53] == "call [PHONE] at 9" and clean[52] is None and len(clean) == len(rows)
 
 
 def test_quality_rules_reject_junk_and_keep_good_documents(spark):
