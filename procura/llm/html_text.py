@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -28,17 +29,22 @@ BOILERPLATE_WORDS = frozenset("""ad ads advert adverts advertisement advertising
 comment comments consent cookie cookies disqus footer form login masthead menu modal nav navbar navigation newsletter
 notice notices pagination popup promo promotion related reply replies search share sharing sidebar signup social
 sponsor sponsored subscribe toolbar widget""".split())
+# What readers write may be longer than the article, so it counts as the article only with the page's title in it.
+READER_WORDS = frozenset("comment comments disqus reply replies".split())
+# Elements kept beside the article's, whatever their length.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 # Elements whose end tag may be left out, with the open elements that their start tag ends.
 ENDED_BY_START = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                   "td": {"td", "th"}, "th": {"td", "th"}}
 PARAGRAPH_LENGTH = 25  # shorter runs of text give no points
+MARKED_WEIGHT = 0.2  # of points in an element that its class or id marks, but that is too large to leave out
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "points", "text", "linked")
+    __slots__ = ("tag", "parent", "skipped", "marks", "titled", "points", "text", "linked")
 
-    def __init__(self, tag: str, parent: "_Element | None", skipped: bool) -> None:
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: "_Element | None", skipped: bool, marks: frozenset[str] = frozenset()) -> None:
+        self.tag, self.parent, self.skipped, self.marks, self.titled = tag, parent, skipped, marks, False
         self.points, self.text, self.linked = 0.0, 0, 0
 
 
@@ -53,23 +59,50 @@ def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
             return True
-        if name in ("class", "id") and not BOILERPLATE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
     return False
 
 
+def _words(name: str) -> set[str]:
+    return set(re.split(r"[^a-z]+", name))
+
+
+def _marks(tag: str, attributes: str) -> set[str]:
+    """Class names and ids with a word for what is not part of an article."""
+    if not attributes or tag in ("html", "body", "article", "main"):
+        return set()
+    return {own for name, value in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id")
+            for own in value.strip("\"'").lower().split() if not BOILERPLATE_WORDS.isdisjoint(_words(own))}
+
+
+def _without_marked(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """``blocks`` outside marked elements; a mark over most of the page's paragraphs does not count."""
+    lengths: Counter[str] = Counter()
+    total, titled = 0, set()
+    for element, text, _ in blocks:
+        if element.tag == "h1":
+            titled |= element.marks
+        if len(text) >= PARAGRAPH_LENGTH:
+            total += len(text)
+            for mark in element.marks:
+                lengths[mark] += len(text)
+    large = {mark for mark, length in lengths.items() if 2 * length > total and (
+        length == total or mark in titled or READER_WORDS.isdisjoint(_words(mark)))}
+    return [block for block in blocks if block[0].marks <= large]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks of text in page order, one per line.
 
     Every run of text of some length gives a point, one more per comma and up to three for its length,
     to the element that holds it, half of them to the next one up and less to those above.  The sum is
     discounted by the share of text in links.  The element with most points is the article, with those
-    next to it that are not mostly links; inside an ``article`` or ``main`` element it is all of that.
-    Menus, forms, notices, comments and the like are left out by element, role, class or id.
+    next to it that hold a title, running text or a list, and all between these, if not mostly links; inside an ``article`` or ``main`` element it is all of that.
+    Menus, forms, notices, comments and the like are left out by element, role, class or id.  A class or
+    id that marks most of the page's paragraphs only lowers their points.
     """
     html = html or ""
     root = here = _Element("", None, False)
-    blocks: list[tuple[_Element, str]] = []
+    blocks: list[tuple[_Element, str, int]] = []
     run: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -78,17 +111,7 @@ def main_text(html: str | None) -> str:
         text = " ".join(unescape("".join(run)).split()) if run else ""
         run.clear()
         if text and not here.skipped:
-            blocks.append((here, text))
-            points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= PARAGRAPH_LENGTH else 0
-            element, level = here.parent if here.tag == "p" else here, 0
-            while element is not None:
-                element.points += points / (1 if level == 0 else 2 if level == 1 else 3 * level)
-                element, level = element.parent, level + 1
-            element = here
-            while element is not None:
-                element.text += len(text)
-                element.linked += min(linked, len(text))
-                element = element.parent
+            blocks.append((here, text, min(linked, len(text))))
         linked = 0
 
     def add(text: str) -> None:
@@ -125,15 +148,32 @@ def main_text(html: str | None) -> str:
         article = here
         while article is not root and article.tag not in ("article", "main"):
             article = article.parent
-        here = _Element(tag, here, here.skipped or _is_boilerplate(tag, token[4], article is not root))
+        marks = _marks(tag, token[4])
+        here = _Element(tag, here, here.skipped or _is_boilerplate(tag, token[4], article is not root),
+                        here.marks | marks if marks else here.marks)
     if at < len(html):
         add(html[at:])
     end_run()
+    blocks = _without_marked(blocks)
     if not blocks:
         return ""
 
+    for holder, text, in_links in blocks:
+        points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= PARAGRAPH_LENGTH else 0
+        points *= MARKED_WEIGHT if holder.marks else 1
+        element, level = holder.parent if holder.tag == "p" else holder, 0
+        while element is not None:
+            element.points += points / (1 if level == 0 else 2 if level == 1 else 3 * level)
+            element, level = element.parent, level + 1
+        element = holder
+        while element is not None:
+            element.text += len(text)
+            element.linked += in_links
+            element.titled |= holder.tag == "h1"
+            element = element.parent
+
     holders: dict[int, _Element] = {}
-    for element, _ in blocks:
+    for element, *_ in blocks:
         while element is not None and id(element) not in holders:
             holders[id(element)] = element
             element = element.parent
@@ -147,15 +187,18 @@ def main_text(html: str | None) -> str:
     if above is not None:
         kept = {id(above)}
     elif best.parent is not None:
-        kept |= {id(e) for e in holders.values() if e.parent is best.parent and 3 * e.linked < e.text
-                 and (e.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") or 5 * e.points >= best.points)}
+        # In page order, as holders are; text right in the parent belongs to none of them.
+        beside = [e for e in holders.values() if e.parent is best.parent and (e is best or 3 * e.linked < e.text)]
+        sure = [i for i, e in enumerate(beside)
+                if e is best or e.titled or e.tag in TEXT_TAGS or 5 * e.points >= best.points]
+        kept |= {id(e) for e in beside[sure[0]:sure[-1] + 1]}
 
     def is_kept(element: _Element | None) -> bool:
         while element is not None and id(element) not in kept:
             element = element.parent
         return element is not None
 
-    return "\n".join(text for element, text in blocks if is_kept(element))
+    return "\n".join(text for element, text, _ in blocks if is_kept(element))
 
 
 def article_text(html: Column) -> Column:

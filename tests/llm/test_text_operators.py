@@ -53,6 +53,21 @@ def test_article_is_kept_without_the_rest_of_the_page():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_article_survives_class_names_and_small_neighbours():
+    # Made-up pages.
+    first, second = "The first paragraph, which is long enough.", "The second paragraph, also with enough words."
+    remark = "<p>A remark of a reader, longer than all the rest, and on and on.</p>" * 9
+    for name in ("content has-sidebar", "elementor-widget-text-editor"):
+        page = f"<body><div class='{name}'><p>{first}</p><p>{second}</p></div><div class=sidebar><p>Other things to read here.</p></div>"
+        assert html_text.main_text(page) == f"{first}\n{second}"
+    parts = "".join(f"<div class='widget widget-text'><p>{text}</p></div>" for text in (first, second))
+    assert html_text.main_text(f"<body><div>{parts}</div>") == f"{first}\n{second}"
+    assert html_text.main_text(f"<div><p>{first}</p><p>{second}</p></div><div id=comments>{remark}</div>") == f"{first}\n{second}"
+    page = f"""<body><div><h1>Title</h1></div><div>Lead</div><div>{f'<p>{first}</p>' * 6}</div><h4>Part</h4><table><tr><td>Cell</table>
+      <div><a href=x>Elsewhere</a></div><ul><li>Item</ul>"""
+    assert html_text.main_text(page).split("\n") == ["Title", "Lead", *[first] * 6, "Part", "Cell", "Item"]
+
+
 def test_languages_from_text_and_context(spark):
     # Made-up sentences.
     rows = [(i, f"the cat and the dog went to the house number {i} " * 20, "en", "a", "x") for i in range(40)]
