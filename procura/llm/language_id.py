@@ -95,8 +95,9 @@ def with_language(docs: DataFrame, declared: Column, host: Column, suffix: Colum
         first = F.lower(F.regexp_extract(column, r"^\s*([A-Za-z]+)", 1))
         return F.when(first.isin(*languages), first)
 
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_column).alias("text"),
-                       code(declared).alias("declared"), host.alias("host"), code(suffix).alias("suffix"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c != text_column] or [F.lit(0)]
+    rows = docs.select(F.struct(*others).alias("row"), F.col(text_column).alias("text"), code(declared).alias("declared"),
+                       host.alias("host"), code(suffix).alias("suffix"))
     model = text_model(rows.select("text", "declared"), languages)
     priors = host_priors(rows.select("host", "suffix", "declared"), languages)
     size = len(languages)
@@ -126,7 +127,8 @@ def with_language(docs: DataFrame, declared: Column, host: Column, suffix: Colum
     joined = rows.join(priors.withColumnsRenamed({"host": "_host", "suffix": "_suffix"}), F.col("host").eqNullSafe(
         F.col("_host")) & F.col("suffix").eqNullSafe(F.col("_suffix")), "left")
     return joined.withColumn("detected", detect("text", "declared", "suffix", "prior")).select(
-        *[F.col(f"row.`{c}`") for c in docs.columns if c != "detected"], "detected")
+        *[F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in docs.columns if c != "detected"],
+        "detected")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +143,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     The suffix is a language folder that starts the path, or else the last part of the host's name.
     """
     pages = spark.read.parquet(f"{folder}/pages.parquet").withColumn("text", article_text(F.col("html")))
-    declared = F.regexp_extract(F.substring("html", 1, 2000), r"""(?i)<html[^>]*\blang=["']?([A-Za-z]+)""", 1)
+    first_tag = F.regexp_extract("html", r"(?i)<html\b[^>]*", 0)
+    declared = F.regexp_extract(first_tag, r"""(?i)\blang=["']?([A-Za-z]+)""", 1)
     host = F.regexp_extract("url", r"^[a-z]+://([^/:?#]+)", 1)
     path = F.regexp_extract("url", r"^[a-z]+://[^/]+/([a-z]{2})(?:[/?#]|$)", 1)
     suffix = F.when(path != "", path).otherwise(F.regexp_extract(host, r"\.([a-z]+)$", 1))

@@ -195,9 +195,13 @@ def _listed(spans: str) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])))
 
 
+def _count(spans: str, kind: int) -> Column:
+    # A second parameter of the lambda would be given the place of the span.
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in all documents: counts per kind and a digest of what the fixed patterns find, and all spans."""
     found = personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{name}")
-              for kind, (name, *_) in enumerate(KINDS)]
+    counts = [_count("base", kind).alias(f"n_{name}") for kind, (name, *_) in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(_listed("base"), 256).alias("base_sha256"), _listed("spans").alias("spans"))
