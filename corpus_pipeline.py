@@ -7,7 +7,9 @@ failed stage never costs more than that stage.
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +22,28 @@ from procura.llm.personal_data import redacted
 from procura.llm.staging import staged
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """The stage with further columns passed through it under neutral names, so that none clashes with its own."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+        neutral = [name if name in COLUMNS else f"further {i}" for i, name in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*neutral), folder).toDF(*docs.columns)
+
+    return run_stage
+
+
+@keeping_columns
 def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a known language; ``lang`` is set to what was found."""
     found = with_language(docs, F.col("lang"), F.col("source")).where("detected.accepted")
     return found.withColumn("lang", F.col("detected.language")).select(*docs.columns)
 
 
+@keeping_columns
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates (five-word shingles, 0.8 or more).
 
@@ -40,11 +58,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     return kept.select(*docs.columns).union(docs.where("doc_id is null"))
 
 
+@keeping_columns
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind."""
     return redacted(docs)
 
 
+@keeping_columns
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as, and in the order in which, the training mix uses them."""
     return mixed_documents(docs)
