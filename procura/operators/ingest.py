@@ -1,18 +1,20 @@
-"""Gated, idempotent loading of an extract delivery into a published warehouse.
+"""Gated, idempotent loading of deliveries into one lasting warehouse.
 
 Layout under a warehouse folder (shared storage):
 
-    loads/<table>/run_id=<run>/      accepted rows a run added to <table>
-    quarantine/<table>/run_id=<run>/ rows a run rejected
+    loads/<table>/run_id=<run>/      rows a run added to <table>, with a hash of their content
+    quarantine/<table>/run_id=<run>/ rows a run rejected, with the reasons
     ledger/findings/run_id=<run>/    one row per finding (table, row id, check, field)
-    ledger/reconciliations/          one row per run and table
-    ledger/runs/, ledger/steps/      run and step records
+    ledger/conflicts/run_id=<run>/   delivered ids that the warehouse holds with other content
+    ledger/reconciliations/          one row per run and table, counted from what was stored
+    ledger/runs/, ledger/steps/      run and step records, refused runs too
     ledger/publications/             one row per published run
 
-A table's current content is the union of its ``loads`` partitions whose run is
-published.  The publication row is written last, so a failed or interrupted run
-leaves rows on disk that no reader sees, and re-running a delivery inserts nothing
-because every id is compared with the published content first.
+A table's content is the union of its ``loads`` partitions whose run is published.  The
+publication row is written last and covers all tables of the delivery, so a refused,
+failed or interrupted run leaves nothing that a reader sees, and a repeated delivery
+inserts nothing because every id is compared with the published content first.  Loads
+into the same warehouse must follow each other.
 """
 
 from __future__ import annotations
@@ -20,22 +22,28 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from uuid import uuid4
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from procura.config import AsOf
 from procura.operators import quality
-from procura.sources.extracts import EVALUATION_ONLY, ROW_ID, SCHEMAS, Extracts, schema_of
+from procura.sources.extracts import EVALUATION_ONLY, SCHEMAS, Extracts
+
+PARALLEL_WRITES = 6
 
 FINDINGS_SCHEMA = "table_name string, row_id bigint, check_name string, field_name string"
 RECON_SCHEMA = (
     "run_id string, table_name string, source_rows bigint, rejected_rows bigint, loaded_rows bigint, "
-    "inserted_rows bigint, existing_rows bigint, conflict_rows bigint, skipped boolean, balanced boolean"
+    "inserted_rows bigint, existing_rows bigint, conflict_rows bigint, target_rows bigint, lost_rows bigint, "
+    "skipped boolean, balanced boolean"
 )
 RUNS_SCHEMA = (
     "run_id string, run_type string, run_reference string, as_of timestamp, started_at timestamp, "
@@ -43,6 +51,7 @@ RUNS_SCHEMA = (
     "loaded_rows bigint, inserted_rows bigint"
 )
 STEPS_SCHEMA = "run_id string, step_number int, step_name string, status string, row_count bigint"
+CONFLICTS_SCHEMA = "table_name string, row_id bigint, run_id string"
 PUBLICATIONS_SCHEMA = "run_id string, publication_reference string, published_at timestamp, payload_hash string"
 
 
@@ -77,12 +86,17 @@ def published_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     return read_or_empty(spark, ledger_path(warehouse, "publications"), PUBLICATIONS_SCHEMA).select("run_id")
 
 
-def published_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """Current content of a loaded table: rows of published runs only."""
-    loads = read_or_empty(spark, os.path.join(warehouse, "loads", table), SCHEMAS[table] + ", run_id string")
+def published_rows(spark: SparkSession, warehouse: str, table: str, schema: str) -> DataFrame:
+    """The fields of ``schema`` of a table's rows that published runs brought."""
+    loads = read_or_empty(spark, os.path.join(warehouse, "loads", table), schema + ", run_id string")
     return loads.join(published_runs(spark, warehouse), "run_id", "left_semi").drop("run_id")
 
 
+def published_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """Current content of a loaded extract."""
+    return published_rows(spark, warehouse, table, SCHEMAS[table])
+
+
 # --------------------------------------------------------------------------- idempotent load
 
 
@@ -147,36 +161,6 @@ def rejection_findings(tables: Extracts, as_of: AsOf) -> DataFrame:
     return out.distinct()
 
 
-def distinct_source(tables: Extracts, name: str) -> DataFrame:
-    if name == "receipt_transactions":
-        return tables.receipts
-    if name == "demand_requirements":
-        return tables.demand
-    if name == "case_commands":
-        return tables.commands
-    return tables.table(name)
-
-
-def bundle_reconciliation(tables: Extracts, findings: DataFrame) -> DataFrame:
-    """Per extract: distinct source rows, distinct rejected rows, rows to load, skipped and balanced."""
-    rejected = findings.select("table_name", "row_id").distinct().groupBy("table_name").agg(
-        F.count(F.lit(1)).alias("rejected_rows"))
-    counts = None
-    for name in SCHEMAS:
-        c = distinct_source(tables, name).agg(F.count(F.lit(1)).alias("source_rows")).select(
-            F.lit(name).alias("table_name"), "source_rows")
-        counts = c if counts is None else counts.unionByName(c)
-    j = counts.join(rejected, "table_name", "left").withColumn(
-        "rejected_rows", F.coalesce("rejected_rows", F.lit(0)).cast("bigint"))
-    skipped = F.col("table_name").isin(*EVALUATION_ONLY)
-    loaded = F.when(skipped, F.lit(0)).otherwise(F.col("source_rows") - F.col("rejected_rows")).cast("bigint")
-    return j.select(
-        "table_name", F.col("source_rows").cast("bigint"), "rejected_rows", loaded.alias("loaded_rows"),
-        skipped.alias("skipped"),
-        (skipped | (F.col("source_rows") == loaded + F.col("rejected_rows"))).alias("balanced"),
-    )
-
-
 def delivery_reference(base_dir: str, as_of: AsOf) -> str:
     digest = hashlib.sha256(f"{os.path.abspath(base_dir)}|{as_of.instant.isoformat()}".encode()).hexdigest()
     return f"LOAD-{digest[:12]}"
@@ -187,83 +171,152 @@ def new_attempt_id(reference: str) -> str:
     return f"{reference}-{uuid4().hex}"
 
 
-def ingest_bundle(tables: Extracts, warehouse: str, as_of: AsOf, reference: str | None = None) -> DataFrame:
-    """Check, quarantine, load, reconcile and publish one delivery; returns its reconciliation rows.
+def content_hash(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row's columns as JSON with NULLs kept, so equal rows and no others share it."""
+    row = F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    return F.sha2(row, 256)
+
+
+def judged_rows(delivered: DataFrame, stored: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Each different delivered row with its ``content_sha256``, the ``reasons`` to reject it, and its ``outcome``.
 
-    Rejected rows go to quarantine; accepted rows are compared by id with the
-    published tables (new inserted, equal skipped, changed content a conflict).  The
-    run is published only when every table balances and no id conflicts.
+    The first column is the id.  ``stored`` holds the id and content hash of every stored row, ``rejected`` an id
+    (``row_id``) and its ``reasons``.  A row is ``rejected``, else ``conflict`` if its id is stored or delivered with
+    other content, else ``existing`` or ``inserted``.
+    """
+    key = delivered.columns[0]
+    rows = delivered.withColumn("content_sha256", content_hash(delivered.columns)).dropDuplicates([key, "content_sha256"])
+    held = stored.select(F.col(key).alias("_stored"), F.col("content_sha256").alias("_content"))
+    joined = rows.join(held, F.col(key) == F.col("_stored"), "left")
+    if rejected is None:
+        joined = joined.withColumn("reasons", F.lit(None).cast("array<string>"))
+    else:
+        joined = joined.join(rejected.withColumnRenamed("row_id", "_rejected"), F.col(key) == F.col("_rejected"), "left")
+    versions = F.count(F.lit(1)).over(Window.partitionBy(key))
+    outcome = (
+        F.when(F.col("reasons").isNotNull(), F.lit("rejected"))
+        .when((versions > 1) | (F.col("_content") != F.col("content_sha256")), F.lit("conflict"))
+        .when(F.col("_stored").isNotNull(), F.lit("existing"))
+        .otherwise(F.lit("inserted"))
+    )
+    return joined.withColumn("outcome", outcome).drop("_stored", "_content", "_rejected")
+
+
+def append_rows(name: str, rows: DataFrame, path: str) -> None:
+    append(rows, path)
+
+
+def stored_counts(spark: SparkSession, warehouse: str, names: Iterable[str], run_id: str) -> dict[str, tuple[int, int]]:
+    """Per table, the rows that ``run_id`` stored and all that the table holds with them, as read back from storage."""
+    published = published_runs(spark, warehouse).withColumn("_published", F.lit(True))
+    parts = [read_or_empty(spark, os.path.join(warehouse, "loads", name), "run_id string").groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(name)) for name in names]
+    own = F.col("run_id") == run_id
+    rows = reduce(DataFrame.unionByName, parts).join(published, "run_id", "left").filter(own | F.col("_published")).groupBy(
+        "table_name").agg(F.sum(F.when(own, F.col("n")).otherwise(0)).alias("inserted"), F.sum("n").alias("held"))
+    return {row["table_name"]: (row["inserted"], row["held"]) for row in rows.collect()}
+
+
+def load_delivery(spark: SparkSession, frames: dict[str, DataFrame], warehouse: str, reference: str,
+                  findings: DataFrame | None = None, as_of: AsOf | None = None, skipped: Sequence[str] = (),
+                  write: Callable[[str, DataFrame, str], None] = append_rows) -> DataFrame:
+    """Load one delivery of several tables into the warehouse, wholly or not at all.
+
+    Rows named in ``findings`` go to quarantine.  The others are compared by id with the published
+    content.  If any id conflicts, nothing is stored.  Else ``write(name, rows, path)`` stores the new rows of
+    each table, and what really lies in storage is counted: a table is balanced when every delivered row was
+    rejected, held before or found stored.  Only a delivery whose tables all balance is published.
+    Tables in ``skipped`` are counted but never loaded.
+
+    Returns the reconciliation rows of the run, with ``published``.
     """
-    spark = tables.spark
     started = dt.datetime.now(dt.timezone.utc)
-    reference = reference or delivery_reference(tables.base_dir, as_of)
     run_id = new_attempt_id(reference)
+    own = f"run_id={run_id}"
+    rejected = None
+    if findings is not None:
+        path = os.path.join(ledger_path(warehouse, "findings"), own)
+        append(findings, path)
+        rejected = spark.read.schema(FINDINGS_SCHEMA).parquet(path).groupBy("table_name", "row_id").agg(
+            F.array_sort(F.collect_set("check_name")).alias("reasons"))
+
+    judged = {}
+    for name, rows in frames.items():
+        key = rows.columns[0]
+        stored = published_rows(spark, warehouse, name, f"{key} {dict(rows.dtypes)[key]}, content_sha256 string")
+        reasons = None if rejected is None else rejected.filter(F.col("table_name") == name).drop("table_name")
+        judged[name] = judged_rows(rows, stored, reasons).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = reduce(DataFrame.unionByName, [
+        rows.groupBy("outcome").agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(name))
+        for name, rows in judged.items()])
+    found = Counter({(row["table_name"], row["outcome"]): row["n"] for row in counts.collect()})
+
+    loaded = [name for name in frames if name not in skipped]
+    conflicts = [name for name in loaded if found[name, "conflict"]]
+
+    def quarantine(name: str) -> None:
+        if found[name, "rejected"]:
+            append(judged[name].filter(F.col("outcome") == "rejected").drop("outcome", "content_sha256"),
+                   os.path.join(warehouse, "quarantine", name, own))
+
+    def store(name: str) -> None:
+        if found[name, "inserted"]:
+            write(name, judged[name].filter(F.col("outcome") == "inserted").drop("outcome", "reasons"),
+                  os.path.join(warehouse, "loads", name, own))
+
+    # Tables are written side by side, so that small ones do not leave the cluster idle.
+    with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
+        list(pool.map(quarantine, frames))
+        if not conflicts:
+            list(pool.map(store, loaded))
+    if conflicts:
+        append(reduce(DataFrame.unionByName, [
+            judged[name].filter(F.col("outcome") == "conflict").select(
+                F.lit(name).alias("table_name"), F.col(frames[name].columns[0]).cast("bigint").alias("row_id"))
+            for name in conflicts]).distinct(), os.path.join(ledger_path(warehouse, "conflicts"), own))
+    for rows in judged.values():
+        rows.unpersist()
+
+    stored = stored_counts(spark, warehouse, loaded, run_id) if loaded else {}
+    recon = []
+    for name in frames:
+        source = sum(found[name, outcome] for outcome in ("rejected", "conflict", "existing", "inserted"))
+        inserted, held = stored.get(name, (0, 0))
+        skip = name in skipped
+        lost = 0 if skip or conflicts else source - found[name, "rejected"] - found[name, "existing"] - inserted
+        recon.append((run_id, name, source, found[name, "rejected"], 0 if skip else source - found[name, "rejected"],
+                      inserted, 0 if skip else found[name, "existing"], 0 if skip else found[name, "conflict"], held, lost,
+                      skip, lost == 0))
+    balanced = all(row[-1] for row in recon)
+    publishable = balanced and not conflicts
+    reason = None if publishable else "source_identity_conflict" if conflicts else "reconciliation_failed"
+    result = spark.createDataFrame(recon, RECON_SCHEMA)
+    append(result, ledger_path(warehouse, "reconciliations"))
 
-    findings = rejection_findings(tables, as_of).persist()
-    append(findings.withColumn("run_id", F.lit(run_id)), ledger_path(warehouse, "findings"), ["run_id"])
-    findings = spark.read.schema(FINDINGS_SCHEMA + ", run_id string").parquet(
-        ledger_path(warehouse, "findings")).filter(F.col("run_id") == run_id).drop("run_id")
-
-    recon = bundle_reconciliation(tables, findings)
-    per_table = []
-    for name in SCHEMAS:
-        rows = distinct_source(tables, name)
-        key = ROW_ID[name]
-        bad = findings.filter(F.col("table_name") == name).select(F.col("row_id").alias(key)).distinct()
-        append(rows.join(bad, key, "left_semi").withColumn("run_id", F.lit(run_id)),
-               os.path.join(warehouse, "quarantine", name), ["run_id"])
-        if name in EVALUATION_ONLY:
-            continue
-        accepted_rows = rows.join(bad, key, "left_anti")
-        # Compared once: the inserted rows are appended and the outcome counts read from the same rows.
-        outcomes = idempotent_load(accepted_rows, published_table(spark, warehouse, name), key).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        append(outcomes.filter(F.col("outcome") == "inserted").drop("outcome").withColumn("run_id", F.lit(run_id)),
-               os.path.join(warehouse, "loads", name), ["run_id"])
-        counts = outcomes.groupBy().agg(
-            F.count_if(F.col("outcome") == "inserted").alias("inserted_rows"),
-            F.count_if(F.col("outcome") == "existing").alias("existing_rows"),
-            F.count_if(F.col("outcome") == "conflict").alias("conflict_rows"),
-        ).first()
-        per_table.append((name, counts["inserted_rows"], counts["existing_rows"], counts["conflict_rows"]))
-        outcomes.unpersist()
-    load_counts = spark.createDataFrame(
-        per_table, "table_name string, inserted_rows bigint, existing_rows bigint, conflict_rows bigint")
-    full = recon.join(load_counts, "table_name", "left").select(
-        F.lit(run_id).alias("run_id"), "table_name", "source_rows", "rejected_rows", "loaded_rows",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("inserted_rows", "existing_rows", "conflict_rows")],
-        "skipped", "balanced",
-    )
-    append(full, ledger_path(warehouse, "reconciliations"))
-    written = spark.read.schema(RECON_SCHEMA).parquet(ledger_path(warehouse, "reconciliations")).filter(
-        F.col("run_id") == run_id)
-
-    verdict = written.agg(
-        F.bool_and("balanced").alias("balanced"),
-        F.sum("conflict_rows").alias("conflicts"),
-        F.sum("source_rows").alias("source_rows"),
-        F.sum("rejected_rows").alias("rejected_rows"),
-        F.sum("loaded_rows").alias("loaded_rows"),
-        F.sum("inserted_rows").alias("inserted_rows"),
-        F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct(
-            "table_name", "source_rows", "rejected_rows", "loaded_rows", "skipped", "balanced")))), 256).alias("hash"),
-    ).first()
-    publishable = bool(verdict["balanced"]) and int(verdict["conflicts"] or 0) == 0
-    reason = None if publishable else ("source_identity_conflict" if verdict["conflicts"] else "reconciliation_failed")
     finished = dt.datetime.now(dt.timezone.utc)
-    steps = [(run_id, i + 1, s, "succeeded", None) for i, s in enumerate(
-        ["read", "check", "quarantine", "load", "reconcile"])]
-    steps.append((run_id, 6, "publish", "succeeded" if publishable else "skipped", None))
-    append(spark.createDataFrame(steps, STEPS_SCHEMA), ledger_path(warehouse, "steps"))
+    names = ["read", "check", "quarantine", "load", "reconcile", "publish"]
+    append(spark.createDataFrame([
+        (run_id, i + 1, step, "skipped" if step == "publish" and not publishable else "succeeded", None)
+        for i, step in enumerate(names)], STEPS_SCHEMA), ledger_path(warehouse, "steps"))
+    totals = [sum(row[column] for row in recon) for column in (2, 3, 4, 5)]
     append(spark.createDataFrame(
-        [(run_id, "load", reference, as_of.instant, started, finished, "published" if publishable else "failed",
-          reason, verdict["source_rows"], verdict["rejected_rows"], verdict["loaded_rows"], verdict["inserted_rows"])],
-        RUNS_SCHEMA), ledger_path(warehouse, "runs"))
+        [(run_id, "load", reference, as_of.instant if as_of else None, started, finished,
+          "published" if publishable else "failed", reason, *totals)], RUNS_SCHEMA), ledger_path(warehouse, "runs"))
     if publishable:
-        append(spark.createDataFrame([(run_id, f"PUB-{run_id}", finished, verdict["hash"])], PUBLICATIONS_SCHEMA),
+        payload = hashlib.sha256(repr(sorted(row[1:] for row in recon)).encode()).hexdigest()
+        append(spark.createDataFrame([(run_id, f"PUB-{run_id}", finished, payload)], PUBLICATIONS_SCHEMA),
                ledger_path(warehouse, "publications"))
-    findings.unpersist()
-    return written
+    return result.withColumn("published", F.lit(publishable))
+
+
+def ingest_bundle(tables: Extracts, warehouse: str, as_of: AsOf, reference: str | None = None) -> DataFrame:
+    """Check one delivery of all extracts and load it; returns its reconciliation rows.
+
+    Rows that any check finds fault with are rejected; the outcome labels are checked but never loaded.
+    """
+    return load_delivery(
+        tables.spark, {name: tables.table(name) for name in SCHEMAS}, warehouse,
+        reference or delivery_reference(tables.base_dir, as_of), rejection_findings(tables, as_of), as_of, EVALUATION_ONLY)
 
 
 def run_ledgers(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:

@@ -12,7 +12,7 @@ from procura.config import AsOf, ScoringConfig
 from procura.operators import lifecycle, risk, supply
 from procura.operators.reporting import line_suppliers
 from procura.operators.versions import current_line_versions
-from procura.session import shared_folder
+from procura.session import lasting_folder
 from procura.sources.extracts import Extracts
 
 
@@ -66,6 +66,6 @@ class Delivery:
         return line_suppliers(self.tables.po_line_versions, self.tables.po_versions)
 
     def warehouse(self) -> str:
-        """This delivery's warehouse folder inside the session's shared checkpoint folder."""
+        """This delivery's warehouse, which later applications with the same checkpoint folder go on with."""
         key = hashlib.sha256(os.path.abspath(self.base_dir).encode()).hexdigest()[:12]
-        return shared_folder(self.spark, f"procura-warehouse-{key}")
+        return lasting_folder(self.spark, f"procura-warehouse-{key}")

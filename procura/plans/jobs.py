@@ -8,6 +8,7 @@ warehouse under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ from procura.operators import (
     supply,
     versions,
 )
+from procura.operators.case_history import apply_commands
+from procura.operators.case_opening import open_cases, opening_outcomes
 from procura.plans.context import Delivery
 from procura.session import shared_folder
 from procura.sources import csv_bundle, delivery
@@ -476,6 +479,20 @@ def opening_decision(spark: SparkSession, folder: str) -> DataFrame:
         "po_line_id", "site_id", "score", "opening_basis", "disposition", "linked_episode_id")
 
 
+def case_opening(spark: SparkSession, folder: str) -> DataFrame:
+    """Open a case for every scored line that qualifies, and link those that have one already.
+
+    The delivery's commands go into its case history first, so that their cases count.  A repeated run opens no
+    further case.
+    """
+    d = Delivery(spark, folder)
+    lines = opening_outcomes(d.decided, lifecycle.open_episodes(d.projection)).persist()
+    history = os.path.join(d.warehouse(), "case_history")
+    apply_commands(d.tables.case_commands, d.tables.users, history)
+    open_cases(lines, d.tables.users, history, d.as_of)
+    return lines
+
+
 def input_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
     """SHA-256 of each candidate's scoring input and rule version."""
     return Delivery(spark, folder).scored.select("po_line_id", "site_id", "input_fingerprint")
@@ -759,15 +776,11 @@ def outcome_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_files(folder: str, name: str) -> str:
     """Glob of every delivery file of one extract in ``folder``: ``<name>.parquet`` and later ones
     such as ``<name>-0002.parquet``.  A file stream source needs a folder or a glob, not a file."""
-    import os
-
     return os.path.join(folder, f"{name}*.parquet")
 
 
 def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Receipt extracts of the folder ingested as a file stream; accepted receipts, each once."""
-    import os
-
     from procura.streaming.receipts import ingest_receipt_stream
 
     d = Delivery(spark, folder)
@@ -779,8 +792,6 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Case commands of the folder replayed as a stream with episode state kept between batches."""
-    import os
-
     from procura.streaming.commands import run_command_stream
 
     d = Delivery(spark, folder)

@@ -54,3 +54,11 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
     return os.path.join(base, name)
+
+
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A sub-folder of the configured checkpoint folder that later applications find again.
+
+    Spark gives each application a checkpoint folder of its own inside the configured one.
+    """
+    return os.path.join(os.path.dirname(shared_folder(spark, "").rstrip("/")), name)
