@@ -382,6 +382,7 @@ def line_conditions(lines: DataFrame, receipts: DataFrame, schedules: DataFrame)
         "po_line_id", "site_id", "product_id", "line_status",
         (F.coalesce("schedule_keys", F.lit(0)) >= 2).alias("is_split"),
         ((alloc > 0) & (alloc < F.col("quantity_basis"))).alias("is_partial"),
+        F.coalesce(alloc >= F.col("quantity_basis"), F.lit(False)).alias("is_complete"),
         F.coalesce(F.col("expected_receipt_date") > F.col("need_date"), F.lit(False)).alias("is_late"),
         ((F.coalesce("_rev", F.lit(0)) + F.coalesce("_cor", F.lit(0))) > 0).alias("is_corrected"),
         (F.coalesce("_rev", F.lit(0)) == 1).alias("has_reversal"),

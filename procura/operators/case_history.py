@@ -48,6 +48,9 @@ CASES_SCHEMA = (
     "episode_id bigint, po_line_id bigint, site_id int, current_state string, current_owner_user_id bigint, "
     "candidate_score decimal(5,2), severity string, opened_at timestamp, closed_at timestamp, commands_judged int, "
     "events_stored int, batch_number int")
+SUMMARY_SCHEMA = (
+    "episode_id bigint, accepted_commands bigint, replayed_commands bigint, refused_commands bigint, new_events bigint, "
+    "total_events bigint, current_state string, current_owner_user_id bigint")
 COMMITS_SCHEMA = "batch string, batch_number int, committed_at timestamp, commands bigint"
 
 
@@ -161,6 +164,8 @@ def apply_commands(commands: DataFrame, users: DataFrame, history: str) -> DataF
     spark = commands.sparkSession
     stored = judged_commands(spark, history)
     new = commands.dropDuplicates(["command_id"]).join(stored.select("command_id"), "command_id", "left_anti")
+    if new.isEmpty():
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
     before = current_cases(spark, history)
     number = read_or_empty(spark, os.path.join(history, "commits"), COMMITS_SCHEMA).count() + 1
     batch = f"{number}-{uuid4().hex}"
@@ -178,10 +183,8 @@ def apply_commands(commands: DataFrame, users: DataFrame, history: str) -> DataF
         "event_sequence", F.col("event_sequence") + F.coalesce("_earlier", F.lit(0))).drop("_earlier")
     events = written("events", events, EVENTS_SCHEMA)
     cases = written("cases", _cases_after(judged, events, before, number), CASES_SCHEMA)
-    total = judged.count()
-    if total:
-        append(spark.createDataFrame([(batch, number, dt.datetime.now(dt.timezone.utc), total)], COMMITS_SCHEMA),
-               os.path.join(history, "commits"))
+    append(spark.createDataFrame([(batch, number, dt.datetime.now(dt.timezone.utc), judged.count())], COMMITS_SCHEMA),
+           os.path.join(history, "commits"))
     counts = judged.groupBy("episode_id").agg(*[
         F.count_if(F.col("outcome") == outcome).alias(f"{outcome}_commands") for outcome in (ACCEPTED, REPLAYED, REFUSED)])
     added = events.groupBy("episode_id").agg(F.count(F.lit(1)).alias("new_events"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from procura.config import AsOf
 from procura.functions.columns import days_between, hours_between, latest_by
 from procura.functions.fold import fold_sorted_groups
+from procura.functions.scan import spread_running_sums
 
 STATES = ("open", "assigned", "investigating", "action_agreed", "monitoring", "resolved", "closed", "suppressed")
 
@@ -582,3 +583,33 @@ def kpi_lifecycle(projection: DataFrame, events: DataFrame, as_of: AsOf) -> Data
         (F.sum(F.when(resolved & (F.col("reopened") == 1), 1).otherwise(0))
          / F.nullif(F.sum(resolved.cast("int")), F.lit(0))).cast("double").alias("reopen_rate"),
     )
+
+
+def lifecycle_bottlenecks(replayed: DataFrame, as_of: AsOf) -> DataFrame:
+    """Per state but closed: its stays, how many still run, and how long they last in hours.
+
+    A stay lasts from the command that brought a case into the state to the next one that changed its state.  Stays
+    that begin after as-of are left out; those without an end by then are running.  A case can stay several times.
+    """
+    t = F.lit(as_of.instant)
+    moves = accepted(replayed).filter(~F.col("state_after").eqNullSafe(F.col("state_before")))
+    following = F.lead("effective_at").over(Window.partitionBy("episode_id").orderBy("replay_order"))
+    stays = moves.select(
+        F.col("state_after").alias("state"), "episode_id", "replay_order", F.col("effective_at").alias("started"),
+        following.alias("ended")).filter((F.col("started") <= t) & (F.col("state") != "closed"))
+    running = F.coalesce(F.col("ended") > t, F.lit(True))
+    stays = stays.select("*", running.alias("running"), F.when(~running, hours_between("ended", "started")).alias("hours"))
+    # The median is exact, from the places of the middle stays; a state's stays never meet in one task.
+    finished = stays.filter(~F.col("running")).select("state", "hours", "episode_id", "replay_order")
+    placed = spread_running_sums(
+        finished, ["state"], [F.col("hours"), F.col("episode_id"), F.col("replay_order")], {"place": F.lit(1)})
+    sizes = finished.groupBy("state").agg(F.count(F.lit(1)).alias("n"))
+    medians = placed.join(sizes, "state").filter(
+        F.abs(2 * F.col("place") - F.col("n") - 1) <= 1).groupBy("state").agg(F.avg("hours").alias("median_hours"))
+    return stays.groupBy("state").agg(
+        F.count(F.lit(1)).alias("stay_count"), F.count_distinct("episode_id").alias("episode_count"),
+        F.count_if("running").alias("running_count"), F.avg("hours").alias("mean_hours"),
+        F.min(F.when(F.col("running"), F.col("started"))).alias("oldest"),
+    ).join(medians, "state", "left").select(
+        "state", "stay_count", "episode_count", "running_count", "mean_hours", "median_hours",
+        hours_between(t, "oldest").alias("longest_running_hours"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from procura.config import AsOf, ScoringConfig
 from procura.operators import lifecycle, risk, supply
+from procura.operators.case_history import apply_commands
 from procura.operators.reporting import line_suppliers
 from procura.operators.versions import current_line_versions
 from procura.session import lasting_folder
@@ -69,3 +70,9 @@ class Delivery:
         """This delivery's warehouse, which later applications with the same checkpoint folder go on with."""
         key = hashlib.sha256(os.path.abspath(self.base_dir).encode()).hexdigest()[:12]
         return lasting_folder(self.spark, f"procura-warehouse-{key}")
+
+    def case_history(self) -> str:
+        """The lasting history of this delivery's cases, with all of its commands applied."""
+        history = os.path.join(self.warehouse(), "case_history")
+        apply_commands(self.tables.case_commands, self.tables.users, history)
+        return history

@@ -24,11 +24,12 @@ from procura.operators import (
     quality,
     reporting,
     risk,
+    scenarios,
     supplier,
     supply,
     versions,
 )
-from procura.operators.case_history import apply_commands
+from procura.operators.case_history import judged_commands
 from procura.operators.case_opening import open_cases, opening_outcomes
 from procura.plans.context import Delivery
 from procura.session import shared_folder
@@ -208,9 +209,14 @@ def run_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lifecycle_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Every case command accepted, replayed or refused, with the states around it."""
-    r = Delivery(spark, folder).replayed
-    return r.select("episode_id", "command_id", "command", "outcome", "state_before", "state_after")
+    """Every case command accepted, replayed or refused, with the states around it.
+
+    Events, refusals and current cases are kept in the delivery's lasting case history; commands it holds already
+    are not judged again.
+    """
+    d = Delivery(spark, folder)
+    judged = judged_commands(spark, d.case_history())
+    return judged.join(d.tables.case_commands.select("command_id").distinct(), "command_id", "left_semi").select("episode_id", "command_id", "command", "outcome", "state_before", "state_after")
 
 
 def episode_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,6 +286,12 @@ def latest_action_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.latest_action_agreement(Delivery(spark, folder).replayed)
 
 
+def lifecycle_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where cases get stuck: how long they stay in each state, and how many are still there."""
+    d = Delivery(spark, folder)
+    return lifecycle.lifecycle_bottlenecks(d.replayed, d.as_of)
+
+
 def sla_status(spark: SparkSession, folder: str) -> DataFrame:
     """Service-level status per episode from its action due times."""
     d = Delivery(spark, folder)
@@ -487,9 +499,7 @@ def case_opening(spark: SparkSession, folder: str) -> DataFrame:
     """
     d = Delivery(spark, folder)
     lines = opening_outcomes(d.decided, lifecycle.open_episodes(d.projection)).persist()
-    history = os.path.join(d.warehouse(), "case_history")
-    apply_commands(d.tables.case_commands, d.tables.users, history)
-    open_cases(lines, d.tables.users, history, d.as_of)
+    open_cases(lines, d.tables.users, d.case_history(), d.as_of)
     return lines
 
 
@@ -747,9 +757,11 @@ def distribution_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_evidence(spark: SparkSession, folder: str) -> DataFrame:
-    """Per current line, which supply conditions its facts show."""
-    t = Delivery(spark, folder).tables
-    return allocation.line_conditions(t.po_line_versions, t.receipts, t.delivery_schedules)
+    """For every scenario that an order line is tagged with, whether the line shows its condition."""
+    d = Delivery(spark, folder)
+    return scenarios.scenario_evidence(
+        d.tables, spark.read.parquet(os.path.join(folder, "line_scenario_tags.parquet")),
+        spark.read.parquet(os.path.join(folder, "scenario_registry.parquet")), d.as_of)
 
 
 def outcome_confusion(spark: SparkSession, folder: str) -> DataFrame:
