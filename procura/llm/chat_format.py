@@ -33,10 +33,21 @@ STEPS = 4096  # parts of a conversation decoded together
 
 
 def spoken_parts(role: str | None, text: str | None) -> list[tuple[int, str]]:
-    """A turn's parts, cut at speaker labels: the marked role (-1 if none) and the text of each."""
+    """A turn's parts, cut at speaker labels: the marked role (-1 if none) and the text of each.
+
+    In a turn that names its speaker, a label is taken for one only if the text starts with a label and the speaker
+    is among those named, or several are.  Else it is text, as in a list of answers or a note on a call.
+    """
     text, marked = text or "", NAMES.get((role or "").strip().lower(), -1)
     parts, at = [], 0
-    for label in _LABEL.finditer(text):
+    labels = list(_LABEL.finditer(text))
+    if marked >= 0 and labels:
+        named = [NAMES[label[1].lower()] for label in labels]
+        if text[:labels[0].start()].strip() or len({marked, *named}) == 2 and marked not in named:
+            labels = []
+        else:
+            labels = [label for i, label in enumerate(labels) if i == 0 or named[i] != named[i - 1]]
+    for label in labels:
         if text[at:label.start()].strip():
             parts.append((marked, text[at:label.start()].strip()))
         marked, at = NAMES[label[1].lower()], label.end()

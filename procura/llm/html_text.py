@@ -31,21 +31,23 @@ notice notices pagination popup promo promotion related reply replies search sha
 sponsor sponsored subscribe toolbar widget""".split())
 # What readers write may be longer than the article, so it counts as the article only with the page's title in it.
 READER_WORDS = frozenset("comment comments disqus reply replies".split())
-# Elements kept beside the article's, whatever their length.
-TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
+SINGLE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 # Elements whose end tag may be left out, with the open elements that their start tag ends.
 ENDED_BY_START = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                   "td": {"td", "th"}, "th": {"td", "th"}}
 PARAGRAPH_LENGTH = 25  # shorter runs of text give no points
+LEVELS = 20  # elements above a run of text that it gives points to
 MARKED_WEIGHT = 0.2  # of points in an element that its class or id marks, but that is too large to leave out
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "marks", "titled", "points", "text", "linked")
+    __slots__ = ("tag", "parent", "skipped", "marks", "article", "points", "text", "linked")
 
     def __init__(self, tag: str, parent: "_Element | None", skipped: bool, marks: frozenset[str] = frozenset()) -> None:
-        self.tag, self.parent, self.skipped, self.marks, self.titled = tag, parent, skipped, marks, False
+        self.tag, self.parent, self.skipped, self.marks = tag, parent, skipped, marks
         self.points, self.text, self.linked = 0.0, 0, 0
+        # The outermost article around it, if any.
+        self.article = parent and parent.article or (self if tag in ("article", "main") else None)
 
 
 def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
@@ -70,8 +72,11 @@ def _marks(tag: str, attributes: str) -> set[str]:
     """Class names and ids with a word for what is not part of an article."""
     if not attributes or tag in ("html", "body", "article", "main"):
         return set()
-    return {own for name, value in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id")
-            for own in value.strip("\"'").lower().split() if not BOILERPLATE_WORDS.isdisjoint(_words(own))}
+    names = {own for name, value in _ATTRIBUTE.findall(attributes) if name.lower() in ("class", "id")
+             for own in value.strip("\"'").lower().split()}
+    if tag in SINGLE_TAGS:  # their names may tell what the text is about, as "related-work" or "share-price"
+        return names & BOILERPLATE_WORDS
+    return {own for own in names if not BOILERPLATE_WORDS.isdisjoint(_words(own))}
 
 
 def _without_marked(blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
@@ -95,13 +100,14 @@ def main_text(html: str | None) -> str:
 
     Every run of text of some length gives a point, one more per comma and up to three for its length,
     to the element that holds it, half of them to the next one up and less to those above.  The sum is
-    discounted by the share of text in links.  The element with most points is the article, with those
-    next to it that hold a title, running text or a list, and all between these, if not mostly links; inside an ``article`` or ``main`` element it is all of that.
+    discounted by the share of text in links.  The element with most points is the article, with all next
+    to it that are not mostly links; inside an ``article`` or ``main`` element it is all of that.
     Menus, forms, notices, comments and the like are left out by element, role, class or id.  A class or
     id that marks most of the page's paragraphs only lowers their points.
     """
     html = html or ""
     root = here = _Element("", None, False)
+    elements = [root]
     blocks: list[tuple[_Element, str, int]] = []
     run: list[str] = []
     linked, in_link, at = 0, False, 0
@@ -145,12 +151,10 @@ def main_text(html: str | None) -> str:
             here = here.parent
         if tag in VOID:
             continue
-        article = here
-        while article is not root and article.tag not in ("article", "main"):
-            article = article.parent
         marks = _marks(tag, token[4])
-        here = _Element(tag, here, here.skipped or _is_boilerplate(tag, token[4], article is not root),
+        here = _Element(tag, here, here.skipped or _is_boilerplate(tag, token[4], here.article is not None),
                         here.marks | marks if marks else here.marks)
+        elements.append(here)
     if at < len(html):
         add(html[at:])
     end_run()
@@ -162,43 +166,27 @@ def main_text(html: str | None) -> str:
         points = 1 + text.count(",") + min(len(text) / 100, 3) if len(text) >= PARAGRAPH_LENGTH else 0
         points *= MARKED_WEIGHT if holder.marks else 1
         element, level = holder.parent if holder.tag == "p" else holder, 0
-        while element is not None:
+        while element is not None and level < LEVELS:
             element.points += points / (1 if level == 0 else 2 if level == 1 else 3 * level)
             element, level = element.parent, level + 1
-        element = holder
-        while element is not None:
-            element.text += len(text)
-            element.linked += in_links
-            element.titled |= holder.tag == "h1"
-            element = element.parent
-
-    holders: dict[int, _Element] = {}
-    for element, *_ in blocks:
-        while element is not None and id(element) not in holders:
-            holders[id(element)] = element
-            element = element.parent
-    best = max((e for e in holders.values() if e.tag != "p" or e.parent is root),
+        holder.text += len(text)
+        holder.linked += in_links
+    for element in reversed(elements[1:]):  # those inside come after those around them
+        element.parent.text += element.text
+        element.parent.linked += element.linked
+
+    holders = [element for element in elements if element.text]
+    best = max((e for e in holders if e.tag != "p" or e.parent is root),
                key=lambda e: e.points * (1 - e.linked / max(1, e.text)))
     if best.points == 0:
         best = root
-    kept, above = {id(best)}, best
-    while above is not None and above.tag not in ("article", "main"):
-        above = above.parent
-    if above is not None:
-        kept = {id(above)}
-    elif best.parent is not None:
-        # In page order, as holders are; text right in the parent belongs to none of them.
-        beside = [e for e in holders.values() if e.parent is best.parent and (e is best or 3 * e.linked < e.text)]
-        sure = [i for i, e in enumerate(beside)
-                if e is best or e.titled or e.tag in TEXT_TAGS or 5 * e.points >= best.points]
-        kept |= {id(e) for e in beside[sure[0]:sure[-1] + 1]}
-
-    def is_kept(element: _Element | None) -> bool:
-        while element is not None and id(element) not in kept:
-            element = element.parent
-        return element is not None
-
-    return "\n".join(text for element, text, _ in blocks if is_kept(element))
+    kept = {id(best.article or best)}
+    if best.article is None and best.parent is not None:
+        kept |= {id(e) for e in holders if e.parent is best.parent and 3 * e.linked < e.text}
+    for element in elements[1:]:
+        if id(element.parent) in kept:
+            kept.add(id(element))
+    return "\n".join(text for element, text, _ in blocks if id(element) in kept)
 
 
 def article_text(html: Column) -> Column:

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import time
 
 import pytest
 import tiktoken
@@ -184,3 +185,28 @@ def test_speakers_are_recovered_in_one_or_many_stretches(spark, monkeypatch):
     assert [roles[2, 0, p] for p in range(3)] == ["user", "assistant", "user"]
     assert all(roles[9, i, 0] == ("user", "assistant")[i % 2] for i in range(50))
     assert (2, 0, 1, "assistant", "<|assistant|>\nHi.\n<|end|>") in results[0]
+
+
+def test_article_keeps_parts_named_like_boilerplate_and_small_sections():
+    # Made-up pages.
+    text = "A paragraph of the article, which is long enough."
+    page = f"""<article><p>{text}</p><h2 id="related-work">Related work</h2><p class="share-price">{text}</p>
+      <h2 id="search-results">Results</h2><p class="ad">Buy this, and that, and all the other things.</p></article>"""
+    assert html_text.main_text(page).split("\n") == [text, "Related work", text, "Results"]
+    page = f"<div>Lead</div><section>{f'<p>{text}</p>' * 6}</section><section><p>{text}</p></section><div>The end.</div>"
+    assert html_text.main_text(page).split("\n") == ["Lead", *[text] * 7, "The end."]
+
+
+def test_deeply_nested_page_takes_time_in_proportion():
+    start = time.process_time()
+    assert html_text.main_text("<ul><li>word" * 4000).count("word") == 4000
+    assert time.process_time() - start < 1
+
+
+def test_labels_inside_a_turn_with_a_speaker_stay():
+    # Made-up turns.
+    assert chat_format.spoken_parts("assistant", "Pick one:\nA: red\nB: blue") == [(2, "Pick one:\nA: red\nB: blue")]
+    assert chat_format.spoken_parts("user", "Agent: Smith called me") == [(1, "Agent: Smith called me")]
+    assert chat_format.spoken_parts("assistant", "Assistant: Pick one\nA: red") == [(2, "Pick one\nA: red")]
+    assert chat_format.spoken_parts("user", "User: hello\nAssistant: hi") == [(1, "hello"), (2, "hi")]
+    assert chat_format.spoken_parts(None, "Human: hello\nAI: hi") == [(1, "hello"), (2, "hi")]
