@@ -31,6 +31,7 @@ from procura.operators import (
 )
 from procura.operators.case_history import judged_commands
 from procura.operators.case_opening import open_cases, opening_outcomes
+from procura.operators.risk_history import risk_history as score_history
 from procura.plans.context import Delivery
 from procura.session import shared_folder
 from procura.sources import csv_bundle, delivery
@@ -491,6 +492,11 @@ def opening_decision(spark: SparkSession, folder: str) -> DataFrame:
         "po_line_id", "site_id", "score", "opening_basis", "disposition", "linked_episode_id")
 
 
+def risk_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of the open lines as it was known at each of the last six month-ends, and how it moved."""
+    return score_history(Delivery(spark, folder).tables)
+
+
 def case_opening(spark: SparkSession, folder: str) -> DataFrame:
     """Open a case for every scored line that qualifies, and link those that have one already.
 
