@@ -67,8 +67,14 @@ class Delivery:
         return line_suppliers(self.tables.po_line_versions, self.tables.po_versions)
 
     def warehouse(self) -> str:
-        """This delivery's warehouse, which later applications with the same checkpoint folder go on with."""
-        key = hashlib.sha256(os.path.abspath(self.base_dir).encode()).hexdigest()[:12]
+        """This delivery's warehouse, which later applications with the same checkpoint folder go on with.
+
+        It belongs to the folder and its files as they are: another delivery in the same place gets its own.
+        """
+        pattern = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.base_dir, "*.parquet"))
+        files = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+        state = sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files)
+        key = hashlib.sha256(f"{os.path.abspath(self.base_dir)} {state}".encode()).hexdigest()[:12]
         return lasting_folder(self.spark, f"procura-warehouse-{key}")
 
     def case_history(self) -> str:

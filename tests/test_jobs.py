@@ -10,6 +10,7 @@ from procura.operators import quality
 from procura.plans import jobs
 from procura.plans.context import Delivery
 from procura.plans.scoring import persist_scoring_run
+from procura.session import shared_folder
 
 
 def test_stable_id_equals_python_uuid5(spark):
@@ -23,7 +24,7 @@ def test_stable_id_equals_python_uuid5(spark):
 
 def test_scoring_rerun_inserts_nothing(spark, small):
     d = Delivery(spark, small)
-    warehouse = d.warehouse() + "-rerun-test"
+    warehouse = shared_folder(spark, f"scores-{uuid.uuid4().hex}")
     first = persist_scoring_run(d.decided, warehouse, "RUN-A").first()
     second = persist_scoring_run(d.decided, warehouse, "RUN-A").first()
     assert first["inserted"] == first["evaluated"] > 0
@@ -65,3 +66,12 @@ def test_score_is_within_bounds_and_has_twelve_components(spark, small):
     scored = Delivery(spark, small).scored
     assert scored.filter((F.col("score") < 0) | (F.col("score") > 100)).count() == 0
     assert scored.filter(F.size("components") != 12).count() == 0
+
+
+def test_another_delivery_in_the_same_folder_has_its_own_warehouse(spark, tmp_path):
+    folder = str(tmp_path / "delivery")
+    spark.range(3).write.parquet(f"{folder}/users.parquet")
+    first = Delivery(spark, folder).warehouse()
+    assert Delivery(spark, folder).warehouse() == first
+    spark.range(4).write.parquet(f"{folder}/more.parquet")
+    assert Delivery(spark, folder).warehouse() != first
