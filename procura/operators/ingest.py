@@ -359,11 +359,12 @@ def kpi_run_health(report: DataFrame) -> DataFrame:
 
 
 def run_status(ledgers: dict[str, DataFrame], run_id: str | None = None) -> DataFrame:
-    """Latest run, latest publication and the reconciliation rows of a named (default: latest) run, in long form."""
+    """Latest run, latest publication and the reconciliation rows of a named run (default: latest load), in long form."""
     runs = ledgers["runs"]
-    latest = runs.orderBy(F.col("finished_at").desc(), F.col("run_id").desc()).limit(1)
+    newest = [F.col("finished_at").desc(), F.col("run_id").desc()]
+    latest = runs.orderBy(*newest).limit(1)
     latest_pub = ledgers["publications"].orderBy(F.col("published_at").desc(), F.col("run_id").desc()).limit(1)
-    named = runs.filter(F.col("run_id") == run_id) if run_id else latest
+    named = runs.filter(F.col("run_id") == run_id) if run_id else runs.filter("run_type = 'load'").orderBy(*newest).limit(1)
     recon = ledgers["reconciliations"].join(named.select("run_id"), "run_id", "left_semi")
     return (
         latest.select(F.lit("latest_run").alias("entry"), "run_id", F.lit(None).cast("string").alias("table_name"),
