@@ -6,10 +6,11 @@ and signals with what happened later.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from procura.config import AsOf
+from procura.operators.risk import BANDS, RULES, TRIGGERED
 from procura.operators.versions import ACTIVE_STATUSES, current_line_versions
 
 CLASSES = ("true_positive", "false_positive", "false_negative", "true_negative")
@@ -44,6 +45,33 @@ def score_outcome_confusion(decisions: DataFrame, outcomes: DataFrame) -> DataFr
     return confusion_counts(j, F.col("opening_basis").isNotNull(), F.col("adverse_realised"))
 
 
+def outcome_evaluation(scored: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How well each severity band and each triggered rule picks out the lines that went wrong.
+
+    Covers scored lines with an outcome; ``scored`` has their ``band`` and ``components``.  A line belongs to its band
+    and to every rule that triggered, even if a cap cut its points.  ``adverse_rate`` is the share of a group's lines
+    that went wrong, ``adverse_share`` the share of all lines gone wrong that the group holds; both are NULL where
+    there is nothing to divide by.  A group without lines keeps its row.
+    """
+    happened = {"adverse_count": "adverse_realised", "late_count": "material_late", "stockout_count": "attributed_stockout"}
+    labels = outcomes.groupBy("po_line_id").agg(*[F.bool_or(c).alias(c) for c in happened.values()])
+    triggered = F.filter("components", lambda c: c["availability_status"] == TRIGGERED)
+    groups = F.concat(
+        F.array(F.struct(F.lit("band").alias("dimension"), F.col("band").alias("value"))),
+        F.transform(triggered, lambda c: F.struct(F.lit("rule").alias("dimension"), c["component_code"].alias("value"))))
+    counts = scored.join(labels, "po_line_id").select(F.inline(groups), *happened.values()).groupBy(
+        "dimension", "value").agg(
+        F.count(F.lit(1)).alias("line_count"), *[F.count_if(c).alias(name) for name, c in happened.items()])
+    every = scored.sparkSession.createDataFrame(
+        [("band", band) for band in BANDS] + [("rule", rule.code) for rule in RULES], "dimension string, value string")
+    table = every.join(counts, ["dimension", "value"], "left").fillna(0)
+    adverse = F.sum(F.when(F.col("dimension") == "band", F.col("adverse_count"))).over(Window.partitionBy())
+    return table.withColumns({
+        "adverse_rate": F.try_divide("adverse_count", "line_count"),
+        "adverse_share": F.try_divide(F.col("adverse_count"), adverse),
+    })
+
+
 def outcome_consistency(outcomes: DataFrame, lines: DataFrame, receipts: DataFrame, as_of: AsOf) -> DataFrame:
     """Lines whose outcome label is missing or disagrees with the line and its later receipts."""
     cur = current_line_versions(lines, ["line_status"]).select(

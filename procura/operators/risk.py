@@ -29,6 +29,8 @@ UNAVAILABLE = "unavailable"
 INVALID = "invalid"
 MISSING_STATUSES = (UNAVAILABLE, INVALID)
 
+BANDS = ("monitor", "medium", "high", "critical")
+
 # Criticality codes that make an item critical, after normalising case, '_' and spaces.
 CRITICAL_CODES = ("service-critical", "production-critical")
 
@@ -60,33 +62,45 @@ RULES = (
 # --------------------------------------------------------------------------- features
 
 
-def risk_features(tables: Extracts, as_of: AsOf, config: ScoringConfig = ScoringConfig()) -> DataFrame:
-    """Full scoring input row for each open line with outstanding quantity.
-
-    Each fact table is aggregated to one row per line (or product-site, or
-    supplier-site) before it is joined, so every join is one-to-one.
-    """
-    # Only the fields scoring reads, before the current version of each line and order is picked.
-    lines = tables.po_line_versions.select(
+def scoring_lines(tables: Extracts) -> DataFrame:
+    """Current line versions with only the fields that scoring reads."""
+    return current_line_versions(tables.po_line_versions.select(
         "line_version_id", "po_line_id", "po_id", "product_id", "site_id", "amendment_version", "effective_at",
         "ordered_quantity", "base_quantity", "unit_price_aud", "line_value_aud", "need_date", "line_status",
-    )
+    ))
+
+
+def candidate_lines(tables: Extracts, current: DataFrame, dates: DataFrame) -> DataFrame:
+    """Open lines with outstanding quantity: order fields, residual and its value, delivery dates and horizon.
+
+    ``current`` is :func:`scoring_lines`, ``dates`` has each scheduled line's expected and confirmed date.  The
+    horizon is the expected receipt date, else the need date.
+    """
     headers = tables.po_versions.select(
         "po_version_id", "po_id", "supplier_id", "supplier_name", "amendment_version", "effective_at", "order_date",
         "order_status",
     )
-    current = current_line_versions(lines)
-    candidates = open_lines(lines, headers, current).select(
+    candidates = open_lines(tables.po_line_versions, headers, current).select(
         "po_line_id", "po_id", "supplier_id", "product_id", "site_id", "need_date", "order_date",
         "line_status", "order_status", "base_quantity", "ordered_quantity", "line_value_aud", "unit_price_aud",
     )
-    dates = schedule_dates(tables.delivery_schedules).select("po_line_id", "expected_receipt_date", "confirmed_date")
     outstanding = residual_value(with_residual(candidates, allocated_per_line(tables.receipts)))
-    base = (
+    return (
         outstanding.filter(F.col("residual_quantity") > 0)
         .join(dates, "po_line_id", "left")
         .withColumn("horizon_date", F.coalesce("expected_receipt_date", "need_date"))
     )
+
+
+def risk_features(tables: Extracts, as_of: AsOf, config: ScoringConfig = ScoringConfig()) -> DataFrame:
+    """Full scoring input row for each open line with outstanding quantity.
+
+    Each fact table is aggregated to one row per line (or product-site, or
+    supplier-site) before it is joined, so every join is one-to-one.
+    """
+    current = scoring_lines(tables)
+    dates = schedule_dates(tables.delivery_schedules).select("po_line_id", "expected_receipt_date", "confirmed_date")
+    base = candidate_lines(tables, current, dates)
     inv = inventory_asof(tables.inventory_snapshots, tables.inventory_policies, as_of, config.stale_after_hours)
     pol = policy_asof(tables.inventory_policies, as_of)
     otif = supplier_otif(tables.supplier_performance, as_of, config.sites)
@@ -445,10 +459,14 @@ FINGERPRINT_FIELDS = [
 ]
 
 
+def score_features(features: DataFrame, config: ScoringConfig = ScoringConfig()) -> DataFrame:
+    """Rules, caps, score and band over :func:`risk_features` rows."""
+    return apply_score(apply_caps(apply_rules(features, config), config))
+
+
 def score_candidates(
     tables: Extracts, as_of: AsOf, config: ScoringConfig = ScoringConfig(), active_links: DataFrame | None = None
 ) -> DataFrame:
     """Features, rules, caps, score, band and opening decision for every candidate line."""
-    feats = risk_features(tables, as_of, config)
-    scored = apply_score(apply_caps(apply_rules(feats, config), config))
+    scored = score_features(risk_features(tables, as_of, config), config)
     return apply_opening(scored, active_links, config).withColumn("input_fingerprint", input_fingerprint_column())

@@ -31,7 +31,11 @@ from procura.operators import (
 )
 from procura.operators.case_history import judged_commands
 from procura.operators.case_opening import open_cases, opening_outcomes
+from procura.operators.lead_time import lead_time_scoring as score_lead_times
+from procura.operators.received_value import received_value_history as value_by_month
 from procura.operators.risk_history import risk_history as score_history
+from procura.operators.stock_projection import stock_projection as project_stock
+from procura.operators.supplier_risk import supplier_risk_report as risk_by_supplier
 from procura.plans.context import Delivery
 from procura.session import shared_folder
 from procura.sources import csv_bundle, delivery
@@ -497,6 +501,12 @@ def risk_history(spark: SparkSession, folder: str) -> DataFrame:
     return score_history(Delivery(spark, folder).tables)
 
 
+def lead_time_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Open lines scored against the usual lead time of their supplier, taken from its completed lines."""
+    d = Delivery(spark, folder)
+    return score_lead_times(d.tables, d.as_of, d.config)
+
+
 def case_opening(spark: SparkSession, folder: str) -> DataFrame:
     """Open a case for every scored line that qualifies, and link those that have one already.
 
@@ -626,6 +636,15 @@ def rpt_exception_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def supplier_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supplier: lines at risk, their value, active and recurring cases, and on-time-in-full rate."""
+    d = Delivery(spark, folder)
+    cases = d.projection.checkpoint()  # the replay behind it runs once
+    episodes = cases.join(lifecycle.open_episodes(cases).select("episode_id", "episode_sequence"), "episode_id")
+    return risk_by_supplier(reporting.dim_supplier(d.tables.po_versions), d.scored, episodes, d.line_info,
+                            d.tables.supplier_performance, d.as_of)
+
+
 def exception_queue(spark: SparkSession, folder: str) -> DataFrame:
     """Work queue of all episodes, highest score first."""
     d = Delivery(spark, folder)
@@ -741,6 +760,18 @@ def reallocation_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.reallocation_opportunities(d.tables.inventory_snapshots, d.as_of)
 
 
+def stock_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """When the stock of each product and site will fall below safety stock or run out, and how low it gets."""
+    d = Delivery(spark, folder)
+    return project_stock(d.tables, d.as_of)
+
+
+def received_value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Value of goods received per month, supplier and product category, by the data valid at the time."""
+    d = Delivery(spark, folder)
+    return value_by_month(d.tables, d.as_of)
+
+
 def otif_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Smoothed on-time rates per supplier and site from receipts against need dates."""
     d = Delivery(spark, folder)
@@ -781,6 +812,17 @@ def score_outcome_confusion(spark: SparkSession, folder: str) -> DataFrame:
     return outcomes.score_outcome_confusion(d.decided, d.tables.line_outcomes)
 
 
+def outcome_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well severity bands and rules pick out the lines that went wrong.
+
+    Each evaluation is stored in a folder of its own, which neither loads nor scoring ever read.
+    """
+    d = Delivery(spark, folder)
+    path = os.path.join(d.warehouse(), "evaluations", ingest.new_attempt_id("outcomes"))
+    ingest.append(outcomes.outcome_evaluation(d.scored, d.tables.line_outcomes), path)
+    return spark.read.parquet(path)
+
+
 def outcome_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose hidden outcome label disagrees with the line and its later receipts."""
     d = Delivery(spark, folder)
