@@ -137,12 +137,13 @@ class EpisodeReplay:
     A key is remembered only when its row may be followed by another use of it: rows
     carrying ``key_used_again = False`` are the only use of their key in the episode,
     so nothing will ever look that key up.  Rows without the field (a stream, where a
-    later batch may reuse any key) always remember it.
+    later batch may reuse any key) always remember it.  ``used_keys`` may be any object
+    that looks keys up and stores them.
     """
 
     def __init__(self, state: str | None = None, used_keys: dict[str, str] | None = None, position: int = 0):
         self.state = state
-        self.used_keys = dict(used_keys or {})
+        self.used_keys = {} if used_keys is None else used_keys
         self.position = position
 
     def step(self, row: dict) -> list[dict]:

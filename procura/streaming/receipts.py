@@ -5,6 +5,9 @@ accepted receipts are appended to the target exactly once and rejected ones go t
 a quarantine with a reason.  A batch's rows are written under its own attempt
 folder and become visible when the batch's commit row is appended, so a batch
 replayed after a failure, or a re-delivered file, adds nothing.
+
+Accepted receipts are stored by posting month.  Copies of a receipt are equal in all
+fields, so a batch is compared with the months it holds, not with the whole target.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ ACCEPTED_SCHEMA = (
     "posted_at timestamp, allocation_count int"
 )
 REJECTED_SCHEMA = ACCEPTED_SCHEMA + ", reason string"
+TARGET = "receipts_by_month"
+STORED_SCHEMA = ACCEPTED_SCHEMA + ", posted_month date"
 COMMIT_SCHEMA = "batch_id bigint, attempt string"
 
 
@@ -69,10 +74,17 @@ def committed(spark: SparkSession, target: str, schema: str, table: str = "rows"
     return rows.join(commits.select("attempt"), "attempt", "left_semi").drop("attempt")
 
 
+def new_receipts(accepted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Accepted receipts that are not ``stored`` yet, with their ``posted_month``."""
+    dated = accepted.withColumn("posted_month", F.trunc("posted_at", "month"))
+    months = [r.posted_month for r in dated.select("posted_month").distinct().collect()]
+    return dated.join(stored.filter(F.col("posted_month").isin(months)).select("receipt_id"), "receipt_id", "left_anti")
+
+
 def start_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, schedules: DataFrame,
                          warehouse: str, as_of: AsOf, max_files_per_trigger: int = 1):
     """Start the stream over receipt files at ``source`` (a file, folder or glob); returns the query."""
-    target = os.path.join(warehouse, "stream_receipts")
+    target = os.path.join(warehouse, TARGET)
     line_ids = lines.select("po_line_id")
     schedule_ids = schedules.select("schedule_id")
 
@@ -82,9 +94,9 @@ def start_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, sch
             return
         attempt = f"{batch_id}-{uuid.uuid4().hex}"
         verdicts = receipt_verdicts(batch, line_ids, schedule_ids, as_of).persist()
-        have = committed(spark, target, ACCEPTED_SCHEMA).select("receipt_id")
-        fresh = verdicts.filter(F.col("reason").isNull()).join(have, "receipt_id", "left_anti").drop("reason")
-        append(fresh.withColumn("attempt", F.lit(attempt)), os.path.join(target, "rows"))
+        fresh = new_receipts(verdicts.filter(F.col("reason").isNull()).drop("reason"),
+                             committed(spark, target, STORED_SCHEMA))
+        append(fresh.withColumn("attempt", F.lit(attempt)), os.path.join(target, "rows"), ["posted_month"])
         append(verdicts.filter(F.col("reason").isNotNull()).withColumn("attempt", F.lit(attempt)),
                os.path.join(target, "rejected"))
         append(spark.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA), os.path.join(target, "_commits"))
@@ -97,7 +109,7 @@ def start_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, sch
     )
     return (
         stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", os.path.join(warehouse, "_stream_checkpoints", "receipts"))
+        .option("checkpointLocation", os.path.join(warehouse, "_stream_checkpoints", TARGET))
         .trigger(availableNow=True)
         .start()
     )
@@ -105,7 +117,7 @@ def start_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, sch
 
 def rejected_receipts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Receipts that the stream refused, each once, with the ``reason``."""
-    return committed(spark, os.path.join(warehouse, "stream_receipts"), REJECTED_SCHEMA, "rejected")
+    return committed(spark, os.path.join(warehouse, TARGET), REJECTED_SCHEMA, "rejected")
 
 
 def ingest_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, schedules: DataFrame,
@@ -113,4 +125,4 @@ def ingest_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, sc
     """Run the receipt stream over everything available and return all accepted receipts so far."""
     query = start_receipt_stream(spark, source, lines, schedules, warehouse, as_of)
     query.awaitTermination()
-    return committed(spark, os.path.join(warehouse, "stream_receipts"), ACCEPTED_SCHEMA)
+    return committed(spark, os.path.join(warehouse, TARGET), ACCEPTED_SCHEMA)

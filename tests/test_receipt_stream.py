@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -16,10 +17,10 @@ def test_a_retried_batch_repeats_neither_accepted_nor_refused_receipts(spark, sm
     source = os.path.join(small, "receipt_transactions*.parquet")
     real = receipts.append
 
-    def fail_at_commit(df, path):
+    def fail_at_commit(df, path, partition_by=()):
         if path.endswith("_commits"):
             raise OSError("made-up storage fault")
-        real(df, path)
+        real(df, path, partition_by)
 
     def run():
         return receipts.ingest_receipt_stream(
@@ -33,3 +34,18 @@ def test_a_retried_batch_repeats_neither_accepted_nor_refused_receipts(spark, sm
     ids = [r[0] for r in accepted.select("receipt_id").union(refused.select("receipt_id")).collect()]
     assert len(ids) == len(set(ids)) == tables.receipt_transactions.select("receipt_id").distinct().count()
     assert refused.where("reason is null").count() == 0 and refused.count() > 0
+
+
+def test_a_batch_is_compared_with_its_own_months_only(spark, tmp_path):
+    def accepted(*rows):
+        return spark.createDataFrame([(i, dt.datetime(2026, month, 1, 12)) for i, month in rows],
+                                     "receipt_id long, posted_at timestamp")
+
+    path = str(tmp_path / "rows")
+    stored = spark.createDataFrame([], "receipt_id long, posted_at timestamp, posted_month date")
+    receipts.append(receipts.new_receipts(accepted((1, 1), (2, 2), (3, 3)), stored), path, ["posted_month"])
+    stored = spark.read.schema(stored.schema).parquet(path)
+    fresh = receipts.new_receipts(accepted((1, 1), (4, 1), (3, 3)), stored)
+    assert [r.receipt_id for r in fresh.collect()] == [4]
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert "posted_month" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
