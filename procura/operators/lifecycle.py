@@ -231,21 +231,19 @@ def accepted(replayed: DataFrame) -> DataFrame:
 
 def episode_projection(replayed: DataFrame) -> DataFrame:
     """Current state, owner, opening and closing of every episode with an accepted open."""
-    acc = accepted(replayed)
-    opens = acc.filter(F.col("command") == "open").select(
-        "episode_id", "po_line_id", "site_id", "candidate_score", "severity", F.col("effective_at").alias("opened_at")
-    )
-    rollup = acc.groupBy("episode_id").agg(
+    opening = F.struct("po_line_id", "site_id", "candidate_score", "severity", F.col("effective_at").alias("opened_at"))
+    # An episode has one accepted open, so a single pass finds it beside the latest state and owner.
+    return accepted(replayed).groupBy("episode_id").agg(
+        F.max(F.when(F.col("command") == "open", opening)).alias("opening"),
         F.max_by("state_after", "replay_order").alias("current_state"),
         F.max_by(F.when(F.col("command") == "assign", F.col("owner_user_id")),
                  F.when(F.col("command") == "assign", F.col("replay_order"))).alias("current_owner_user_id"),
         F.max(F.when((F.col("command") == "transition") & (F.col("to_state") == "closed"), F.col("effective_at"))).alias(
             "closed_at"
         ),
-    )
-    return opens.join(rollup, "episode_id").select(
-        "episode_id", "po_line_id", "site_id", "current_state", "current_owner_user_id", "candidate_score",
-        "severity", "opened_at", "closed_at",
+    ).filter(F.col("opening").isNotNull()).select(
+        "episode_id", "opening.po_line_id", "opening.site_id", "current_state", "current_owner_user_id",
+        "opening.candidate_score", "opening.severity", "opening.opened_at", "closed_at",
     )
 
 

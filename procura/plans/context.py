@@ -44,6 +44,11 @@ class Delivery:
     def replayed(self) -> DataFrame:
         return lifecycle.lifecycle_replay(self.tables.commands, self.tables.users)
 
+    def stage_replay(self) -> DataFrame:
+        """The replayed commands written once, for jobs that read them several times."""
+        self.replayed = self.replayed.checkpoint()
+        return self.replayed
+
     @cached_property
     def projection(self) -> DataFrame:
         return lifecycle.episode_projection(self.replayed)

@@ -231,7 +231,9 @@ def episode_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Opening disposition per episode: new episode or link to the line's unclosed one."""
-    return lifecycle.open_episodes(Delivery(spark, folder).projection).select(
+    d = Delivery(spark, folder)
+    d.stage_replay()
+    return lifecycle.open_episodes(d.projection).select(
         "episode_id", "po_line_id", "site_id", "disposition", "linked_episode_id", "episode_sequence")
 
 
@@ -283,6 +285,7 @@ def audit_event_log(spark: SparkSession, folder: str) -> DataFrame:
 def available_actions(spark: SparkSession, folder: str) -> DataFrame:
     """What may be done next on each episode."""
     d = Delivery(spark, folder)
+    d.stage_replay()
     return lifecycle.available_actions(d.projection, d.replayed)
 
 
@@ -300,12 +303,14 @@ def lifecycle_bottlenecks(spark: SparkSession, folder: str) -> DataFrame:
 def sla_status(spark: SparkSession, folder: str) -> DataFrame:
     """Service-level status per episode from its action due times."""
     d = Delivery(spark, folder)
+    d.stage_replay()
     return lifecycle.sla_status(d.replayed, d.projection, d.as_of)
 
 
 def kpi_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Mean case age, days to first resolution and to closure, and reopen rate."""
     d = Delivery(spark, folder)
+    d.stage_replay()
     return lifecycle.kpi_lifecycle(d.projection, lifecycle.audit_event_log(d.replayed), d.as_of)
 
 
@@ -514,6 +519,7 @@ def case_opening(spark: SparkSession, folder: str) -> DataFrame:
     further case.
     """
     d = Delivery(spark, folder)
+    d.stage_replay()
     lines = opening_outcomes(d.decided, lifecycle.open_episodes(d.projection)).persist()
     open_cases(lines, d.tables.users, d.case_history(), d.as_of)
     return lines
@@ -554,6 +560,7 @@ def build_reporting_layer(spark: SparkSession, folder: str) -> DataFrame:
     from procura.plans.reporting_layer import materialise
 
     d = Delivery(spark, folder)
+    d.stage_replay()
     return materialise(d)
 
 
@@ -565,6 +572,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 def dim_exception(spark: SparkSession, folder: str) -> DataFrame:
     """One row per case episode with its display reference, dates and state."""
     d = Delivery(spark, folder)
+    d.stage_replay()
     return reporting.dim_exception(d.projection, lifecycle.open_episodes(d.projection))
 
 
@@ -610,6 +618,7 @@ def rpt_approvals(spark: SparkSession, folder: str) -> DataFrame:
 def rpt_suppressions(spark: SparkSession, folder: str) -> DataFrame:
     """Suppression fact with duration and expiry flags."""
     d = Delivery(spark, folder)
+    d.stage_replay()
     return reporting.rpt_suppressions(lifecycle.suppressions(d.replayed, d.as_of), d.projection)
 
 
@@ -629,7 +638,7 @@ def rpt_risk_components(spark: SparkSession, folder: str) -> DataFrame:
 def rpt_exception_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Reporting fact per episode with state, exposure, resolution, approval, suppression and SLA roll-ups."""
     d = Delivery(spark, folder)
-    r = d.replayed
+    r = d.stage_replay()
     return reporting.rpt_exception_summary(
         d.projection, d.exposure, lifecycle.approvals_and_resolutions(r), lifecycle.audit_event_log(r),
         lifecycle.suppressions(r, d.as_of), lifecycle.sla_status(r, d.projection, d.as_of),
@@ -667,7 +676,9 @@ def queue_filter(spark: SparkSession, folder: str, filters: reporting.QueueFilte
 
 def control_tower_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Headline case counts with state and severity distributions."""
-    return reporting.control_tower_summary(Delivery(spark, folder).projection)
+    d = Delivery(spark, folder)
+    d.stage_replay()
+    return reporting.control_tower_summary(d.projection)
 
 
 def top_priority(spark: SparkSession, folder: str) -> DataFrame:
@@ -679,6 +690,7 @@ def top_priority(spark: SparkSession, folder: str) -> DataFrame:
 def filter_options(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values offered as queue filters."""
     d = Delivery(spark, folder)
+    d.stage_replay()
     queue = reporting.exception_queue_rows(d.projection, d.line_info, d.exposure)
     return reporting.filter_options(queue, reporting.candidate_queue_rows(d.decided), d.projection)
 
@@ -686,7 +698,7 @@ def filter_options(spark: SparkSession, folder: str) -> DataFrame:
 def episode_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Per episode: summary and ordered owners, actions, approvals, suppressions and events."""
     d = Delivery(spark, folder)
-    r = d.replayed
+    r = d.stage_replay()
     return reporting.episode_detail(
         d.projection, lifecycle.ownership_history(r), lifecycle.action_log(r),
         lifecycle.approvals_and_resolutions(r), lifecycle.suppressions(r, d.as_of), lifecycle.audit_event_log(r),
