@@ -61,8 +61,10 @@ def near_words(words: DataFrame) -> DataFrame:
     others = coded.select(F.col("code").alias("key"), F.col("word").alias("other"), F.col("n").alias("other_n"))
     # Every candidate is confirmed inside the join, so that only true pairs leave it.
     once = (F.char_length("word") > F.char_length("other")) | (F.col("word") < F.col("other"))
-    pairs = keys.join(others, "key").drop("key").withColumnRenamed("code", "from").join(
-        coded, (F.col("from") == F.col("code")) & once & (F.levenshtein("word", "other", 1) == 1))
+    # Joins by sorting: a table that is small when compressed, or before its neighbourhoods are listed, can be far too
+    # large to broadcast.
+    pairs = keys.hint("merge").join(others, "key").drop("key").withColumnRenamed("code", "from").join(
+        coded.hint("merge"), (F.col("from") == F.col("code")) & once & (F.levenshtein("word", "other", 1) == 1))
     return pairs.select(F.explode(F.array(
         F.struct("word", "n", "other", "other_n"),
         F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"),
@@ -74,9 +76,9 @@ def roots(forms: DataFrame) -> DataFrame:
     reached = staged(forms.select("word", "form", F.col("form").alias("root")), "roots")
     while True:
         further = reached.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        if reached.join(further, "root", "left_semi").isEmpty():
+        if reached.join(further.hint("merge"), "root", "left_semi").isEmpty():
             return reached
-        reached = staged(reached.join(further, "root", "left").select(
+        reached = staged(reached.join(further.hint("merge"), "root", "left").select(
             "word", "form", F.coalesce("next", "root").alias("root")), "roots")
 
 
@@ -96,11 +98,11 @@ def spelling_variants(docs: DataFrame, text_column: str = "text", least_length:
     words = staged(counted, "words")
     best = near_words(words).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("order"), "other")).alias("best"))
-    judged = words.join(best, "word", "left").withColumn("form_n", -F.col("best.order"))
+    judged = words.join(best.hint("merge"), "word", "left").withColumn("form_n", -F.col("best.order"))
     judged = staged(judged.withColumn("is_variant", F.coalesce(F.col("form_n") >= ratio * F.col("n"), F.lit(False))).select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(F.col("is_variant"), F.col("best.other")).alias("form"),
         F.when(F.col("is_variant"), F.col("form_n")).alias("form_n")), "forms")
     found = roots(judged.where("form is not null")).select("word", "root")
-    return judged.join(found, "word", "left").select(
+    return judged.join(found.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from procura.llm.lexical_search import ranked_search
 from procura.llm.phrase_index import contamination, phrase_matches, positional_index
-from procura.llm.spelling import spelling_variants
+from procura.llm.spelling import near_words, spelling_variants
 from procura.llm.staging import staged
 from procura.llm.terms import text_terms
 
@@ -135,3 +135,9 @@ def test_empty_tables(spark):
     assert [(r.n_words, r.n_hit) for r in contamination(some, items).collect()] == [(3, 0)]
     assert ranked_search(docs, asked).count() == ranked_search(some, items).count() == 0
     assert spelling_variants(docs).count() == 0
+
+
+def test_neighbourhoods_of_words_are_never_broadcast(spark):
+    pairs = near_words(spark.createDataFrame([("apple", 3), ("apples", 4), ("pear", 5)], "word string, n long"))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.word, r.other) for r in pairs.collect()} == {("apple", "apples"), ("apples", "apple")}
