@@ -22,6 +22,7 @@ from procura.config import AsOf
 from procura.operators.ingest import append, read_or_empty
 from procura.operators.quality import ALLOCATION_BUCKETS, TRANSACTION_TYPES
 from procura.sources.extracts import schema_of
+from procura.streaming import BATCH_BYTES
 
 ACCEPTED_SCHEMA = (
     "receipt_id bigint, po_line_id bigint, transaction_type string, base_quantity decimal(18,4), "
@@ -82,8 +83,11 @@ def new_receipts(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def start_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, schedules: DataFrame,
-                         warehouse: str, as_of: AsOf, max_files_per_trigger: int = 1):
-    """Start the stream over receipt files at ``source`` (a file, folder or glob); returns the query."""
+                         warehouse: str, as_of: AsOf, max_bytes_per_trigger: int = BATCH_BYTES):
+    """Start the stream over receipt files at ``source`` (a file, folder or glob); returns the query.
+
+    A batch takes files up to ``max_bytes_per_trigger``, one at least.
+    """
     target = os.path.join(warehouse, TARGET)
     line_ids = lines.select("po_line_id")
     schedule_ids = schedules.select("schedule_id")
@@ -104,7 +108,7 @@ def start_receipt_stream(spark: SparkSession, source: str, lines: DataFrame, sch
 
     stream = (
         spark.readStream.schema(schema_of("receipt_transactions"))
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .parquet(source)
     )
     return (

@@ -49,3 +49,12 @@ def test_a_batch_is_compared_with_its_own_months_only(spark, tmp_path):
     assert [r.receipt_id for r in fresh.collect()] == [4]
     plan = fresh._jdf.queryExecution().executedPlan().toString()
     assert "posted_month" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
+
+
+def test_many_small_files_make_one_batch(spark, small, tmp_path):
+    tables, source = Extracts(spark, small), str(tmp_path / "receipts")
+    tables.receipt_transactions.repartition(3).write.parquet(source)
+    accepted = receipts.ingest_receipt_stream(
+        spark, source, tables.po_line_versions, tables.delivery_schedules, str(tmp_path), AsOf.of(None))
+    assert accepted.count() == accepted.select("receipt_id").distinct().count() > 0
+    assert spark.read.parquet(str(tmp_path / receipts.TARGET / "_commits")).count() == 1
