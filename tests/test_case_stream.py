@@ -40,3 +40,13 @@ def test_later_runs_resume_without_repeats(spark, tmp_path):
     }
     assert deliver((15, 6, "transition", None, "investigating")) == second
     assert spark.conf.get(STATE_STORE) == before
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    source, warehouse = str(tmp_path / "commands"), str(tmp_path / "warehouse")
+    schema = schema_of("case_commands")
+    for i in range(3):
+        command = {"command_id": i, "command_sequence": i, "episode_id": i, "command": "open", "effective_at": NOON}
+        spark.createDataFrame([tuple(map(command.get, schema.names))], schema).coalesce(1).write.mode("append").parquet(source)
+    assert run_command_stream(spark, source, spark.createDataFrame([], schema_of("users")), warehouse).count() == 3
+    assert spark.read.parquet(f"{warehouse}/stream_cases/_commits").count() == 1
