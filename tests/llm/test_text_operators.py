@@ -39,6 +39,20 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, ranks_path):
     assert got[2].ids_sha256 == hashlib.sha256(" ".join(map(str, wanted.encode_ordinary("it's  two\n"))).encode()).hexdigest()
 
 
+def test_texts_encoded_together_equal_those_encoded_alone(ranks_path, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "REMEMBERED", 500)
+    monkeypatch.setattr(byte_bpe, "TOGETHER", 3000)
+    lines, draw = open(ranks_path).read().split("\n"), random.Random(3)
+    texts = [" ".join("".join(draw.choices("etaoinshré", k=draw.choice((1, 3, 8, 31, 33, 90)))) for _ in range(40)) for _ in range(50)]
+    together = byte_bpe.ByteBpe(lines)
+    for text, ids in zip(texts, together.encode_all(texts), strict=True):
+        assert ids.tolist() == byte_bpe.ByteBpe.encode(together, text).tolist()
+        for piece in together.split.findall(text):
+            if piece.encode() not in together.ranks:
+                assert together.encode(piece).tolist() == together.merged(piece.encode())
+    assert len(together.known) < 1000
+
+
 def test_article_is_kept_without_the_rest_of_the_page():
     # Made-up page.
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header><nav><a href=x>Menu</a></nav>
