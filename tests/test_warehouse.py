@@ -77,6 +77,11 @@ def test_whole_rows_are_matched_once(spark, tmp_path, monkeypatch):
     assert held(spark, warehouse) == [(i, str(i), None) for i in range(10) if i != 3]
 
 
+def test_stored_rows_are_compressed_well(spark, tmp_path):
+    ingest.load_delivery(spark, frames(spark, [(1, "a", None)]), str(tmp_path / "warehouse"), "TEST")
+    assert list((tmp_path / "warehouse" / "loads" / "users").glob("run_id=*/*.zstd.parquet"))
+
+
 def test_later_applications_find_the_warehouse_again(spark):
     own = spark.sparkContext.getCheckpointDir()
     assert os.path.dirname(lasting_folder(spark, "warehouse")) == os.path.dirname(own)
