@@ -45,8 +45,9 @@ def text_model(docs: DataFrame, languages: tuple[str, ...] = LANGUAGES) -> np.nd
                 sums[languages.index(declared)] += _counts(text)
         yield pd.DataFrame({"place": np.arange(sums.size), "n": sums.ravel()})
 
-    totals = docs.where(F.col("declared").isin(*languages)).select("text", "declared").mapInPandas(
-        count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    # Staged, so that the texts reach the Python workers in small batches.
+    totals = staged(docs.where(F.col("declared").isin(*languages)).select("text", "declared").mapInPandas(
+        count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")), "sequences").toPandas()
     counts = np.zeros(len(languages) * BUCKETS)
     counts[totals["place"]] = totals["n"]
     counts = counts.reshape(len(languages), BUCKETS) + 0.5
