@@ -46,6 +46,9 @@ ROW_CONSTRAINTS: dict[str, dict[str, str]] = {
 # Constraint on each receipt allocation (one finding per receipt).
 ALLOCATION_CONSTRAINTS = {"nonnegative_allocated_base_quantity": "allocated_base_quantity >= 0"}
 
+# Rows whose keys one task holds in memory to tell repeated ones apart.
+ROWS_PER_TASK = 200_000
+
 
 def natural_key_column(table: str) -> Column:
     """The row's own full key as ``field=value;...``, or ``<table>.id=<row id>`` if it has none or a part is NULL."""
@@ -59,12 +62,18 @@ def natural_key_column(table: str) -> Column:
 
 
 def natural_keys(tables: Extracts) -> DataFrame:
-    """Natural key of every distinct extract row: (table_name, row_id, natural_key)."""
+    """Natural key of every distinct extract row: (table_name, row_id, natural_key).
+
+    The number of tasks follows the number of rows, so that a task's memory does not grow with the extract.
+    """
+    counts = dict(_union([
+        tables.table(t).agg(F.count(F.lit(1)).alias("n")).select(F.lit(t).alias("table_name"), "n") for t in SCHEMAS
+    ]).collect())
     parts = [
         tables.table(t).select(
             F.lit(t).alias("table_name"), F.col(ROW_ID[t]).cast("bigint").alias("row_id"),
             natural_key_column(t).alias("natural_key"),
-        ).distinct()
+        ).repartition(counts[t] // ROWS_PER_TASK + 1, "row_id", "natural_key").distinct()
         for t in SCHEMAS
     ]
     return _union(parts)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from procura.operators import constraints
 from procura.plans.context import Delivery
 from procura.sources.extracts import SCHEMAS, Extracts, schema_of
@@ -91,6 +93,15 @@ def test_natural_keys_hold_all_parts_and_tell_rows_apart(spark):
     }
 
 
+def test_natural_keys_of_a_large_extract_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(constraints, "ROWS_PER_TASK", 50, raising=False)
+    users = [dict(user_id=i, user_code=f"u.{i}") for i in range(400)]
+    keys = constraints.natural_keys(_tables(spark, users=users + users[:100]))
+    tasks = keys.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert sum(row["count"] for row in tasks) == 400
+    assert max(row["count"] for row in tasks) < 100
+
+
 def test_scores_and_contributions_keep_their_stored_constraints(spark, small, odd):
     for folder in (small, odd):
         assert constraints.scoring_constraint_check(Delivery(spark, folder).scored).count() == 0
