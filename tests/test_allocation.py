@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from procura import session
 from procura.functions.scan import spread_running_sums
 from procura.operators import allocation
+from procura.plans import jobs
 from procura.sources.extracts import Extracts
 
 
@@ -149,3 +151,16 @@ def test_reversal_allocation_equals_a_plain_replay(spark, request, which):
     schedules = [r.asDict() for r in allocation.current_schedules(schedules_df).collect()]
     got = {tuple(r) for r in allocation.reversal_allocation(receipts_df, schedules_df).collect()}
     assert got == replay_with_reversals(receipts, schedules)
+
+
+@pytest.mark.parametrize("job", [jobs.fifo_allocation, jobs.reversal_allocation])
+def test_more_receipts_are_allocated_by_more_tasks(spark, small, monkeypatch, job):
+    usual = job(spark, small)
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100, raising=False)
+    spread = job(spark, small)
+    tables = Extracts(spark, small)
+    rows = tables.receipt_transactions.count() + tables.delivery_schedules.count()
+    assert int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions")) > rows / 100 > 8
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert spread.sparkSession.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert sorted(map(str, spread.collect())) == sorted(map(str, usual.collect()))
